@@ -32,6 +32,10 @@ def _norm(v):
         return int(v)
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime().replace(tzinfo=None)
+    if isinstance(v, dict):
+        return [_norm(x) for x in v.values()]
+    if hasattr(v, "asDict"):
+        return [_norm(x) for x in v]
     if isinstance(v, np.ndarray):
         return [_norm(x) for x in v.tolist()]
     if isinstance(v, (list, tuple)):

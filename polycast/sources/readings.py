@@ -26,6 +26,8 @@ MEASURES = [
 DAILY_COLUMNS = ["station_id", "ts", "basin_code", *MEASURES, "source", "remark", "reading_id", "received_at"]
 
 PARTITION_COLUMN = "ts_month"
+# written into the table folder once the first commit has finished
+_MARKER = "_daily_table"
 
 
 def parse_day(c) -> F.Column:
@@ -73,7 +75,7 @@ def upsert_daily(spark: SparkSession, batch: DataFrame, table_path: str) -> None
     months = [r[0] for r in latest.select(PARTITION_COLUMN).distinct().collect()]
     if not months:
         return
-    if session.path_exists(spark, f"{table_path}/_SUCCESS"):
+    if session.path_exists(spark, f"{table_path}/{_MARKER}"):
         existing = spark.read.parquet(table_path).where(F.col(PARTITION_COLUMN).isin(months))
         merged = _pick_latest(existing.select(*DAILY_COLUMNS).unionByName(latest.select(*DAILY_COLUMNS)))
         merged = merged.withColumn(PARTITION_COLUMN, F.date_format("ts", "yyyy-MM"))
@@ -93,6 +95,7 @@ def _commit(spark: SparkSession, stage: str, table_path: str) -> None:
         .partitionBy(PARTITION_COLUMN)
         .parquet(table_path)
     )
+    session.write_text(spark, f"{table_path}/{_MARKER}", "daily series table\n")
     session.remove_own_path(spark, f"{table_path}.committing")
     session.remove_own_path(spark, stage)
 

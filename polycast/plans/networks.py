@@ -246,3 +246,81 @@ def score_sigmoid(spark: SparkSession, data_dir: str) -> DataFrame:
     w = F.col("weights")
     val = F.element_at(w, 1) + 1.0 / (1.0 + F.exp(F.element_at(w, 2) * u) * (1.0 + F.exp(F.element_at(w, 3) * v)))
     return rows.join(best, KEYS).select(*KEYS, "target_ts", "feature_a", "feature_b", "weights", val.alias("value"))
+
+
+# ----------------------------------------------------------------------------- the sweep
+
+# the study's sweep grid: admix outermost, then l2, then 50 depth limits from 1 to 30
+GRID_ADMIX = [False, True]
+GRID_L2 = [0.01, 0.05, 0.1, 0.5, 0.9]
+GRID_DEPTHS = [1 + k * 29 / 49 for k in range(50)]
+SWEEP_FAMILIES = ("linear_cov", "quadratic", "cubic", "linear")
+OUTPUT_LABEL = "Inflow (10³ m³/s)"
+
+
+def sweep_records(rows: DataFrame, stations: DataFrame, runs: tuple[int, ...] = (0,)) -> DataFrame:
+    """Fit every setting of the sweep per run and station and return one record per setting.
+
+    A shallower network is a prefix of a deeper one under a fixed split, so per run and
+    station only the ten (admix, l2) trainings run, all together as separate models;
+    each of the 50 depth limits is then read off their layer errors and per-layer outputs.
+    The split is a fair coin per sample seeded by run + 10.
+    """
+    spark = rows.sparkSession
+    axes = spark.createDataFrame([(r, a, float(l)) for r in runs for a in GRID_ADMIX for l in GRID_L2],
+                                 "run int, admix_features boolean, l2 double")
+    seed_role = F.when(F.col("phase") == "train", F.when(
+        F.pmod(F.xxhash64(F.col("run") + 10, "station_id", "target_ts"), F.lit(2)) == 0, F.lit("validate"))
+        .otherwise(F.lit("train"))).otherwise(F.lit("test"))
+    data = rows.crossJoin(F.broadcast(axes)).withColumn("role", seed_role)
+    keys = [*KEYS, "run", "admix_features", "l2"]
+    params = nw.NetworkParams(ref_functions=SWEEP_FAMILIES, normalize=False, max_layer_count=max(GRID_DEPTHS))
+    net = nw.fit(data, keys, FEATURES, "label", params, row_id="target_ts", l2=F.col("l2"),
+                 admix=F.col("admix_features"))
+    grid = spark.createDataFrame([(i, float(d)) for i, d in enumerate(GRID_DEPTHS)], "depth_i int, depth double")
+    settings = net.models.select(*keys, "errs").crossJoin(F.broadcast(grid))
+    rule = nw.stop_rule_column(F.col("errs"), F.col("depth"), params.criterion_minimum_width,
+                               params.stop_train_epsilon_condition)
+    settings = settings.select(*keys, "depth", ((F.col("admix_features").cast("int") * len(GRID_L2)
+                                                + F.array_position(F.array(*[F.lit(x) for x in GRID_L2]), F.col("l2"))
+                                                - 1) * len(GRID_DEPTHS) + F.col("depth_i")).cast("int").alias("settings"),
+                               rule["best_layer"].alias("best_layer"))
+    settings = settings.where(F.col("best_layer") >= 0)
+    test = net.scored.where(F.col("role") == "test").select(*keys, "target_ts", "y", "outputs")
+    preds = test.join(settings, keys).select(
+        *keys, "settings", "depth", "best_layer", "target_ts", "y",
+        F.try_element_at("outputs", F.col("best_layer") + 1).alias("p"))
+    series = preds.groupBy(*keys, "settings", "depth", "best_layer").agg(
+        F.array_sort(F.collect_list(F.struct("target_ts", "y", "p"))).alias("__s"))
+    # features each setting's pruned network reads
+    depths = settings.select(*keys, "best_layer").distinct().withColumn("__d", F.col("best_layer"))
+    nd = net.neurons.join(depths.select(*keys, "__d"), keys)
+    kept = nw.prune(nd, depths, [*keys, "__d"])
+    used = kept.where(F.col("in1_kind") == "feature").select(*keys, "__d", F.col("in1_idx").alias("f")).unionByName(
+        kept.where(F.col("in2_kind") == "feature").select(*keys, "__d", F.col("in2_idx").alias("f")))
+    used = used.groupBy(*keys, "__d").agg(F.array_sort(F.collect_set("f")).alias("selected_indices"))
+    rec = series.join(used.withColumnRenamed("__d", "best_layer"), [*keys, "best_layer"], "left").join(
+        stations.select("station_id", "station_code"), "station_id")
+    params_struct = F.struct(
+        F.array(*[F.lit(f) for f in SWEEP_FAMILIES]).alias("ref_functions"), F.col("admix_features"),
+        F.lit(False).alias("normalize"), F.col("l2"), F.lit("random").alias("seq_type"),
+        F.col("depth").alias("max_layer_count"))
+    return rec.select(
+        F.xxhash64("station_id", "run", "settings").alias("run_key"), "settings", "run",
+        (F.col("run") + 10).alias("seed"), F.lit("poly_network").alias("estimator"),
+        F.lit(OUTPUT_LABEL).alias("output"),
+        F.concat(F.lit("Station "), F.col("station_code"), F.lit(" (daily) - look_back 7/H 1")).alias("dataset_name"),
+        params_struct.alias("params"), F.array(*[F.lit(c) for c in FEATURES]).alias("feature_names"),
+        F.coalesce("selected_indices", F.array().cast("array<int>")).alias("selected_indices"),
+        (F.col("best_layer") + 1).cast("int").alias("n_layers"),
+        F.transform("__s", lambda e: e["y"]).alias("y_test_true"),
+        F.transform("__s", lambda e: e["p"]).alias("y_test_pred"),
+        F.localtimestamp().alias("written_at"))
+
+
+def grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 500-setting sweep of run 0 per station, one stored-style record per setting."""
+    from polycast import session
+    rows = training.supervised_frame(spark, data_dir).where(_complete(training.supervised_frame(spark, data_dir)))
+    stations = session.read_table(spark, data_dir, "stations")
+    return sweep_records(rows, stations)

@@ -324,3 +324,28 @@ def grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = training.supervised_frame(spark, data_dir).where(_complete(training.supervised_frame(spark, data_dir)))
     stations = session.read_table(spark, data_dir, "stations")
     return sweep_records(rows, stations)
+
+
+# ----------------------------------------------------------------------------- classifier
+
+def classifier_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Samples with the encoded rise/fall code as ``label_code``; train-phase rows get mode1 roles."""
+    sup = training.supervised_frame(spark, data_dir)
+    coded = training.encoded_labels(sup).where(F.col("code").isNotNull())
+    with_roles = training.with_mode1_roles(coded).withColumn("role", F.coalesce(F.col("role"), F.lit("test")))
+    classes = coded.where(F.col("phase") == "train").groupBy(*KEYS).agg(
+        F.array_sort(F.collect_set("class")).alias("classes"))
+    return with_roles.join(classes, KEYS)
+
+
+def pairwise_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """L2 logistic polynomial of every lag pair and family per station on the rise/fall code."""
+    from polycast.operators import logistic
+    rows = classifier_rows(spark, data_dir).where(F.col("role").isin("train", "validate"))
+    rows = rows.where(_complete(rows)).select(*KEYS, "role", F.col("code").alias("y"),
+                                              F.array(*[F.col(c) for c in FEATURES]).alias("inputs"),
+                                              F.lit(FIRST_LAYER_L2).alias("__l2"))
+    cands = logistic.layer_logistic(rows, KEYS, "inputs", mo.FAMILIES)
+    names = F.array(*[F.lit(c) for c in FEATURES])
+    return cands.select(*KEYS, F.element_at(names, F.col("i") + 1).alias("feature_a"),
+                        F.element_at(names, F.col("j") + 1).alias("feature_b"), "family", "weights", "logloss_err")

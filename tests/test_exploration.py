@@ -1,4 +1,5 @@
 import numpy as np
+import pandas as pd
 import pytest
 from conftest import sf_dir
 
@@ -49,3 +50,78 @@ def test_pca_matches_numpy(spark):
         assert mine["explained"].iloc[0] == pytest.approx(vals[order[0]] / vals.sum())
         checked += 1
     assert checked > 0
+
+
+def _planted(spark, n=1500):
+    """Two keys, each a different random mix of four independent non-Gaussian sources."""
+    from datetime import date, timedelta
+
+    rng = np.random.default_rng(7)
+    t = np.arange(n)
+    rows, truth, mixes = [], {}, {}
+    for key in (1, 2):
+        src = np.stack([np.sign(np.sin(t / 13.0 + key)), rng.uniform(-1, 1, n), rng.laplace(size=n),
+                        np.sin(t / 5.0) ** 3])
+        mix = rng.normal(size=(4, 4)) + 2 * np.eye(4)
+        x = (mix @ src).T + np.array([10.0, -3.0, 50.0, 0.5])
+        truth[key], mixes[key] = src, mix
+        for k in range(n):
+            rows.append((key, date(2000, 1, 1) + timedelta(days=int(k)), *map(float, x[k])))
+    cols = ["a", "b", "c", "d"]
+    df = spark.createDataFrame(rows, ["key", "ts", *cols])
+    # An odd row: a missing measure is dropped before fitting.
+    df = df.unionByName(spark.createDataFrame([(1, date(1999, 1, 1), None, 1.0, 2.0, 3.0)], df.schema))
+    return df, cols, truth, mixes
+
+
+def test_ica_recovers_planted_sources(spark):
+    from polycast.operators import ica
+
+    df, cols, truth, mixes = _planted(spark)
+    res = ica.fast_ica(df, ["key"], "ts", cols)
+    out = res.long_sources().toPandas()
+    assert len(out) == 2 * 1500 * 4
+    for key in (1, 2):
+        got = out[out.key == key].pivot(index="ts", columns="component", values="source").sort_index()
+        s = got.to_numpy().T
+        assert np.allclose(s.mean(axis=1), 0, atol=1e-9)
+        assert np.allclose(s.std(axis=1), 1, atol=1e-6)
+        r = np.corrcoef(np.vstack([truth[key], s]))[:4, 4:]
+        assert (np.abs(r).max(axis=1) > 0.98).all()
+        assert sorted(np.abs(r).argmax(axis=1)) == [0, 1, 2, 3]
+        # The mixing columns rebuild the centred measures from the sources.
+        mix = np.array([out[(out.key == key) & (out.component == c)]["mixing"].iloc[0] for c in (1, 2, 3, 4)]).T
+        x = (mixes[key] @ truth[key])
+        assert np.allclose(mix @ s, x - x.mean(axis=1, keepdims=True), atol=1e-6 * np.abs(x).max())
+        norms = (mix ** 2).sum(axis=0)
+        assert (np.diff(norms) <= 1e-12).all()
+        assert (mix[np.abs(mix).argmax(axis=0), range(4)] > 0).all()
+
+
+def test_component_correlation_brute_force(spark):
+    from polycast.operators import ica
+
+    df, cols, truth, mixes = _planted(spark)
+    res = ica.fast_ica(df, ["key"], "ts", cols)
+    wide = res.wide_sources().toPandas()
+    got = ica.component_correlation(res, 0.7).toPandas()
+    want = []
+    for key, g in wide.groupby("key"):
+        for c in cols:
+            for k in range(1, 5):
+                r = np.corrcoef(g[c], g[f"source_{k}"])[0, 1]
+                if abs(r) > 0.7:
+                    want.append((key, c, k, r))
+    assert len(want) > 0
+    got = got.sort_values(["key", "measure", "component"]).reset_index(drop=True)
+    want = pd.DataFrame(want, columns=["key", "measure", "component", "r"]).sort_values(
+        ["key", "measure", "component"]).reset_index(drop=True)
+    assert got[["key", "measure", "component"]].values.tolist() == want[["key", "measure", "component"]].values.tolist()
+    assert np.allclose(got["r"], want["r"])
+
+
+def test_ica_station_jobs(spark):
+    src = exploration.ica_sources(spark, sf_dir("sf0.001"))
+    assert src.columns == ["station_id", "ts", "component", "source", "mixing"]
+    stats = src.groupBy("station_id", "component").agg({"source": "avg"}).toPandas()
+    assert np.allclose(stats["avg(source)"], 0, atol=1e-6)

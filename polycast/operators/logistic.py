@@ -24,7 +24,6 @@ N_G = 10
 TRI = [(a, b) for a in range(10) for b in range(a, 10)]
 MAX_BROADCAST_BYTES = 256 * 1024 * 1024
 PAIR_CHUNK = 128
-MAX_STEP = 2.0
 CLIP = 1e-15
 
 
@@ -76,6 +75,8 @@ def _mapper(keys, families, weights_bc, mode):
                                 out[f"g{k}"] = grad[:, k] if k < d else 0.0
                             for t, (a, b) in enumerate(TRI):
                                 out[f"h{t}"] = hess[:, a, b] if (a < d and b < d) else 0.0
+                            pc = np.clip(p, CLIP, 1 - CLIP)
+                            out["loss"] = -(y[:, None] * np.log(pc) + (1 - y[:, None]) * np.log(1 - pc)).sum(0)
                         else:
                             pc = np.clip(p, CLIP, 1 - CLIP)
                             ll = -(y[:, None] * np.log(pc) + (1 - y[:, None]) * np.log(1 - pc))
@@ -92,6 +93,7 @@ def _schema(key_fields, mode):
     if mode == "step":
         fields += [T.StructField(f"g{k}", T.DoubleType()) for k in range(N_G)]
         fields += [T.StructField(f"h{t}", T.DoubleType()) for t in range(len(TRI))]
+        fields += [T.StructField("loss", T.DoubleType())]
     else:
         fields += [T.StructField(c, T.DoubleType()) for c in ("loss", "rows", "positives")]
     return T.StructType(fields)
@@ -161,13 +163,21 @@ def layer_logistic(rows: DataFrame, keys: list[str], inputs: str, families: list
 
 
 def _newton(spark, part, keys, families, key_fields, weights, pen, max_iter, tol):
-    cols = [f"g{k}" for k in range(N_G)] + [f"h{t}" for t in range(len(TRI))]
+    """Newton's method on the penalised log loss, all candidates of ``weights`` together.
+
+    Every pass returns the gradient, Hessian and loss at the current weights.  A step
+    that raised the penalised loss is taken back and retried at half its length, so
+    candidates whose optimum lies far out (few, nearly separable rows) still converge
+    quadratically instead of creeping towards it under a fixed step cap.
+    """
+    cols = [f"g{k}" for k in range(N_G)] + [f"h{t}" for t in range(len(TRI))] + ["loss"]
+    state = {}  # (model, family) -> (accepted weights, their objective, last step)
     for _ in range(max_iter):
         bc = spark.sparkContext.broadcast(weights)
         sums = part.mapInPandas(_mapper(keys, families, bc, "step"), _schema(key_fields, "step")).groupBy(
             *keys, "i", "j", "family").agg(*[F.sum(c).alias(c) for c in cols]).toPandas()
         bc.unpersist()
-        biggest = 0.0
+        pending = 0
         for mkey, g in sums.groupby(keys, sort=False):
             mkey = mkey if isinstance(mkey, tuple) else (mkey,)
             pens, _, pi, pj = pen[mkey]
@@ -176,7 +186,7 @@ def _newton(spark, part, keys, families, key_fields, weights, pen, max_iter, tol
             for f, fam in enumerate(families):
                 d = mo.FAMILY_SIZE[fam]
                 gf = g[g["family"] == fam]
-                rows_ = np.array([index[(a, b)] for a, b in zip(gf["i"], gf["j"])])
+                rows_ = np.array([index[(a, b)] for a, b in zip(gf["i"], gf["j"])], dtype=int)
                 grad = gf[[f"g{k}" for k in range(d)]].to_numpy()
                 hess = np.zeros((len(gf), d, d))
                 for t, (a, b) in enumerate(TRI):
@@ -184,15 +194,31 @@ def _newton(spark, part, keys, families, key_fields, weights, pen, max_iter, tol
                         hess[:, a, b] = gf[f"h{t}"].to_numpy()
                         hess[:, b, a] = gf[f"h{t}"].to_numpy()
                 pm = pens[rows_, f, :d, :d]
-                wf = w[rows_, f, :d]
-                grad = grad + np.einsum("pij,pj->pi", pm, wf)
-                step = mo._solve(hess + pm, grad)
-                # damped Newton: cap each step in the conditioned coordinates
-                size = np.max(np.abs(step), axis=1, keepdims=True)
-                step = np.where(size > MAX_STEP, step * (MAX_STEP / np.maximum(size, 1e-300)), step)
-                w[rows_, f, :d] = wf - step
-                biggest = max(biggest, float(np.nanmax(np.abs(step))) if step.size else 0.0)
-        if biggest < tol:
+                wf = w[rows_, f, :d].copy()
+                obj = gf["loss"].to_numpy() + 0.5 * np.einsum("pi,pij,pj->p", wf, pm, wf)
+                prev_w, prev_obj, prev_step = state.get((mkey, f), (None, None, None))
+                if prev_w is None:
+                    prev_w, prev_obj = wf.copy(), np.full(len(wf), np.inf)
+                    prev_step = np.zeros_like(wf)
+                else:
+                    prev_w, prev_obj, prev_step = prev_w[rows_], prev_obj[rows_], prev_step[rows_]
+                worse = ~(obj <= prev_obj + 1e-12 * np.abs(prev_obj))
+                worse &= np.isfinite(prev_obj)
+                step = mo._solve(hess + pm, grad + np.einsum("pij,pj->pi", pm, wf))
+                # accepted: a full Newton step from here; rejected: half the last step from the accepted point
+                half = 0.5 * prev_step
+                new_step = np.where(worse[:, None], half, step)
+                base = np.where(worse[:, None], prev_w, wf)
+                keep_obj = np.where(worse, prev_obj, obj)
+                new_step = np.where(np.isfinite(new_step), new_step, 0.0)
+                w[rows_, f, :d] = base - new_step
+                full_w = np.zeros((len(pi), d))
+                full_obj = np.full(len(pi), np.inf)
+                full_step = np.zeros((len(pi), d))
+                full_w[rows_], full_obj[rows_], full_step[rows_] = base, keep_obj, new_step
+                state[(mkey, f)] = (full_w, full_obj, full_step)
+                pending += int(np.sum(np.max(np.abs(new_step), axis=1) >= tol)) if len(new_step) else 0
+        if pending == 0:
             break
 
 

@@ -24,6 +24,8 @@ N_G = 10
 TRI = [(a, b) for a in range(10) for b in range(a, 10)]
 MAX_BROADCAST_BYTES = 256 * 1024 * 1024
 PAIR_CHUNK = 128
+ROWS_PER_TASK = 50_000
+MAX_TASKS = 4096
 CLIP = 1e-15
 
 
@@ -36,8 +38,14 @@ def _pair_basis(u: np.ndarray, v: np.ndarray) -> np.ndarray:
     return np.stack([u ** a * v ** b for a, b in mo.MONOMIALS], axis=-1)
 
 
+def _width(families) -> int:
+    """Basis size of the widest family: only that many gradient and Hessian entries are summed."""
+    return max(mo.FAMILY_SIZE[f] for f in families)
+
+
 def _mapper(keys, families, weights_bc, mode):
     """mode 'step': gradient/Hessian partial sums on train rows; 'score': log-loss sums per role."""
+    width = _width(families)
 
     def run(batches):
         table = weights_bc.value
@@ -54,6 +62,7 @@ def _mapper(keys, families, weights_bc, mode):
                 u = (x - c) / s
                 pi, pj = np.triu_indices(u.shape[1], 1)
                 w_all = table[mkey]  # (pairs, families, 10) conditioned weights
+                frames = []
                 for lo in range(0, len(pi), PAIR_CHUNK):
                     sl = slice(lo, lo + PAIR_CHUNK)
                     phi = _pair_basis(u[:, pi[sl]], u[:, pj[sl]])
@@ -71,28 +80,30 @@ def _mapper(keys, families, weights_bc, mode):
                             pt = np.ascontiguousarray(phi[:, :, :d].transpose(1, 2, 0))  # (pairs, d, rows)
                             grad = np.matmul(pt, (p - y[:, None]).T[:, :, None])[:, :, 0]
                             hess = np.matmul(pt * (p * (1 - p)).T[:, None, :], pt.transpose(0, 2, 1))
-                            for k in range(N_G):
+                            for k in range(width):
                                 out[f"g{k}"] = grad[:, k] if k < d else 0.0
                             for t, (a, b) in enumerate(TRI):
-                                out[f"h{t}"] = hess[:, a, b] if (a < d and b < d) else 0.0
+                                if b < width:
+                                    out[f"h{t}"] = hess[:, a, b] if b < d else 0.0
                             pc = np.clip(p, CLIP, 1 - CLIP)
                             out["loss"] = -(y[:, None] * np.log(pc) + (1 - y[:, None]) * np.log(1 - pc)).sum(0)
                         else:
                             pc = np.clip(p, CLIP, 1 - CLIP)
                             ll = -(y[:, None] * np.log(pc) + (1 - y[:, None]) * np.log(1 - pc))
                             out.update(loss=ll.sum(0), rows=float(len(y)), positives=float(y.sum()))
-                        frame = pd.DataFrame(out)
-                        yield frame
+                        frames.append(pd.DataFrame(out))
+                if frames:
+                    yield pd.concat(frames, ignore_index=True)
 
     return run
 
 
-def _schema(key_fields, mode):
+def _schema(key_fields, mode, width=N_G):
     fields = list(key_fields) + [T.StructField("i", T.IntegerType()), T.StructField("j", T.IntegerType()),
                                  T.StructField("family", T.StringType()), T.StructField("role", T.StringType())]
     if mode == "step":
-        fields += [T.StructField(f"g{k}", T.DoubleType()) for k in range(N_G)]
-        fields += [T.StructField(f"h{t}", T.DoubleType()) for t in range(len(TRI))]
+        fields += [T.StructField(f"g{k}", T.DoubleType()) for k in range(width)]
+        fields += [T.StructField(f"h{t}", T.DoubleType()) for t, (a, b) in enumerate(TRI) if b < width]
         fields += [T.StructField("loss", T.DoubleType())]
     else:
         fields += [T.StructField(c, T.DoubleType()) for c in ("loss", "rows", "positives")]
@@ -141,12 +152,17 @@ def layer_logistic(rows: DataFrame, keys: list[str], inputs: str, families: list
     ok = ok.where((F.col("nv") > 0) & (F.col("nt") > 0) & (F.col("nc") == 2))
     fit = fit.join(ok.select(*keys), keys, "left_semi")
     cond = conditioning(fit, keys, "x")
-    cond_pdf = cond.join(ok.select(*keys, "__l2"), keys).toPandas()
+    cond_pdf = cond.join(ok.select(*keys, "__l2", "nv", "nt"), keys).toPandas()
     key_fields = [f for f in rows.schema.fields if f.name in keys]
     if cond_pdf.empty:
         return spark.createDataFrame([], T.StructType(key_fields + _out_fields()))
     l2_of = {tuple(r[k] for k in keys): r["__l2"] for _, r in cond_pdf.iterrows()}
-    joined = fit.join(cond, keys).cache()
+    # Every partition emits partial sums for all candidates of its models, so small inputs
+    # use few partitions; large ones get one partition per ROWS_PER_TASK rows, spread evenly
+    # whatever the model sizes.
+    n_rows = int((cond_pdf["nv"] + cond_pdf["nt"]).sum())
+    n_parts = max(1, min(-(-n_rows // ROWS_PER_TASK), MAX_TASKS))
+    joined = fit.join(cond, keys).repartition(n_parts).cache()
     pen = _penalties(cond_pdf, keys, families, l2_of)
     weights = {m: np.zeros((len(v[2]), len(families), 10)) for m, v in pen.items()}
     per_model = next(iter(weights.values())).nbytes
@@ -170,11 +186,12 @@ def _newton(spark, part, keys, families, key_fields, weights, pen, max_iter, tol
     candidates whose optimum lies far out (few, nearly separable rows) still converge
     quadratically instead of creeping towards it under a fixed step cap.
     """
-    cols = [f"g{k}" for k in range(N_G)] + [f"h{t}" for t in range(len(TRI))] + ["loss"]
+    width = _width(families)
+    cols = [f"g{k}" for k in range(width)] + [f"h{t}" for t, (a, b) in enumerate(TRI) if b < width] + ["loss"]
     state = {}  # (model, family) -> (accepted weights, their objective, last step)
     for _ in range(max_iter):
         bc = spark.sparkContext.broadcast(weights)
-        sums = part.mapInPandas(_mapper(keys, families, bc, "step"), _schema(key_fields, "step")).groupBy(
+        sums = part.mapInPandas(_mapper(keys, families, bc, "step"), _schema(key_fields, "step", width)).groupBy(
             *keys, "i", "j", "family").agg(*[F.sum(c).alias(c) for c in cols]).toPandas()
         bc.unpersist()
         pending = 0

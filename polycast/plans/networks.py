@@ -349,3 +349,67 @@ def pairwise_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     names = F.array(*[F.lit(c) for c in FEATURES])
     return cands.select(*KEYS, F.element_at(names, F.col("i") + 1).alias("feature_a"),
                         F.element_at(names, F.col("j") + 1).alias("feature_b"), "family", "weights", "logloss_err")
+
+
+_CLASSIFIERS: dict = {}
+
+# The station classifier jobs train at most three layers.  Each logistic layer is a
+# Newton iteration of about fifteen passes over the rows, so the estimator's 50-layer
+# default (which exact error ties between admixed layers usually reach) is left to
+# callers who pass their own NetworkParams.
+CLASSIFIER_PARAMS = nw.NetworkParams(max_layer_count=3)
+
+
+def fit_station_classifiers(spark: SparkSession, data_dir: str, params: nw.NetworkParams = CLASSIFIER_PARAMS):
+    """Fit one binary network classifier per station on the rise/fall code, once per session.
+
+    Every neuron is an L2 logistic polynomial of its two inputs, so each layer's output
+    is a probability; layers are ranked by validation log loss divided by the number of
+    positives, under the same stop rule and admixing as the regressor.
+    """
+    from polycast.operators import logistic
+    key = (spark.sparkContext.applicationId, data_dir, params)
+    if key not in _CLASSIFIERS:
+        rows = classifier_rows(spark, data_dir)
+        net = nw.fit(rows, KEYS, FEATURES, "code", params, row_id="target_ts", classifier=logistic.layer_logistic)
+        _CLASSIFIERS[key] = (net, rows)
+    return _CLASSIFIERS[key]
+
+
+def _decoded(p: F.Column) -> F.Column:
+    """The class name of a class-1 probability: the larger sorted train class above 0.5."""
+    return F.when(p > 0.5, F.element_at("classes", 2)).when(p.isNotNull(), F.element_at("classes", 1))
+
+
+def fit_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit the classifier per station and report every sample's class-1 probability and decoded class.
+
+    Returns station, target day, phase, role, observed class and code, the probability,
+    the predicted class and the kept depth; test-phase rows are out of sample.
+    """
+    net, rows = fit_station_classifiers(spark, data_dir)
+    scored = net.scored.select(*KEYS, "target_ts", F.col("prediction").alias("probability"),
+                               (F.col("best_layer") + 1).alias("n_layers"))
+    out = rows.select(*KEYS, "target_ts", "phase", "role", F.col("class").alias("observed_class"),
+                      F.col("code").alias("observed_code"), "classes").join(scored, [*KEYS, "target_ts"], "left")
+    return out.select(*KEYS, "target_ts", "phase", "role", "observed_class", "observed_code", "probability",
+                      _decoded(F.col("probability")).alias("predicted_class"), "n_layers")
+
+
+def _classifier_test_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    net, rows = fit_station_classifiers(spark, data_dir)
+    test = rows.where(F.col("phase") == "test")
+    return nw.predict(net.kept_neurons(), net.models, test, KEYS, FEATURES, squash=nw.sigmoid)
+
+
+def predict_proba(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class-1 probability of every test sample, scored from the pruned classifier tables alone."""
+    out = _classifier_test_scores(spark, data_dir)
+    return out.select(*KEYS, "target_ts", F.col("prediction").alias("probability"))
+
+
+def predict_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decoded class of every test sample: the second sorted train class when its probability exceeds 0.5."""
+    out = _classifier_test_scores(spark, data_dir)
+    return out.select(*KEYS, "target_ts", F.col("class").alias("observed_class"),
+                      F.col("prediction").alias("probability"), _decoded(F.col("prediction")).alias("predicted_class"))

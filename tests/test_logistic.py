@@ -26,3 +26,38 @@ def test_newton_reaches_the_penalised_optimum(spark):
         assert np.max(np.abs(grad)) < 1e-5 * max(1.0, np.abs(phi).max() ** 1)
     best = out.sort_values(["logloss_err", "i", "j"]).iloc[0]
     assert (best.i, best.j) == (0, 1)
+
+
+def test_classifier_network_holds_out_and_scores_from_tables(spark):
+    from polycast.operators import network as nw
+
+    rng = np.random.default_rng(3)
+    feats = ["a", "b", "c", "d"]
+    rows = []
+    for model in ("m1", "m2"):
+        n = 300
+        x = rng.normal(size=(n, 4)) * [1, 2, 5, 1] + [0, 1, 10, -2]
+        score = (x[:, 0] - 0) * (x[:, 1] - 1) if model == "m1" else (x[:, 2] - 10) / 5 + (x[:, 3] + 2)
+        y = (score + rng.normal(scale=0.3, size=n) > 0).astype(float)
+        for k in range(n):
+            role = "test" if k >= 240 else ("validate" if k % 2 else "train")
+            rows.append((model, k, role, float(y[k]), *map(float, x[k])))
+    # An odd row: a missing feature is never used for fitting.
+    rows.append(("m1", 999, "train", 1.0, None, 0.0, 0.0, 0.0))
+    df = spark.createDataFrame(rows, "model string, rid long, role string, y double, a double, b double, "
+                                     "c double, d double")
+    params = nw.NetworkParams(max_layer_count=2)
+    net = nw.fit(df, ["model"], feats, "y", params, row_id="rid", classifier=logistic.layer_logistic)
+    scored = net.scored.where("role = 'test'").select("model", "rid", "prediction").toPandas()
+    assert ((scored.prediction > 0) & (scored.prediction < 1)).all()
+    truth = df.where("role = 'test'").select("model", "rid", "y").toPandas()
+    m = scored.merge(truth, on=["model", "rid"])
+    accuracy = ((m.prediction > 0.5) == (m.y > 0.5)).groupby(m.model).mean()
+    assert (accuracy > 0.8).all()
+    # Scoring from the pruned model tables alone gives the fit's own outputs.
+    test = df.where("role = 'test'")
+    again = nw.predict(net.kept_neurons(), net.models, test, ["model"], feats, squash=nw.sigmoid).select(
+        "model", "rid", "prediction").toPandas()
+    both = m.merge(again, on=["model", "rid"], suffixes=("", "_tables"))
+    assert len(both) == len(m)
+    assert np.allclose(both.prediction, both.prediction_tables, atol=1e-12)

@@ -121,9 +121,10 @@ def fast_ica(df: DataFrame, keys: Sequence[str], ts: str, columns: Sequence[str]
     path = session.scratch_path(spark, "ica_whitened")
     complete.join(white_frame, keys).select(*keys, *[z.alias(f"z{k}") for k, z in enumerate(zs)]) \
         .write.parquet(path)
-    # Partitioned by key and cached, each pass is a single stage: broadcast join, then
-    # an aggregate whose distribution the cached partitioning already satisfies.
-    zrows = spark.read.parquet(path).repartition(*keys).persist()
+    # Cached as read: rows stay spread evenly over file splits whatever the key sizes, so a
+    # key holding a large share of rows is summed by many tasks; only the partial sums
+    # (p * p + p numbers per key and partition) are shuffled.
+    zrows = spark.read.parquet(path).persist()
     zrows.count()
     zcols = [F.col(f"z{k}") for k in range(p)]
 

@@ -133,17 +133,20 @@ def _penalties(cond_pdf: pd.DataFrame, keys, families, l2_of) -> dict:
 
 
 def layer_logistic(rows: DataFrame, keys: list[str], inputs: str, families: list[str], l2=None,
-                   max_iter: int = 60, tol: float = 1e-9) -> DataFrame:
+                   max_iter: int = 60, tol: float = 1e-9, row_id: str | None = None) -> DataFrame:
     """Logistic fits of every input pair and family per model, with their log-loss errors.
 
     Returns keys, i, j, family, family_rank, weights (raw basis), logloss_err (validate
-    rows) and train_err (the same measure on train rows).
+    rows) and train_err (the same measure on train rows).  ``row_id`` names a column
+    unique per row within a model; it spreads a model's rows, copies included, over
+    tasks (without it the row's values are hashed).
     """
     spark = rows.sparkSession
     l2 = l2 if l2 is not None else F.col("__l2")
     complete = F.forall(inputs, lambda x: x.isNotNull() & ~F.isnan(x))
+    spread = F.xxhash64(F.col(row_id)) if row_id else F.xxhash64(F.col(inputs), F.col("y"), F.col("role"))
     fit = rows.where(F.col("role").isin("train", "validate") & F.col("y").isNotNull() & complete).select(
-        *keys, "role", F.col(inputs).alias("x"), "y", l2.alias("__l2"))
+        *keys, "role", F.col(inputs).alias("x"), "y", l2.alias("__l2"), spread.alias("__spread"))
     # a model needs both classes among train rows and rows in both roles
     ok = fit.groupBy(*keys).agg(F.count_if(F.col("role") == "validate").alias("nv"),
                                 F.count_if(F.col("role") == "train").alias("nt"),
@@ -157,12 +160,20 @@ def layer_logistic(rows: DataFrame, keys: list[str], inputs: str, families: list
     if cond_pdf.empty:
         return spark.createDataFrame([], T.StructType(key_fields + _out_fields()))
     l2_of = {tuple(r[k] for k in keys): r["__l2"] for _, r in cond_pdf.iterrows()}
-    # Every partition emits partial sums for all candidates of its models, so small inputs
-    # use few partitions; large ones get one partition per ROWS_PER_TASK rows, spread evenly
-    # whatever the model sizes.
-    n_rows = int((cond_pdf["nv"] + cond_pdf["nt"]).sum())
-    n_parts = max(1, min(-(-n_rows // ROWS_PER_TASK), MAX_TASKS))
-    joined = fit.join(cond, keys).repartition(n_parts).cache()
+    # Every partition emits partial sums for all candidates of the models it holds, so rows
+    # are grouped by model: a model's rows are cut into chunks of about ROWS_PER_TASK by a
+    # hash of the row id, and (model, chunk) is the partitioning key.  The partial sums then
+    # grow with models x candidates x chunks, not with partitions x all candidates, and a
+    # model holding a large share of the rows still spreads over many tasks.
+    sizes = cond_pdf[keys].copy()
+    sizes["__chunks"] = (-(-(cond_pdf["nv"] + cond_pdf["nt"]) // ROWS_PER_TASK)).clip(lower=1).astype("int64")
+    n_parts = max(1, min(int(sizes["__chunks"].sum()), MAX_TASKS))
+    chunk_of = spark.createDataFrame(sizes.itertuples(index=False, name=None),
+                                     T.StructType(key_fields + [T.StructField("__chunks", T.LongType())]))
+    with_chunk = fit.join(F.broadcast(chunk_of) if len(sizes) <= 1_000_000 else chunk_of, keys).withColumn(
+        "__chunk", F.pmod(F.col("__spread"), F.col("__chunks")))
+    joined = with_chunk.join(cond, keys).repartition(n_parts, *keys, "__chunk").drop(
+        "__spread", "__chunks", "__chunk").cache()
     pen = _penalties(cond_pdf, keys, families, l2_of)
     weights = {m: np.zeros((len(v[2]), len(families), 10)) for m, v in pen.items()}
     per_model = next(iter(weights.values())).nbytes

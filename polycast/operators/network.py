@@ -348,7 +348,7 @@ def fit(samples: DataFrame, keys: Sequence[str], features: Sequence[str], label:
             cands = layer_candidates(live, keys, "inputs", families, F.col("__l2"), refit=criterion == "bias_retrain")
             err = criterion_error(criterion)
         else:
-            cands = classifier(live, keys, "inputs", families)
+            cands = classifier(live, keys, "inputs", families, row_id=rid)
             err = F.col("logloss_err")
         cands = cands.withColumn("err", err).withColumn("layer", F.lit(t))
         surv = select_best(cands, keys, k)

@@ -342,10 +342,10 @@ def pairwise_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """L2 logistic polynomial of every lag pair and family per station on the rise/fall code."""
     from polycast.operators import logistic
     rows = classifier_rows(spark, data_dir).where(F.col("role").isin("train", "validate"))
-    rows = rows.where(_complete(rows)).select(*KEYS, "role", F.col("code").alias("y"),
+    rows = rows.where(_complete(rows)).select(*KEYS, "target_ts", "role", F.col("code").alias("y"),
                                               F.array(*[F.col(c) for c in FEATURES]).alias("inputs"),
                                               F.lit(FIRST_LAYER_L2).alias("__l2"))
-    cands = logistic.layer_logistic(rows, KEYS, "inputs", mo.FAMILIES)
+    cands = logistic.layer_logistic(rows, KEYS, "inputs", mo.FAMILIES, row_id="target_ts")
     names = F.array(*[F.lit(c) for c in FEATURES])
     return cands.select(*KEYS, F.element_at(names, F.col("i") + 1).alias("feature_a"),
                         F.element_at(names, F.col("j") + 1).alias("feature_b"), "family", "weights", "logloss_err")

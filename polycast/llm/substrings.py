@@ -27,7 +27,7 @@ from polycast.session import read_table
 LENGTH = 100
 ANCHOR = 24
 #: Bytes of text that are hashed together, and that a suffix array covers, about.
-CHUNK_BYTES, SHARD_BYTES = 1 << 16, 4 << 20
+CHUNK_BYTES, SHARD_BYTES = 1 << 16, 1 << 20
 
 _TABLE = np.random.default_rng(7).integers(0, 1 << 64, 256, np.uint64)
 _MIX = np.uint64(0x9E3779B97F4A7C15)

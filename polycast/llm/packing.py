@@ -9,9 +9,11 @@ shifted by the counts of earlier tasks.  No piece is compared with another and n
 from __future__ import annotations
 
 import os
+from array import array
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
+from unicodedata import is_normalized
 
 import numpy as np
 import pandas as pd
@@ -51,18 +53,50 @@ def cuts(length: int, capacity: int = CAPACITY) -> tuple[int, ...]:
     return tuple(parts)
 
 
+def _plain(word: str) -> str | None:
+    """A word of letters, perhaps with a full stop or comma, in the form that the tokenizer's model takes.
+
+    Other words are left to the tokenizer's own clean-up, which costs more than the model itself.
+    """
+    low = word.lower()
+    core = low[:-1] if low[-1] in ".," else low
+    if core.isalpha() and "\u03c2" not in core and is_normalized("NFC", core):
+        return core if core is low else f"{core} {low[-1]}"
+    return None
+
+
 @lru_cache(maxsize=2)
-def _word_ids(tokenizer_file: str):
+def _word_ids(tokenizer_file: str) -> WordTable:
     """Token ids of words, each word encoded once: white space always ends a token here."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from tokenizers import Tokenizer
+    from tokenizers import Tokenizer, pre_tokenizers
+    from tokenizers.normalizers import Sequence
+
+    full, bare = Tokenizer.from_file(tokenizer_file), Tokenizer.from_file(tokenizer_file)
+    bare.normalizer = Sequence([])
+    bare.pre_tokenizer = pre_tokenizers.Sequence(
+        [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
 
-    tokenizer = Tokenizer.from_file(tokenizer_file)
+    ends_word = np.zeros(max(full.get_vocab().values()) + 1, bool)
+    ends_word[[i for piece, i in full.get_vocab().items() if piece.endswith("</w>")]] = True
 
     def encode(words: list[bytes]) -> np.ndarray:
         ids = np.empty(len(words), object)
-        found = tokenizer.encode_batch_fast([w.decode("utf-8") for w in words], add_special_tokens=False)
-        ids[:] = [np.array(e.ids, "<u4").tobytes() for e in found]
+        texts = [w.decode("utf-8") for w in words]
+        plain = [_plain(t) for t in texts]
+        others = [i for i, p in enumerate(plain) if p is None]
+        found = full.encode_batch_fast([texts[i] for i in others], add_special_tokens=False)
+        for i, e in zip(others, found):
+            ids[i] = array("I", e.ids).tobytes()
+        at = [i for i, p in enumerate(plain) if p is not None]
+        if at:
+            own = [plain[i] for i in at]
+            joined = np.array(bare.encode_batch_fast([" ".join(own)], add_special_tokens=False)[0].ids, "<u4")
+            parts = np.cumsum([2 if " " in p else 1 for p in own])
+            ends = (4 * (np.flatnonzero(ends_word[joined]) + 1))[parts - 1].tolist()
+            joined = joined.tobytes()
+            for i, begin, end in zip(at, [0, *ends], ends):
+                ids[i] = joined[begin:end]
         return ids
 
     return WordTable(encode)

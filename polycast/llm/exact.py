@@ -18,6 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from polycast.llm.joins import small_side
 from polycast.session import materialize, read_table
 
 #: Text bytes that a trie holds before its heaviest subtree goes to disk.
@@ -251,10 +252,15 @@ def mark_copies(docs: DataFrame, trie_bytes: int = TRIE_BYTES) -> DataFrame:
 
 def drop_copies(docs: DataFrame, trie_bytes: int = TRIE_BYTES) -> DataFrame:
     """``docs`` with one row of equal texts left, the one with the smallest doc_id, and all its columns."""
-    kept = mark_copies(docs, trie_bytes).where("kept").select(F.col("doc_id").alias("_id"), F.col("digest").alias("_digest")).distinct()
+    marks = materialize(mark_copies(docs, trie_bytes), "marked-copies")
+    dropped = marks.where("NOT kept").select(F.col("doc_id").alias("_id"), F.col("digest").alias("_dropped")).distinct()
     keyed = docs.withColumn("_digest", digest(F.col("text")))
-    left = keyed.join(kept, keyed["doc_id"].eqNullSafe(kept["_id"]) & (keyed["_digest"] == kept["_digest"]), "left_semi")
-    return left.dropDuplicates(["doc_id", "_digest"]).select(*docs.columns)
+    same = keyed["doc_id"].eqNullSafe(dropped["_id"]) & (keyed["_digest"] == dropped["_dropped"])
+    left = keyed.join(small_side(dropped), same, "left_anti")
+    repeated = marks.where("kept").groupBy("doc_id", "digest").count().where("count > 1")
+    if not repeated.isEmpty():
+        left = left.dropDuplicates(["doc_id", "_digest"])
+    return left.select(*docs.columns)
 
 
 def mark_document_copies(spark: SparkSession, data_dir: str) -> DataFrame:

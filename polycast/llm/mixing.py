@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from polycast.llm.joins import small_side
 from polycast.session import materialize, read_table
 
 WEIGHTS = (5.0, 2.0, 1.0)
@@ -18,8 +19,6 @@ MAX_REPEATS = 3
 SEED = 17
 #: Steps in which a source's threshold is set.
 STEPS = 4096
-#: Up to this many sources, their rates go to every task; beyond, rates and documents are joined by shuffle.
-BROADCAST_SOURCES = 100_000
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -64,9 +63,8 @@ def _rated(docs: DataFrame, weights: tuple[float, ...], most: float, seed: int)
         "targets.*", "draw", F.abs(reached - F.col("wanted")).alias("miss"))
     rates = steps.groupBy("source", "source_size", "target", "whole", "wanted").agg(F.min(F.struct("miss", "draw")).alias("nearest"))
     last = F.when(F.col("nearest.miss") < F.col("wanted"), F.col("nearest.draw")).otherwise(-1)
-    rates = materialize(rates.select("source", "source_size", "target", "whole", last.alias("last_draw")), "mixing-rates")
-    if rates.count() <= BROADCAST_SOURCES:
-        rates = F.broadcast(rates)
+    rates = rates.select("source", "source_size", "target", "whole", last.alias("last_draw"))
+    rates = small_side(materialize(rates, "mixing-rates"))
 
     copies = F.col("whole") + F.when(F.col("draw") <= F.col("last_draw"), 1).otherwise(0)
     same_source = F.col("sized.source").eqNullSafe(F.col("rates.source"))

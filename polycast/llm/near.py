@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from polycast.llm.components import Sets, components
+from polycast.llm.joins import small_side
 from polycast.llm.words import WordTable, chunks
 from polycast.session import materialize, read_table
 
@@ -36,8 +37,6 @@ HELD = 32_768
 MARGIN = 4.0
 #: Texts of a cluster that are compared in one task; larger clusters are cut into blocks, compared pairwise.
 BLOCK = 4096
-#: Up to this many clustered texts, their ids go to every task (about 30 MB), so that only those texts are shuffled.
-BROADCAST_MEMBERS = 1_000_000
 
 _RANDOM = np.random.default_rng(20)
 _FACTORS = _RANDOM.integers(0, 1 << 31, HASHES, np.uint32) * np.uint32(2) + np.uint32(1)
@@ -224,9 +223,7 @@ def group_near(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> D
     others = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     members = clusters.join(blocks, "component").select("doc_id", "component", own.alias("own"), others.alias("other"))
     cells = members.select("doc_id", "component", F.least("own", "other").alias("row"), F.greatest("own", "other").alias("column"))
-    if clusters.count() <= BROADCAST_MEMBERS:
-        cells = F.broadcast(cells)
-    links = docs.join(cells, "doc_id").dropDuplicates(["doc_id", "component", "row", "column"]).groupBy(
+    links = docs.join(small_side(materialize(cells, "cluster-cells")), "doc_id").dropDuplicates(["doc_id", "component", "row", "column"]).groupBy(
         "component", "row", "column").applyInArrow(lambda table: _link_block(table, width, percent), "a long, b long")
 
     groups = components(links).select(F.col("node").alias("first_id"), "component")
@@ -242,6 +239,7 @@ def drop_near(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> Da
     Rows with a null doc_id cannot be told apart and stay.
     """
     dropped = group_near(docs, width, percent).where("NOT kept").select(F.col("doc_id").alias("_dropped"))
+    dropped = small_side(materialize(dropped, "near-copies"))
     return docs.join(dropped, docs["doc_id"] == dropped["_dropped"], "left_anti")
 
 

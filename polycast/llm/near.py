@@ -46,7 +46,7 @@ _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 @lru_cache(maxsize=1)
 def _word_hashes() -> WordTable:
-    return WordTable(lambda words: np.array([xxhash.xxh3_64_intdigest(w) for w in words], np.uint64))
+    return WordTable(lambda words: np.array([xxhash.xxh3_64_intdigest(w) for w in words], np.uint64), limit=100_000)
 
 
 def _lower_words(text: bytes) -> list[bytes]:

@@ -22,6 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from polycast.llm.joins import small_side
 from polycast.llm.words import WordTable, chunks
 from polycast.session import materialize, read_table
 
@@ -169,8 +170,11 @@ def pack(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY) -> Data
     earlier = Window.orderBy("count").rowsBetween(Window.unboundedPreceding, -1)
     classes = classes.select("count", "full", F.coalesce(F.sum("full").over(earlier), F.lit(0)).alias("first_sequence"))
 
+    # One row for each task and class.
+    shifts = materialize(by_task.join(classes, "count"), "class-shifts")
+    used = shifts.select("count", "full").distinct().agg(F.sum("full")).first()[0] or 0
     placed = (
-        pieces.join(by_task.join(classes, "count"), ["count", "task"])
+        pieces.join(small_side(shifts), ["count", "task"])
         .withColumn("place", F.col("rank") + F.col("shift"))
         .withColumn("sequence_id", F.col("first_sequence") + F.expr("place div count"))
         .withColumn("offset", F.col("place") % F.col("count") * F.col("length"))
@@ -180,7 +184,6 @@ def pack(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY) -> Data
     schema = "doc_id long, start long, length long, doc_tokens long, ids binary, sequence_id long, offset long"
     rest = placed.where(~is_full).select(*columns[:5], "rank", "task").groupBy().applyInPandas(
         lambda pdf: _join_rest(pdf, capacity), schema)
-    used = classes.agg(F.sum("full")).first()[0] or 0
     rest = rest.withColumn("sequence_id", F.col("sequence_id") + used)
     return placed.where(is_full).select(*columns).unionByName(rest.select(*columns))
 

@@ -9,8 +9,8 @@ import pyarrow as pa
 
 #: Words of this many are looked up together: large enough for vectorised work, small in memory.
 CHUNK_WORDS = 200_000
-#: Distinct words that a task remembers before it starts afresh (about 60 MB).
-KEPT_WORDS = 400_000
+#: Distinct words that a task remembers before it starts afresh (about 40 MB).
+KEPT_WORDS = 250_000
 
 
 class _Rows(dict):

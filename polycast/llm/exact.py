@@ -71,11 +71,12 @@ class PatriciaTrie:
                 return node.terminal
             child = node.children.get(text[at])
             if child is None:
-                node.children[text[at]] = leaf = _Node(text[at:], self._new())
-                self.held += len(leaf.edge) + 200
+                terminal = self._new()
+                node.children[text[at]] = _Node(text[at:], terminal)
+                self.held += len(text) - at + 200
                 if self.held > self.most:
-                    self._spill(tag)
-                return leaf.terminal
+                    self._spill()
+                return terminal
             if not text.startswith(child.edge, at):
                 shared = _common(child.edge, text, at)
                 upper = _Node(child.edge[:shared])
@@ -102,7 +103,7 @@ class PatriciaTrie:
             open_nodes += n.children.values()
         return total
 
-    def _spill(self, tag: int) -> None:
+    def _spill(self) -> None:
         """Write the heaviest subtree below the first branching to a temporary file and drop it."""
         node, path = self.root, b""
         while len(node.children) == 1 and node.terminal < 0:

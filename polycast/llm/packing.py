@@ -13,6 +13,7 @@ from array import array
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
+from string import punctuation
 from unicodedata import is_normalized
 
 import numpy as np
@@ -54,15 +55,19 @@ def cuts(length: int, capacity: int = CAPACITY) -> tuple[int, ...]:
     return tuple(parts)
 
 
+#: ASCII marks that the tokenizer keeps together in one piece; an apostrophe may begin an English ending.
+_MARKS = punctuation.replace("'", "")
+
+
 def _plain(word: str) -> str | None:
-    """A word of letters, perhaps with a full stop or comma, in the form that the tokenizer's model takes.
+    """A word of letters, perhaps with marks behind it, in the form that the tokenizer's model takes.
 
     Other words are left to the tokenizer's own clean-up, which costs more than the model itself.
     """
     low = word.lower()
-    core = low[:-1] if low[-1] in ".," else low
-    if core.isalpha() and "\u03c2" not in core and is_normalized("NFC", core):
-        return core if core is low else f"{core} {low[-1]}"
+    core = low.rstrip(_MARKS)
+    if core.isalpha() and (core.isascii() or ("\u03c2" not in core and is_normalized("NFC", core))):
+        return core if len(core) == len(low) else f"{core} {low[len(core):]}"
     return None
 
 

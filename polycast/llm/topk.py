@@ -24,8 +24,9 @@ K = 5
 QUERY_EVERY = 50
 #: Vectors and queries in a block, about.
 BLOCK_VECTORS, BLOCK_QUERIES = 4096, 1024
-#: Nodes of up to this many points are compared point by point.
-LEAF = 32
+#: Nodes of up to this many points are compared point by point.  So are nodes whose first ``TRIED`` centres cover
+#: fewer than ``LEAST`` points each: in many dimensions vectors may lie too evenly for a tree to tell them apart.
+LEAF, TRIED, LEAST = 32, 16, 4
 
 
 class Node:
@@ -49,12 +50,16 @@ def cover_tree(vectors: np.ndarray) -> Node:
         node = open_nodes.pop()
         if len(node.points) <= LEAF or node.radius == 0:
             continue
-        left, within = node.points, (node.radius / 2) ** 2
+        left, within, covers = node.points, (node.radius / 2) ** 2, []
         while len(left):
             near = ((vectors[left] - vectors[left[0]]) ** 2).sum(axis=1) <= within
-            node.children.append(Node(vectors, left[near]))
+            covers.append(left[near])
             left = left[~near]
-        open_nodes += node.children
+            if len(covers) % TRIED == 0 and len(node.points) - len(left) < LEAST * len(covers):
+                break
+        else:
+            node.children = [Node(vectors, points) for points in covers]
+            open_nodes += node.children
     return root
 
 
@@ -64,17 +69,17 @@ def search(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids:
     worst = np.full(len(queries), -math.inf)
 
     def compare(group: Node, node: Node) -> None:
-        scores = queries[group.points] @ vectors[node.points].T
-        for q, row in zip(group.points, scores):
-            for at in np.flatnonzero(row >= worst[q]):
-                if ids[node.points[at]] != query_ids[q]:
-                    found = (int(row[at]), -int(ids[node.points[at]]))
-                    if len(best[q]) < k:
-                        heapq.heappush(best[q], found)
-                    elif found > best[q][0]:
-                        heapq.heapreplace(best[q], found)
-                    if len(best[q]) == k:
-                        worst[q] = best[q][0][0]
+        scores, own = queries[group.points] @ vectors[node.points].T, ids[node.points]
+        for q, row in zip(group.points.tolist(), scores):
+            row[own == query_ids[q]] = -math.inf
+            least = max(worst[q], np.partition(row, -k)[-k] if len(row) > k else -math.inf)
+            at = np.flatnonzero((row >= least) & (row > -math.inf))
+            if len(at) > k:
+                at = at[np.lexsort((own[at], -row[at]))[:k]]
+            found = best[q] + [(int(s), -i) for s, i in zip(row[at].tolist(), own[at].tolist())]
+            best[q] = sorted(found, reverse=True)[:k]
+            if len(best[q]) == k:
+                worst[q] = best[q][-1][0]
 
     def bound(group: Node, node: Node) -> float:
         return float(group.centre @ node.centre) + group.radius * node.length + node.radius * (group.length + group.radius)

@@ -37,7 +37,16 @@ class WordTable:
         self._clear()
 
     def _clear(self) -> None:
+        """Forget words seen once since the last time; if most were seen again, forget all."""
+        rows, values = getattr(self, "rows", {}), getattr(self, "values", None)
         self.rows, self.values = _Rows(), None
+        if rows:
+            again = np.flatnonzero(self.uses[: len(rows)] > 1)
+            if len(again) <= self.limit // 2:
+                words = list(rows)
+                self.rows.update(zip([words[i] for i in again.tolist()], range(len(again))))
+                self.values = values[again]
+        self.uses = np.zeros(0, np.int64)
 
     def __call__(self, words: list[bytes]) -> np.ndarray:
         """The value of every word, in order."""
@@ -56,6 +65,9 @@ class WordTable:
             self.rows.new = []
         if self.values is None:
             return self.compute([])
+        uses = np.bincount(at, minlength=len(self.rows))
+        uses[: len(self.uses)] += self.uses
+        self.uses = uses
         return self.values[at]
 
 

@@ -31,6 +31,9 @@ from polycast.operators import moments as mo
 
 log = logging.getLogger(__name__)
 
+#: Outputs of two layers that differ by less, relative to their size, count as the same.
+SAME_OUTPUT = 1e-9
+
 CRITERIA = {"validate", "bias", "validate_bias", "bias_retrain", "bias_refit"}
 
 
@@ -332,7 +335,7 @@ def fit(samples: DataFrame, keys: Sequence[str], features: Sequence[str], label:
     scaling = session.materialize(standardize_arrays(rows, keys, features, params.normalize), "net_scaling")
     data = apply_scaling(rows, scaling, keys, features).select(
         *keys, rid, "role", "y", "__l2", "__admix", "x0", F.col("x0").alias("inputs"),
-        F.array().cast("array<double>").alias("outputs"), F.lit(0).alias("n_prev"))
+        F.array().cast("array<double>").alias("outputs"), F.lit(0).alias("n_prev"), F.lit(False).alias("__same"))
     data = session.materialize(data, "net_layer_data")
     state = session.materialize(rows.select(*keys).distinct().withColumn("errs", F.array().cast("array<double>")),
                                 "net_state")
@@ -350,7 +353,8 @@ def fit(samples: DataFrame, keys: Sequence[str], features: Sequence[str], label:
         else:
             cands = classifier(live, keys, "inputs", families, row_id=rid)
             err = F.col("logloss_err")
-        cands = cands.withColumn("err", err).withColumn("layer", F.lit(t))
+        # Sums add up in varying order; twelve digits keep ties ties in the ranking and the stop rule.
+        cands = cands.withColumn("err", F.format_string("%.11e", err).cast("double")).withColumn("layer", F.lit(t))
         surv = select_best(cands, keys, k)
         sizes = live.select(*keys, "n_prev", "__admix").dropDuplicates(keys)
         kinds = surv.join(sizes, keys)
@@ -362,10 +366,11 @@ def fit(samples: DataFrame, keys: Sequence[str], features: Sequence[str], label:
             k2, i2 = _inputs_of(prev, F.col("j"))
         errs_cols = [c for c in ("train_err", "validate_err", "bias_err", "logloss_err") if c in kinds.columns]
         refit_col = F.col("refit_weights") if "refit_weights" in kinds.columns else F.lit(None).cast("array<double>")
+        in_force = F.col("refit_weights") if criterion == "bias_retrain" and classifier is None else F.col("weights")
         neurons_t = session.materialize(kinds.select(
             *keys, "layer", "neuron", "family", k1.alias("in1_kind"), i1.cast("int").alias("in1_idx"),
-            k2.alias("in2_kind"), i2.cast("int").alias("in2_idx"), "i", "j", "weights",
-            refit_col.alias("refit_weights"), *errs_cols, "err"), "net_neurons")
+            k2.alias("in2_kind"), i2.cast("int").alias("in2_idx"), "i", "j",
+            in_force.alias("weights"), refit_col.alias("refit_weights"), *errs_cols, "err"), "net_neurons")
         neuron_frames.append(neurons_t)
         lerr = layer_errors(neurons_t, keys, params.layer_err_criterion).withColumn("layer", F.lit(t))
         layer_frames.append(lerr)
@@ -380,18 +385,26 @@ def fit(samples: DataFrame, keys: Sequence[str], features: Sequence[str], label:
             (F.coalesce(F.col("__was"), F.lit(False)) & F.col("__grew") & ~rule["stopped"]).alias("active")),
             "net_state")
         # next inputs: survivor outputs in rank order, then the original features when admixing
-        wcol = F.col("refit_weights") if criterion == "bias_retrain" and classifier is None else F.col("weights")
         packs = neurons_t.groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct(
-            "neuron", "i", "j", pad_weights(wcol).alias("w")))).alias("__surv"))
+            "neuron", "i", "j", pad_weights(F.col("weights")).alias("w")))).alias("__surv"))
         out = F.transform("__surv", lambda s: squash(poly_value(
             s["w"], F.element_at("inputs", s["i"] + 1), F.element_at("inputs", s["j"] + 1))))
-        stepped = live.join(packs, keys).withColumn("__out", out).select(
+        before = F.slice("inputs", 1, F.col("n_prev"))
+        same = (F.size("__out") == F.col("n_prev")) & F.forall(
+            F.arrays_zip(F.col("__out").alias("now"), before.alias("before")),
+            lambda v: F.abs(v["now"] - v["before"]) <= SAME_OUTPUT * (1 + F.abs(v["before"])))
+        stepped = live.drop("__same").join(packs, keys).withColumn("__out", out).select(
             *keys, rid, "role", "y", "__l2", "__admix", "x0",
             F.when(F.col("__admix"), F.concat("__out", "x0")).otherwise(F.col("__out")).alias("inputs"),
             F.concat("outputs", F.array(F.element_at("__out", 1))).alias("outputs"),
-            F.size("__out").alias("n_prev"))
+            F.size("__out").alias("n_prev"), same.alias("__same"))
         frozen = data.join(packs.select(*keys), keys, "left_anti")
         data = session.materialize(frozen.unionByName(stepped), "net_layer_data")
+        repeating = data.join(state.where("active").select(*keys), keys, "left_semi").groupBy(*keys).agg(
+            F.min("__same").alias("__repeats")).where("__repeats")
+        if not repeating.isEmpty():
+            state, more = _finish_repeating(state, repeating, lerr, keys, t, max_layers, params)
+            layer_frames.append(more)
         active = state.where("active").select(*keys)
         n_active = active.count()
         log.info("layer %d trained in %.1f s; %d networks continue", t, time.time() - started, n_active)
@@ -408,6 +421,28 @@ def fit(samples: DataFrame, keys: Sequence[str], features: Sequence[str], label:
     return net
 
 
+def _finish_repeating(state: DataFrame, repeating: DataFrame, layer_err: DataFrame, keys: list[str], t: int,
+                      max_layers: int, params: NetworkParams) -> tuple[DataFrame, DataFrame]:
+    """End networks whose layer ``t`` gives the outputs of the layer before it.
+
+    Their next layer would see the same inputs and so repeat too, up to the layer at which the stop rule
+    ends the fit.  Its error history is filled in instead.  A repeated layer is never better than the first
+    of its kind, so none of the neurons left out can be part of a kept network.
+    """
+    filled = F.concat("errs", F.array_repeat(F.element_at("errs", -1), F.lit(max_layers) - F.size("errs")))
+    rule = stop_rule_column(F.col("__filled"), params.max_layer_count, params.criterion_minimum_width,
+                            params.stop_train_epsilon_condition)
+    ended = F.coalesce(F.col("__repeats"), F.lit(False))
+    full = state.join(repeating, keys, "left").withColumn("__filled", filled).withColumn("__rule", rule)
+    state = session.materialize(full.select(
+        *keys, F.when(ended, F.slice("__filled", 1, F.col("__rule.n_trained"))).otherwise(F.col("errs")).alias("errs"),
+        F.when(ended, F.col("__rule")).otherwise(F.col("rule")).alias("rule"), (F.col("active") & ~ended).alias("active")),
+        "net_state")
+    trained = state.join(repeating.select(*keys), keys, "left_semi").where(F.col("rule.n_trained") > t + 1)
+    later = trained.select(*keys, F.explode(F.sequence(F.lit(t + 1), F.col("rule.n_trained") - 1)).alias("layer"))
+    return state, layer_err.drop("layer").join(later, keys).select(*layer_err.columns)
+
+
 def _union(frames: list[DataFrame]) -> DataFrame:
     out = frames[0]
     for f in frames[1:]:

@@ -94,3 +94,32 @@ def test_models_do_not_leak(spark):
     assert len(wa) == len(wb)
     for x, y in zip(wa, wb):
         assert x == pytest.approx(y, rel=1e-9, abs=1e-12)
+
+
+def test_repeating_layers_are_filled_in_with_the_same_result(spark, monkeypatch):
+    import numpy as np
+
+    from polycast.operators import network as nw
+
+    random = np.random.default_rng(8)
+    rows = []
+    for model in ("a", "b"):
+        for i in range(90):
+            x = random.normal(size=3)
+            y = x[0] * (1 + 0.5 * x[1]) + 0.3 * random.normal()
+            rows.append((model, i, *x.tolist(), float(y), ("train", "validate", "test")[i % 3]))
+    frame = spark.createDataFrame(rows, "m string, id long, x1 double, x2 double, x3 double, y double, role string")
+    results = []
+    for tolerance, criterion in ((nw.SAME_OUTPUT, "validate"), (-1.0, "validate"), (nw.SAME_OUTPUT, "bias_retrain")):
+        monkeypatch.setattr(nw, "SAME_OUTPUT", tolerance)
+        net = nw.fit(frame, ["m"], ["x1", "x2", "x3"], "y", nw.NetworkParams(max_layer_count=9, criterion_type=criterion), row_id="id")
+        depth = {r.m: (r.n_trained, r.best_layer) for r in net.models.collect()}
+        errors = {(r.m, r.layer): r.err for r in net.layers.collect()}
+        forecast = {(r.m, r.id): r.prediction for r in net.scored.collect()}
+        results.append((depth, errors, forecast))
+        again = {(r.m, r.id): r.prediction for r in nw.predict(net.kept_neurons(), net.models, frame, ["m"], ["x1", "x2", "x3"]).collect()}
+        assert all(abs(again[k] - forecast[k]) < 1e-9 for k in forecast)
+    quick, whole = results[:2]
+    assert quick[0] == whole[0] and quick[1].keys() == whole[1].keys()
+    assert all(abs(quick[1][k] - whole[1][k]) < 1e-9 for k in whole[1])
+    assert all(abs(quick[2][k] - whole[2][k]) < 1e-7 for k in whole[2])

@@ -429,7 +429,7 @@ def _finish_repeating(state: DataFrame, repeating: DataFrame, layer_err: DataFra
     ends the fit.  Its error history is filled in instead.  A repeated layer is never better than the first
     of its kind, so none of the neurons left out can be part of a kept network.
     """
-    filled = F.concat("errs", F.array_repeat(F.element_at("errs", -1), F.lit(max_layers) - F.size("errs")))
+    filled = F.concat("errs", F.array_repeat(F.try_element_at("errs", F.lit(-1)), F.lit(max_layers) - F.size("errs")))
     rule = stop_rule_column(F.col("__filled"), params.max_layer_count, params.criterion_minimum_width,
                             params.stop_train_epsilon_condition)
     ended = F.coalesce(F.col("__repeats"), F.lit(False))

@@ -11,42 +11,33 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def _percentile(sorted_arr, p: float, size) -> F.Column:
-    """Linear-interpolated percentile of a sorted array column (numpy's default rule)."""
-    pos = (size - 1).cast("double") * p
-    lo = F.floor(pos).cast("int")
-    frac = pos - lo
-    a = F.element_at(sorted_arr, lo + 1)
-    b = F.element_at(sorted_arr, F.least(lo + 2, size))
-    return a + (b - a) * frac
-
-
 def bootstrap_mean_interval(df: DataFrame, group: Sequence[str], value: str, seed: int = 0,
                             replicates: int = 1000, level: float = 0.95) -> DataFrame:
     """Exact n and mean with a percentile bootstrap interval of the mean per group.
 
-    Each replicate resamples the group's values with replacement; draw k of replicate b
-    is the value at position hash(seed, b, k) mod n, so the result is repeatable and
-    independent of partitioning.  A group's values are one day-of-month slice of a
-    daily series, at most one value per calendar day, so the array stays small.
+    Each replicate resamples the group's sorted values with replacement.  The draws are seeded by ``seed`` and
+    the group's key, so the result is repeatable and independent of partitioning.  A group's values are one
+    day-of-month slice of a daily series, at most one value per calendar day, so the array stays small.
     """
-    vals = df.where(F.col(value).isNotNull()).groupBy(*group).agg(
-        F.array_sort(F.collect_list(F.col(value).cast("double"))).alias("__v"))
-    n = F.size("__v")
-    mean = F.aggregate("__v", F.lit(0.0), lambda a, x: a + x) / n
-
-    def replicate(b):
-        draws = F.sequence(F.lit(0), n - 1)
-        pick = lambda k: F.element_at("__v", (F.pmod(F.xxhash64(F.lit(seed), b, k), n) + 1).cast("int"))
-        return F.aggregate(draws, F.lit(0.0), lambda a, k: a + pick(k)) / n
-
-    reps = F.array_sort(F.transform(F.sequence(F.lit(0), F.lit(replicates - 1)), replicate))
+    values = df.where(F.col(value).isNotNull()).groupBy(*group).agg(
+        F.array_sort(F.collect_list(F.col(value).cast("double"))).alias("__v")).withColumn("__h", F.xxhash64(*group))
     tail = (1 - level) / 2
-    out = vals.select(*group, n.cast("bigint").alias("n"), mean.alias("mean"), reps.alias("__r"))
-    lo = _percentile(F.col("__r"), tail, F.lit(replicates))
-    hi = _percentile(F.col("__r"), 1 - tail, F.lit(replicates))
-    return out.select(*group, "n", "mean", F.least(lo, F.col("mean")).alias("lo"),
-                      F.greatest(hi, F.col("mean")).alias("hi"))
+
+    def resample(batches):
+        for pdf in batches:
+            stats = []
+            for v, h in zip(pdf["__v"], pdf["__h"]):
+                rng = np.random.default_rng([seed, h % 2**64])
+                means = v[rng.integers(0, len(v), (replicates, len(v)))].mean(axis=1)
+                lo, hi = np.quantile(means, [tail, 1 - tail])
+                stats.append((len(v), v.mean(), min(lo, v.mean()), max(hi, v.mean())))
+            out = pd.DataFrame(stats, columns=["n", "mean", "lo", "hi"], index=pdf.index)
+            yield pd.concat([pdf[list(group)], out], axis=1)
+
+    fields = [f for f in values.schema.fields if f.name in group]
+    schema = T.StructType([*fields, T.StructField("n", T.LongType()),
+                           *[T.StructField(c, T.DoubleType()) for c in ("mean", "lo", "hi")]])
+    return values.mapInPandas(resample, schema)
 
 
 def _eig_rows(keys: list[str], p: int):

@@ -133,7 +133,8 @@ def _penalties(cond_pdf: pd.DataFrame, keys, families, l2_of) -> dict:
 
 
 def layer_logistic(rows: DataFrame, keys: list[str], inputs: str, families: list[str], l2=None,
-                   max_iter: int = 60, tol: float = 1e-9, row_id: str | None = None) -> DataFrame:
+                   max_iter: int = 60, tol: float = 1e-9, row_id: str | None = None,
+                   cond: DataFrame | None = None) -> DataFrame:
     """Logistic fits of every input pair and family per model, with their log-loss errors.
 
     Returns keys, i, j, family, family_rank, weights (raw basis), logloss_err (validate
@@ -154,7 +155,8 @@ def layer_logistic(rows: DataFrame, keys: list[str], inputs: str, families: list
                                 F.first("__l2").alias("__l2"))
     ok = ok.where((F.col("nv") > 0) & (F.col("nt") > 0) & (F.col("nc") == 2))
     fit = fit.join(ok.select(*keys), keys, "left_semi")
-    cond = conditioning(fit, keys, "x")
+    if cond is None:
+        cond = conditioning(fit, keys, "x", fit.agg(F.max(F.size("x"))).first()[0] or 0)
     cond_pdf = cond.join(ok.select(*keys, "__l2", "nv", "nt"), keys).toPandas()
     key_fields = [f for f in rows.schema.fields if f.name in keys]
     if cond_pdf.empty:

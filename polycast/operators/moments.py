@@ -31,6 +31,13 @@ _XY_INDEX = {t: k for k, t in enumerate(XY_TERMS)}
 MOMENT_COLUMNS = [f"m{k}" for k in range(len(XX_TERMS))] + [f"q{k}" for k in range(len(XY_TERMS))]
 
 
+def needed_moments(families: list[str]) -> list[str]:
+    """The moment columns that fits and errors of ``families`` use."""
+    terms = MONOMIALS[:max(FAMILY_SIZE[f] for f in families)]
+    xx = {(a1 + a2, b1 + b2) for a1, b1 in terms for a2, b2 in terms}
+    return [f"m{k}" for k, t in enumerate(XX_TERMS) if t in xx] + [f"q{k}" for k, t in enumerate(XY_TERMS) if t in terms]
+
+
 def family_name(name: str) -> str:
     name = FAMILY_ALIASES.get(name, name)
     if name not in FAMILY_SIZE:
@@ -44,8 +51,8 @@ def basis(u: np.ndarray, v: np.ndarray) -> np.ndarray:
 
 
 def pair_moments(keys: dict, role: str, x: np.ndarray, y: np.ndarray, center: np.ndarray,
-                 scale: np.ndarray) -> pd.DataFrame:
-    """Moments of every input pair i < j of one (model, role) block of rows."""
+                 scale: np.ndarray, columns: list[str]) -> pd.DataFrame:
+    """The given moments of every input pair i < j of one (model, role) block of rows."""
     u = (x - center) / scale
     p = u.shape[1]
     pi, pj = np.triu_indices(p, 1)
@@ -58,10 +65,11 @@ def pair_moments(keys: dict, role: str, x: np.ndarray, y: np.ndarray, center: np
     out["j"] = pj.astype(np.int32)
     out["n"] = np.full(len(pi), float(len(y)))
     out["syy"] = np.full(len(pi), float(y @ y))
-    for k, (a, b) in enumerate(XX_TERMS):
-        out[f"m{k}"] = (powers[a].T @ powers[b])[pi, pj]
-    for k, (a, b) in enumerate(XY_TERMS):
-        out[f"q{k}"] = ((powers[a] * y[:, None]).T @ powers[b])[pi, pj]
+    for column in columns:
+        kind, k = column[0], int(column[1:])
+        a, b = XX_TERMS[k] if kind == "m" else XY_TERMS[k]
+        left = powers[a] if kind == "m" else powers[a] * y[:, None]
+        out[column] = (left.T @ powers[b])[pi, pj]
     out["cu"] = center[pi]
     out["su"] = scale[pi]
     out["cv"] = center[pj]
@@ -69,7 +77,7 @@ def pair_moments(keys: dict, role: str, x: np.ndarray, y: np.ndarray, center: np
     return pd.DataFrame(out)
 
 
-def moments_mapper(keys: list[str]):
+def moments_mapper(keys: list[str], columns: list[str]):
     """A mapInPandas function: rows (keys, role, x, y, __c, __s) -> partial pair moments."""
 
     def run(batches):
@@ -84,7 +92,7 @@ def moments_mapper(keys: list[str]):
                 y = g["y"].to_numpy(dtype=float)
                 center = np.asarray(g["__c"].iloc[0], dtype=float)
                 scale = np.asarray(g["__s"].iloc[0], dtype=float)
-                yield pair_moments(dict(zip(keys, gkey[:-1])), gkey[-1], x, y, center, scale)
+                yield pair_moments(dict(zip(keys, gkey[:-1])), gkey[-1], x, y, center, scale, columns)
 
     return run
 
@@ -131,8 +139,10 @@ def ridge_candidates(t_rows: pd.DataFrame, v_rows: pd.DataFrame, families: list[
     residuals over sum y^2 per role; the bias error compares the train and validate fits
     over both roles.  With ``refit`` the weights fitted on both roles are added.
     """
-    mt, mv = t_rows[MOMENT_COLUMNS[:28]].to_numpy(), v_rows[MOMENT_COLUMNS[:28]].to_numpy()
-    qt, qv = t_rows[MOMENT_COLUMNS[28:]].to_numpy(), v_rows[MOMENT_COLUMNS[28:]].to_numpy()
+    # moments that no family here uses may be missing
+    sums_t, sums_v = (r.reindex(columns=MOMENT_COLUMNS, fill_value=0.0).to_numpy() for r in (t_rows, v_rows))
+    n_xx = len(XX_TERMS)
+    mt, mv, qt, qv = sums_t[:, :n_xx], sums_v[:, :n_xx], sums_t[:, n_xx:], sums_v[:, n_xx:]
     ct, cv = t_rows["syy"].to_numpy(), v_rows["syy"].to_numpy()
     cu, su, cvv, sv = (t_rows[c].to_numpy() for c in ("cu", "su", "cv", "sv"))
     out = []

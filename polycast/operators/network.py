@@ -34,6 +34,9 @@ log = logging.getLogger(__name__)
 #: Outputs of two layers that differ by less, relative to their size, count as the same.
 SAME_OUTPUT = 1e-9
 
+#: Rows of one model that a task takes together; each such chunk emits sums for every input pair once.
+CHUNK_ROWS = 4_000
+
 CRITERIA = {"validate", "bias", "validate_bias", "bias_retrain", "bias_refit"}
 
 
@@ -143,9 +146,9 @@ def stop_rule_column(errs: Column, max_layer_count: Column | float, width: int,
 
 # ----------------------------------------------------------------------------- scoring
 
-def poly_value(w: Column, u: Column, v: Column) -> Column:
-    """w . basis(u, v) with w padded to the ten cubic terms (unused terms have weight 0)."""
-    terms = [F.lit(1.0), u, v, u * v, u * u, v * v, u * u * u, u * u * v, u * v * v, v * v * v]
+def poly_value(w: Column, u: Column, v: Column, size: int = 10) -> Column:
+    """w . basis(u, v) over the first ``size`` cubic terms; w is padded (unused terms have weight 0)."""
+    terms = [F.lit(1.0), u, v, u * v, u * u, v * v, u * u * u, u * u * v, u * v * v, v * v * v][:size]
     out = None
     for k, t in enumerate(terms):
         part = F.element_at(w, k + 1) * t
@@ -176,11 +179,11 @@ CANDIDATE_SCHEMA_FIELDS = [
 ]
 
 
-def _moment_schema(key_fields: list[T.StructField]) -> T.StructType:
+def _moment_schema(key_fields: list[T.StructField], columns: list[str]) -> T.StructType:
     fields = list(key_fields) + [T.StructField("role", T.StringType()), T.StructField("i", T.IntegerType()),
                                  T.StructField("j", T.IntegerType()), T.StructField("n", T.DoubleType()),
                                  T.StructField("syy", T.DoubleType())]
-    fields += [T.StructField(c, T.DoubleType()) for c in mo.MOMENT_COLUMNS]
+    fields += [T.StructField(c, T.DoubleType()) for c in columns]
     fields += [T.StructField(c, T.DoubleType()) for c in ("cu", "su", "cv", "sv")]
     return T.StructType(fields)
 
@@ -214,37 +217,40 @@ def _ridge_solver(keys: list[str], families: list[str], refit: bool):
     return solve
 
 
-def conditioning(rows: DataFrame, keys: list[str], inputs: str) -> DataFrame:
-    """Per-model mean and deviation of every position of the input array (deviation 0 -> 1)."""
-    long = rows.select(*keys, F.posexplode(inputs).alias("__k", "__x"))
-    per = long.groupBy(*keys, "__k").agg(F.avg("__x").alias("c"), F.stddev_pop("__x").alias("s"))
-    per = per.select(*keys, F.struct("__k", "c", F.when((F.col("s") > 0), F.col("s")).otherwise(1.0).alias("s"))
-                     .alias("e"))
-    packed = per.groupBy(*keys).agg(F.array_sort(F.collect_list("e")).alias("__e"))
-    return packed.select(*keys, F.transform("__e", lambda e: e["c"]).alias("__c"),
-                         F.transform("__e", lambda e: e["s"]).alias("__s"))
+def conditioning(rows: DataFrame, keys: list[str], inputs: str, width: int) -> DataFrame:
+    """Per-model mean and deviation of every position of the input array (deviation 0 -> 1).
+
+    ``width`` is the length of the longest array; shorter ones give shorter results.
+    """
+    at = [F.try_element_at(inputs, F.lit(n + 1)) for n in range(width)]
+    per = rows.groupBy(*keys).agg(F.max(F.size(inputs)).alias("__size"),
+                                  *[F.avg(x).alias(f"__c{n}") for n, x in enumerate(at)],
+                                  *[F.stddev_pop(x).alias(f"__s{n}") for n, x in enumerate(at)])
+    scale = [F.when(F.col(f"__s{n}") > 0, F.col(f"__s{n}")).otherwise(1.0) for n in range(width)]
+    return per.select(*keys, F.slice(F.array(*[f"__c{n}" for n in range(width)]), 1, F.col("__size")).alias("__c"),
+                      F.slice(F.array(*scale), 1, F.col("__size")).alias("__s"))
 
 
 def layer_candidates(rows: DataFrame, keys: list[str], inputs: str, families: list[str], l2: Column,
-                     refit: bool = False) -> DataFrame:
+                     cond: DataFrame, refit: bool = False) -> DataFrame:
     """Ridge fits and errors of every input pair and family, per model.
 
     ``rows`` carries ``role`` ('train' / 'validate' rows are used), the label ``y`` and the
-    array column ``inputs``.  Returns keys, i, j, family, family_rank, weights, the three
+    array column ``inputs``; ``l2`` is constant per model and ``cond`` holds the shift ``__c`` and scale
+    ``__s`` of every input (see :func:`conditioning`).  Returns keys, i, j, family, family_rank, weights, the three
     errors and (with ``refit``) the weights fitted on both roles.
     """
     complete = F.forall(inputs, lambda x: x.isNotNull() & ~F.isnan(x))
     fit = rows.where(F.col("role").isin("train", "validate") & F.col("y").isNotNull() & complete).select(
-        *keys, "role", F.col(inputs).alias("x"), "y")
-    cond = conditioning(fit, keys, "x")
+        *keys, "role", F.col(inputs).alias("x"), "y", l2.cast("double").alias("__l2"))
     key_fields = [f for f in rows.schema.fields if f.name in keys]
-    joined = fit.join(cond, keys)
-    partial = joined.mapInPandas(mo.moments_mapper(keys), _moment_schema(key_fields))
-    summed = partial.groupBy(*keys, "role", "i", "j", "cu", "su", "cv", "sv").agg(
-        F.sum("n").alias("n"), F.sum("syy").alias("syy"), *[F.sum(c).alias(c) for c in mo.MOMENT_COLUMNS])
-    with_l2 = summed.join(rows.select(*keys, l2.alias("__l2")).dropDuplicates(keys), keys)
+    model, columns = [*keys, "__l2"], mo.needed_moments(families)
+    partial = fit.join(cond, keys).mapInPandas(
+        mo.moments_mapper(model, columns), _moment_schema([*key_fields, T.StructField("__l2", T.DoubleType())], columns))
+    summed = partial.groupBy(*model, "role", "i", "j", "cu", "su", "cv", "sv").agg(
+        F.sum("n").alias("n"), F.sum("syy").alias("syy"), *[F.sum(c).alias(c) for c in columns])
     schema = T.StructType(key_fields + CANDIDATE_SCHEMA_FIELDS)
-    return with_l2.groupBy(*keys).applyInPandas(_ridge_solver(keys, families, refit), schema)
+    return summed.groupBy(*keys).applyInPandas(_ridge_solver(keys, families, refit), schema)
 
 
 def criterion_error(criterion: str) -> Column:
@@ -332,115 +338,151 @@ def fit(samples: DataFrame, keys: Sequence[str], features: Sequence[str], label:
     rows = samples if row_id else samples.withColumn(rid, F.monotonically_increasing_id())
     rows = rows.select(*keys, rid, "role", F.col(label).cast("double").alias("y"), *features,
                        l2.cast("double").alias("__l2"), admix.alias("__admix"))
+    rows = session.materialize(rows, "net_rows")
     scaling = session.materialize(standardize_arrays(rows, keys, features, params.normalize), "net_scaling")
-    data = apply_scaling(rows, scaling, keys, features).select(
+    live = apply_scaling(rows, scaling, keys, features).select(
         *keys, rid, "role", "y", "__l2", "__admix", "x0", F.col("x0").alias("inputs"),
-        F.array().cast("array<double>").alias("outputs"), F.lit(0).alias("n_prev"), F.lit(False).alias("__same"))
-    data = session.materialize(data, "net_layer_data")
-    state = session.materialize(rows.select(*keys).distinct().withColumn("errs", F.array().cast("array<double>")),
-                                "net_state")
-    active = state.select(*keys)
-    layer_frames, neuron_frames = [], []
+        F.array().cast("array<double>").alias("outputs"), F.lit(0).alias("n_prev"))
+    path, live = session.store(_spread(live, keys, rid), "net_layer_data")
+    with_label = live.where(F.col("role").isin("train", "validate")).select(*keys, F.concat(F.array("y"), "x0").alias("x"))
+    shifts = session.materialize(conditioning(with_label, keys, "x", len(features) + 1), "net_scaling")
     squash = sigmoid if classifier is not None else (lambda z: z)
     max_layers = int(np.ceil(params.max_layer_count))
-    t = 0
-    while t < max_layers:
+    state, ended_rows, ended_states, neuron_paths = None, [], [], []
+    for t in range(max_layers):
         started = time.time()
-        live = data.join(active, keys, "left_semi")
+        cond = _layer_conditioning(shifts, state, keys)
         if classifier is None:
-            cands = layer_candidates(live, keys, "inputs", families, F.col("__l2"), refit=criterion == "bias_retrain")
+            cands = layer_candidates(live, keys, "inputs", families, F.col("__l2"), cond,
+                                     refit=criterion == "bias_retrain")
             err = criterion_error(criterion)
         else:
-            cands = classifier(live, keys, "inputs", families, row_id=rid)
+            cands = classifier(live, keys, "inputs", families, cond=cond, row_id=rid)
             err = F.col("logloss_err")
         # Sums add up in varying order; twelve digits keep ties ties in the ranking and the stop rule.
         cands = cands.withColumn("err", F.format_string("%.11e", err).cast("double")).withColumn("layer", F.lit(t))
-        surv = select_best(cands, keys, k)
-        sizes = live.select(*keys, "n_prev", "__admix").dropDuplicates(keys)
-        kinds = surv.join(sizes, keys)
+        kinds = select_best(cands, keys, k)
         if t == 0:
             k1, i1, k2, i2 = F.lit("feature"), F.col("i"), F.lit("feature"), F.col("j")
         else:
+            kinds = kinds.join(state.select(*keys, "n_prev", "__admix"), keys)
             prev = F.when(F.col("__admix"), F.col("n_prev")).otherwise(F.lit(1 << 30))
             k1, i1 = _inputs_of(prev, F.col("i"))
             k2, i2 = _inputs_of(prev, F.col("j"))
         errs_cols = [c for c in ("train_err", "validate_err", "bias_err", "logloss_err") if c in kinds.columns]
         refit_col = F.col("refit_weights") if "refit_weights" in kinds.columns else F.lit(None).cast("array<double>")
         in_force = F.col("refit_weights") if criterion == "bias_retrain" and classifier is None else F.col("weights")
-        neurons_t = session.materialize(kinds.select(
+        neuron_path, neurons_t = session.store(kinds.select(
             *keys, "layer", "neuron", "family", k1.alias("in1_kind"), i1.cast("int").alias("in1_idx"),
             k2.alias("in2_kind"), i2.cast("int").alias("in2_idx"), "i", "j",
             in_force.alias("weights"), refit_col.alias("refit_weights"), *errs_cols, "err"), "net_neurons")
-        neuron_frames.append(neurons_t)
-        lerr = layer_errors(neurons_t, keys, params.layer_err_criterion).withColumn("layer", F.lit(t))
-        layer_frames.append(lerr)
-        grown = state.join(lerr.select(*keys, F.col("err").alias("__e")), keys, "left").select(
-            *keys, F.when(F.col("__e").isNotNull(), F.concat("errs", F.array("__e"))).otherwise(F.col("errs"))
-            .alias("errs"), F.col("__e").isNotNull().alias("__grew"))
-        rule = stop_rule_column(F.col("errs"), params.max_layer_count, params.criterion_minimum_width,
-                                params.stop_train_epsilon_condition)
-        was_active = active.withColumn("__was", F.lit(True))
-        state = session.materialize(grown.join(was_active, keys, "left").select(
-            *keys, "errs", rule.alias("rule"),
-            (F.coalesce(F.col("__was"), F.lit(False)) & F.col("__grew") & ~rule["stopped"]).alias("active")),
-            "net_state")
-        # next inputs: survivor outputs in rank order, then the original features when admixing
-        packs = neurons_t.groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct(
-            "neuron", "i", "j", pad_weights(F.col("weights")).alias("w")))).alias("__surv"))
-        out = F.transform("__surv", lambda s: squash(poly_value(
-            s["w"], F.element_at("inputs", s["i"] + 1), F.element_at("inputs", s["j"] + 1))))
-        before = F.slice("inputs", 1, F.col("n_prev"))
-        same = (F.size("__out") == F.col("n_prev")) & F.forall(
-            F.arrays_zip(F.col("__out").alias("now"), before.alias("before")),
-            lambda v: F.abs(v["now"] - v["before"]) <= SAME_OUTPUT * (1 + F.abs(v["before"])))
-        stepped = live.drop("__same").join(packs, keys).withColumn("__out", out).select(
-            *keys, rid, "role", "y", "__l2", "__admix", "x0",
-            F.when(F.col("__admix"), F.concat("__out", "x0")).otherwise(F.col("__out")).alias("inputs"),
-            F.concat("outputs", F.array(F.element_at("__out", 1))).alias("outputs"),
-            F.size("__out").alias("n_prev"), same.alias("__same"))
-        frozen = data.join(packs.select(*keys), keys, "left_anti")
-        data = session.materialize(frozen.unionByName(stepped), "net_layer_data")
-        repeating = data.join(state.where("active").select(*keys), keys, "left_semi").groupBy(*keys).agg(
-            F.min("__same").alias("__repeats")).where("__repeats")
-        if not repeating.isEmpty():
-            state, more = _finish_repeating(state, repeating, lerr, keys, t, max_layers, params)
-            layer_frames.append(more)
-        active = state.where("active").select(*keys)
-        n_active = active.count()
-        log.info("layer %d trained in %.1f s; %d networks continue", t, time.time() - started, n_active)
-        t += 1
-        if n_active == 0:
+        neuron_paths.append(neuron_path)
+        next_path, data = session.store(_next_inputs(live, neurons_t, keys, rid, squash, params), "net_layer_data")
+        state = session.materialize(_layer_state(data, state, keys, t, max_layers, params), "net_state")
+        counts = {r["active"]: r["count"] for r in state.groupBy("active").count().collect()}
+        if path:
+            session.remove_own_path(spark, path)
+        path, live = next_path, data
+        if False in counts:
+            ended = state.where(~F.col("active"))
+            ended_states.append(ended)
+            ended_rows.append(data.join(ended.select(*keys), keys, "left_semi"))
+            live = data.join(state.where("active").select(*keys), keys, "left_semi")
+            path = None  # this layer's table holds the final rows of the networks that ended
+        log.info("layer %d trained in %.1f s; %d networks continue", t, time.time() - started, counts.get(True, 0))
+        if True not in counts:
             break
-    final = state.select(*keys, F.col("rule.n_trained").alias("n_trained"), F.col("rule.best_layer").alias("best_layer"),
-                         "errs")
-    models = scaling.join(final, keys)
-    net = Network(keys=keys, features=features, params=params, models=models,
-                  layers=_union(layer_frames), neurons=_union(neuron_frames))
-    net.scored = data.join(final.select(*keys, "best_layer"), keys).withColumn(
+    final = session.materialize(_union(ended_states).select(
+        *keys, F.col("rule.n_trained").alias("n_trained"), F.col("rule.best_layer").alias("best_layer"), "errs",
+        "fitted"), "net_state")
+    neurons = spark.read.schema(neurons_t.schema).parquet(*neuron_paths)
+    net = Network(keys=keys, features=features, params=params, models=scaling.join(final.drop("fitted"), keys),
+                  layers=all_layer_errors(neurons, final, keys, params), neurons=neurons)
+    net.scored = _union(ended_rows).join(final.select(*keys, "best_layer"), keys).withColumn(
         "prediction", F.when(F.col("best_layer") >= 0, F.try_element_at("outputs", F.col("best_layer") + 1)))
     return net
 
 
-def _finish_repeating(state: DataFrame, repeating: DataFrame, layer_err: DataFrame, keys: list[str], t: int,
-                      max_layers: int, params: NetworkParams) -> tuple[DataFrame, DataFrame]:
-    """End networks whose layer ``t`` gives the outputs of the layer before it.
+def all_layer_errors(neurons: DataFrame, final: DataFrame, keys: list[str], params: NetworkParams) -> DataFrame:
+    """Errors of all layers; those that would only have repeated the last fitted one are filled in."""
+    layers = layer_errors(neurons, [*keys, "layer"], params.layer_err_criterion)
+    repeated = final.where(F.col("n_trained") > F.col("fitted")).select(
+        *keys, (F.col("fitted") - 1).alias("layer"),
+        F.explode(F.sequence(F.col("fitted"), F.col("n_trained") - 1)).alias("__later"))
+    later = layers.join(repeated, [*keys, "layer"]).withColumn("layer", F.col("__later")).drop("__later")
+    return layers.unionByName(later)
+
+
+def _spread(rows: DataFrame, keys: list[str], rid: str) -> DataFrame:
+    """Partition rows by model, cutting large models into chunks, so that few tasks emit sums for a model."""
+    chunks = rows.groupBy(*keys).agg(F.ceil(F.count("*") / CHUNK_ROWS).alias("__chunks"))
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism,
+                int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return rows.join(chunks, keys).withColumn("__chunk", F.pmod(F.xxhash64(rid), "__chunks")).repartition(
+        tasks, *keys, "__chunk").drop("__chunks", "__chunk")
+
+
+def _layer_conditioning(shifts: DataFrame, state: DataFrame | None, keys: list[str]) -> DataFrame:
+    """Shift and scale of every input of a layer.
+
+    Neurons are fits of the label, so their outputs take the label's; no pass over the rows is needed.
+    """
+    if state is None:
+        return shifts.select(*keys, *[F.slice(c, 2, F.size(c) - 1).alias(c) for c in ("__c", "__s")])
+    of_features = F.when(F.col("__admix"), F.size("__c") - 1).otherwise(0)
+    return shifts.join(state.where("active").select(*keys, "n_prev", "__admix"), keys).select(*keys, *[
+        F.concat(F.array_repeat(F.element_at(c, 1), F.col("n_prev")), F.slice(c, F.lit(2), of_features)).alias(c)
+        for c in ("__c", "__s")])
+
+
+def _next_inputs(live: DataFrame, neurons: DataFrame, keys: list[str], rid: str, squash, params: NetworkParams) -> DataFrame:
+    """Rows with the next layer's inputs: survivor outputs in rank order, then the features when admixing.
 
-    Their next layer would see the same inputs and so repeat too, up to the layer at which the stop rule
-    ends the fit.  Its error history is filled in instead.  A repeated layer is never better than the first
-    of its kind, so none of the neurons left out can be part of a kept network.
+    ``__err`` is the layer's error (NULL if the model has no survivors) and ``__same`` says whether the
+    outputs equal those of the layer before.
+    """
+    packs = neurons.groupBy(*keys).agg(
+        F.array_sort(F.collect_list(F.struct("neuron", "i", "j", pad_weights(F.col("weights")).alias("w")))).alias("__surv"),
+        (F.min("err") if params.layer_err_criterion == "top" else F.avg("err")).alias("__err"))
+    out = F.transform("__surv", lambda s: squash(poly_value(
+        s["w"], F.element_at("inputs", s["i"] + 1), F.element_at("inputs", s["j"] + 1),
+        max(mo.FAMILY_SIZE[f] for f in params.families()))))
+    before = F.slice("inputs", 1, F.col("n_prev"))
+    same = (F.size("__out") == F.col("n_prev")) & F.forall(
+        F.arrays_zip(F.col("__out").alias("now"), before.alias("before")),
+        lambda v: F.abs(v["now"] - v["before"]) <= SAME_OUTPUT * (1 + F.abs(v["before"])))
+    grew = F.col("__surv").isNotNull()
+    return live.drop("__err", "__same").join(packs, keys, "left").withColumn("__out", out).select(
+        *keys, rid, "role", "y", "__l2", "__admix", "x0",
+        F.when(grew & F.col("__admix"), F.concat("__out", "x0")).when(grew, F.col("__out")).otherwise(F.col("inputs"))
+        .alias("inputs"),
+        F.when(grew, F.concat("outputs", F.array(F.element_at("__out", 1)))).otherwise(F.col("outputs")).alias("outputs"),
+        F.when(grew, F.size("__out")).otherwise(F.col("n_prev")).alias("n_prev"), "__err", same.alias("__same"))
+
+
+def _layer_state(data: DataFrame, before: DataFrame | None, keys: list[str], t: int, max_layers: int,
+                 params: NetworkParams) -> DataFrame:
+    """Error history of every model after layer ``t``, and whether its fit goes on.
+
+    A layer that gives the outputs of the layer before it would be followed by repeats only, up to the layer
+    at which the stop rule ends the fit.  The history is filled in that far and the fit ends.  A repeated
+    layer is never better than the first of its kind, so no neuron left out can be part of a kept network.
     """
-    filled = F.concat("errs", F.array_repeat(F.try_element_at("errs", F.lit(-1)), F.lit(max_layers) - F.size("errs")))
+    now = data.groupBy(*keys).agg(F.max("__err").alias("__err"), F.min("__same").alias("__same"),
+                                  F.max("n_prev").alias("n_prev"), F.max("__admix").alias("__admix"))
+    if before is None:
+        now = now.withColumn("__errs", F.array().cast("array<double>"))
+    else:
+        now = now.join(before.select(*keys, F.col("errs").alias("__errs")), keys)
+    grew = F.col("__err").isNotNull()
+    errs = F.when(grew, F.concat("__errs", F.array("__err"))).otherwise(F.col("__errs"))
+    filled = F.concat(errs, F.array_repeat(F.col("__err"), F.lit(max_layers - t - 1)))
     rule = stop_rule_column(F.col("__filled"), params.max_layer_count, params.criterion_minimum_width,
                             params.stop_train_epsilon_condition)
-    ended = F.coalesce(F.col("__repeats"), F.lit(False))
-    full = state.join(repeating, keys, "left").withColumn("__filled", filled).withColumn("__rule", rule)
-    state = session.materialize(full.select(
-        *keys, F.when(ended, F.slice("__filled", 1, F.col("__rule.n_trained"))).otherwise(F.col("errs")).alias("errs"),
-        F.when(ended, F.col("__rule")).otherwise(F.col("rule")).alias("rule"), (F.col("active") & ~ended).alias("active")),
-        "net_state")
-    trained = state.join(repeating.select(*keys), keys, "left_semi").where(F.col("rule.n_trained") > t + 1)
-    later = trained.select(*keys, F.explode(F.sequence(F.lit(t + 1), F.col("rule.n_trained") - 1)).alias("layer"))
-    return state, layer_err.drop("layer").join(later, keys).select(*layer_err.columns)
+    return now.withColumn("__filled", F.when(grew & F.col("__same"), filled).otherwise(errs)).withColumn(
+        "rule", rule).select(*keys, F.slice("__filled", 1, F.col("rule.n_trained")).alias("errs"), "rule",
+                             F.lit(t + 1).alias("fitted"), (grew & ~F.col("rule.stopped")).alias("active"), "n_prev",
+                             "__admix")
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -452,76 +494,59 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 
 # ----------------------------------------------------------------------------- model tables
 
+def _prune_model(pdf: pd.DataFrame) -> pd.DataFrame:
+    """The neurons of one model that neuron 0 of its best layer reaches, renumbered per layer in rank order."""
+    depth = int(pdf["best_layer"].iloc[0])
+    by_place = {(n.layer, n.neuron): n for n in pdf.itertuples()}
+    wanted, kept = {0}, {}
+    for layer in range(depth, -1, -1):
+        kept[layer] = {old: new for new, old in enumerate(sorted(wanted))}
+        nodes = [by_place[layer, old] for old in kept[layer]]
+        wanted = {i for n in nodes for kind, i in ((n.in1_kind, n.in1_idx), (n.in2_kind, n.in2_idx)) if kind == "neuron"}
+    out = pdf[[n in kept.get(layer, ()) for layer, n in zip(pdf["layer"], pdf["neuron"])]].copy()
+    for side in ("in1", "in2"):
+        out[f"{side}_idx"] = [kept[layer - 1][i] if kind == "neuron" else i
+                              for layer, kind, i in zip(out["layer"], out[f"{side}_kind"], out[f"{side}_idx"])]
+    out["neuron"] = [kept[layer][n] for layer, n in zip(out["layer"], out["neuron"])]
+    return out.drop(columns="best_layer")
+
+
 def prune(neurons: DataFrame, depth: DataFrame, keys: list[str]) -> DataFrame:
-    """Keep neurons the output (neuron 0 of each model's last layer) reaches; renumber per layer.
+    """Keep neurons the output (neuron 0 of each model's best layer) reaches; renumber per layer.
 
-    Works down from the deepest layer with semi-joins over all models at once; the
-    numbering keeps rank order, and inputs of the layer above are remapped to it.
+    A model's neurons (layers x survivors, whatever its rows) are walked in one task.
     """
-    keys = list(keys)
-    n = neurons.join(depth, keys)
-    top = int(depth.agg(F.max("best_layer")).first()[0] or 0)
-    kept = n.where((F.col("layer") == F.col("best_layer")) & (F.col("neuron") == 0))
-    frames = [kept]
-    current = kept
-    for layer in range(top - 1, -1, -1):
-        refs = current.select(*keys, F.explode(F.array(
-            F.struct(F.col("in1_kind").alias("kind"), F.col("in1_idx").alias("idx")),
-            F.struct(F.col("in2_kind").alias("kind"), F.col("in2_idx").alias("idx")))).alias("r")).where(
-            F.col("r.kind") == "neuron").select(*keys, F.col("r.idx").alias("neuron")).distinct()
-        below = n.where(F.col("layer") == layer)
-        reached = below.join(refs, [*keys, "neuron"], "left_semi")
-        starts = below.where((F.col("best_layer") == layer) & (F.col("neuron") == 0))
-        current = session.materialize(reached.unionByName(starts).dropDuplicates([*keys, "layer", "neuron"]),
-                                      "net_pruned")
-        frames.append(current)
-    allk = _union(frames)
-    w = Window.partitionBy(*keys, "layer").orderBy("neuron")
-    renum = allk.withColumn("__new", (F.row_number().over(w) - 1).cast("int"))
-    mapping = renum.select(*keys, (F.col("layer") + 1).alias("layer"), F.col("neuron").alias("__old"), "__new")
-    out = renum
-    for side in ("in1", "in2"):
-        m = mapping.withColumnRenamed("__old", f"{side}_idx").withColumnRenamed("__new", f"__{side}_new")
-        out = out.join(m, [*keys, "layer", f"{side}_idx"], "left").withColumn(
-            f"{side}_idx", F.when(F.col(f"{side}_kind") == "neuron", F.col(f"__{side}_new"))
-            .otherwise(F.col(f"{side}_idx"))).drop(f"__{side}_new")
-    return out.withColumn("neuron", F.col("__new")).drop("__new", "best_layer")
+    found = neurons.join(depth.where(F.col("best_layer") >= 0), list(keys))
+    return found.groupBy(*keys).applyInPandas(_prune_model, found.drop("best_layer").schema)
 
 
 def predict(net_neurons: DataFrame, models: DataFrame, rows: DataFrame, keys: list[str], features: list[str],
-            upto: DataFrame | None = None, squash=None, target: tuple[int, int] | None = None) -> DataFrame:
+            squash=None, keep_values: bool = False) -> DataFrame:
     """Evaluate networks on rows: scale with train statistics, run the kept layers in order.
 
     ``net_neurons`` holds (possibly pruned) neurons with typed inputs; the output is the
-    value of neuron 0 of each model's last layer, or of ``target`` = (layer, neuron).
-    One projection per layer: every model's neurons of that layer are packed into one
-    array and joined to its rows, and layer outputs are computed by array functions.
+    value of neuron 0 of each model's last layer.  ``keep_values`` adds ``values``, an array per layer of
+    the values of all its neurons.
+    A model's layers are packed into one array, joined to its rows once and run by array functions.
     """
     keys = list(keys)
     squash = squash or (lambda z: z)
-    depth = models.select(*keys, "best_layer")
-    scaled = apply_scaling(rows, models.select(*keys, "mean", "scale"), keys, features).join(depth, keys)
-    top = int(depth.agg(F.max("best_layer")).first()[0] or 0)
-    if target is not None:
-        top = target[0]
-    cur = scaled.withColumn("__prev", F.array().cast("array<double>")).withColumn(
-        "prediction", F.lit(None).cast("double"))
-    for layer in range(top + 1):
-        pack = net_neurons.where(F.col("layer") == layer).groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct(
-            "neuron", "in1_kind", "in1_idx", "in2_kind", "in2_idx", pad_weights(F.col("weights")).alias("w"))))
-            .alias("__pack"))
-
-        def inp(kind, idx):
-            return F.when(kind == "feature", F.element_at("x0", idx + 1)).otherwise(F.element_at("__prev", idx + 1))
-
-        out = F.transform("__pack", lambda n: squash(poly_value(n["w"], inp(n["in1_kind"], n["in1_idx"]),
-                                                                inp(n["in2_kind"], n["in2_idx"]))))
-        cur = cur.join(pack, keys, "left").withColumn("__out", out)
-        pick = 1 if target is None else target[1] + 1
-        is_last = (F.col("best_layer") == layer) if target is None else F.lit(layer == top)
-        cur = cur.withColumn("prediction", F.when(is_last & F.col("__out").isNotNull(),
-                                                  F.try_element_at("__out", F.lit(pick))).otherwise(F.col("prediction")))
-        cur = cur.withColumn("__prev", F.coalesce(F.col("__out"), F.col("__prev"))).drop("__pack", "__out")
-        if layer % 8 == 7:
-            cur = session.materialize(cur, "net_predict")
-    return cur.drop("__prev", "x0")
+    packed = net_neurons.groupBy(*keys, "layer").agg(F.array_sort(F.collect_list(F.struct(
+        "neuron", "in1_kind", "in1_idx", "in2_kind", "in2_idx", pad_weights(F.col("weights")).alias("w")))).alias("nodes"))
+    packed = packed.groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct("layer", "nodes"))).alias("__layers"))
+    scaled = apply_scaling(rows, models.select(*keys, "mean", "scale"), keys, features).join(
+        models.select(*keys, "best_layer"), keys)
+
+    def run_layer(done: Column, layer: Column) -> Column:
+        def value(kind: Column, idx: Column) -> Column:
+            return F.when(kind == "feature", F.try_element_at("x0", idx + 1)).otherwise(
+                F.try_element_at(F.try_element_at(done, F.lit(-1)), idx + 1))
+
+        return F.concat(done, F.array(F.transform(layer["nodes"], lambda n: squash(poly_value(
+            n["w"], value(n["in1_kind"], n["in1_idx"]), value(n["in2_kind"], n["in2_idx"]))))))
+
+    values = F.aggregate("__layers", F.array().cast("array<array<double>>"), run_layer)
+    out = scaled.join(packed, keys, "left").withColumn("values", values).withColumn(
+        "prediction", F.when(F.col("best_layer") >= 0, F.try_element_at(
+            F.try_element_at("values", F.col("best_layer") + 1), F.lit(1))))
+    return out.drop("__layers", "x0", *([] if keep_values else ["values"]))

@@ -12,19 +12,19 @@ from polycast.sources import readings
 
 def group_mean_interval(spark: SparkSession, data_dir: str, seed: int = 42, replicates: int = 1000) -> DataFrame:
     """Mean inflow by day of month per station with a 95% percentile-bootstrap interval."""
-    daily = readings.daily_series(spark, data_dir).select(
+    daily = readings.daily_series(spark, data_dir, ["inflow_m3s"]).select(
         "station_id", F.dayofmonth("ts").alias("day_of_month"), "inflow_m3s")
     return diagnostics.bootstrap_mean_interval(daily, ["station_id", "day_of_month"], "inflow_m3s", seed, replicates)
 
 
 def pca_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Principal component scores of rain, evaporation, humidity and inflow per station."""
-    daily = readings.daily_series(spark, data_dir)
+    daily = readings.daily_series(spark, data_dir, PAIR_VARIABLES)
     return diagnostics.pca_scores(daily, ["station_id"], "ts", PAIR_VARIABLES)
 
 
 def _station_ica(spark: SparkSession, data_dir: str) -> ica.FastICAResult:
-    daily = readings.daily_series(spark, data_dir)
+    daily = readings.daily_series(spark, data_dir, PAIR_VARIABLES)
     return ica.fast_ica(daily, ["station_id"], "ts", PAIR_VARIABLES)
 
 

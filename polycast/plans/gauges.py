@@ -17,6 +17,7 @@ from polycast.sources import readings
 from polycast.sources.readings import MEASURES
 
 KEYS = ["station_id"]
+PAIR_VARIABLES = ["rain_mm", "evaporation_mm", "humidity_pct", "inflow_m3s"]
 
 # the clean daily series in SQL: latest receipt, then highest reading id, per station and day
 MERGED_CTE = r"""
@@ -50,7 +51,7 @@ FROM merged
 
 def fill_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Linear interpolation by row position of all seven measures, per station."""
-    daily = readings.daily_series(spark, data_dir).select("station_id", "ts", *MEASURES)
+    daily = readings.daily_series(spark, data_dir, MEASURES)
     return series.interpolate_linear(daily, KEYS, "ts", MEASURES, count_col="filled_count")
 
 
@@ -93,7 +94,7 @@ FROM filled
 
 def calendar_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Year, month, day, day of year and weekday name of every day of the daily series."""
-    daily = readings.daily_series(spark, data_dir).select("station_id", "ts")
+    daily = readings.daily_series(spark, data_dir, [])
     return series.calendar_parts(daily)
 
 
@@ -108,7 +109,7 @@ FROM merged
 
 def volume_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily net volume change (outflow - inflow) x 86400 s."""
-    daily = readings.daily_series(spark, data_dir)
+    daily = readings.daily_series(spark, data_dir, ["outflow_m3s", "inflow_m3s"])
     return daily.select("station_id", "ts",
                         series.volume_balance(F.col("outflow_m3s"), F.col("inflow_m3s")).alias("balance_m3"))
 
@@ -121,7 +122,7 @@ SELECT station_id, ts, (outflow_m3s - inflow_m3s) * 86400.0 AS balance_m3 FROM m
 
 def drop_incomplete(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily rows with all seven measures present."""
-    daily = readings.daily_series(spark, data_dir).select("station_id", "ts", *MEASURES)
+    daily = readings.daily_series(spark, data_dir, MEASURES)
     return series.drop_incomplete(daily, MEASURES)
 
 
@@ -133,7 +134,7 @@ WHERE {" AND ".join(f"{c} IS NOT NULL" for c in MEASURES)}
 
 
 def _rolling(spark, data_dir, agg, column, rows, alias):
-    daily = readings.daily_series(spark, data_dir).select("station_id", "ts", column)
+    daily = readings.daily_series(spark, data_dir, [column])
     return series.rolling(daily, KEYS, "ts", agg, column, rows, alias).select("station_id", "ts", alias)
 
 
@@ -169,7 +170,7 @@ ROLLING_MIN_SQL = _rolling_sql("min", "inflow_m3s", 7, "low_flow_7")
 
 def seasonal_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean of the daily measures by day of year, per station."""
-    daily = readings.daily_series(spark, data_dir)
+    daily = readings.daily_series(spark, data_dir, PAIR_VARIABLES)
     return daily.groupBy("station_id", F.dayofyear("ts").alias("day_of_year")).agg(
         F.count("*").alias("n_days"),
         F.avg("inflow_m3s").alias("inflow_mean"),
@@ -190,7 +191,7 @@ FROM merged GROUP BY ALL
 
 def monthly_resample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly inflow mean and sample deviation, dated the 15th."""
-    daily = readings.daily_series(spark, data_dir).where(F.col("inflow_m3s").isNotNull())
+    daily = readings.daily_series(spark, data_dir, ["inflow_m3s"]).where(F.col("inflow_m3s").isNotNull())
     out = daily.groupBy("station_id", F.year("ts").alias("y"), F.month("ts").alias("m")).agg(
         F.count("*").alias("n"), F.avg("inflow_m3s").alias("mean"), F.stddev_samp("inflow_m3s").alias("std"))
     return out.select("station_id", F.make_date("y", "m", F.lit(15)).alias("ts"), "n", "mean", "std")
@@ -210,7 +211,7 @@ def basin_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     The daily series is unique on (station_id, ts), so the row count of a (basin, day)
     group is its number of distinct reporting stations.
     """
-    daily = readings.daily_series(spark, data_dir)
+    daily = readings.daily_series(spark, data_dir, ["basin_code", *MEASURES[1:5]])
     return daily.groupBy("basin_code", "ts").agg(
         F.count("*").alias("n_stations"),
         F.count("inflow_m3s").alias("n_inflow"),
@@ -317,7 +318,7 @@ FROM distinct_readings GROUP BY ALL
 
 def minmax_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every measure of every station rescaled to [0, 1]."""
-    daily = readings.daily_series(spark, data_dir).select("station_id", "ts", *MEASURES)
+    daily = readings.daily_series(spark, data_dir, MEASURES)
     return series.minmax_scale(daily, KEYS, MEASURES)
 
 
@@ -333,12 +334,10 @@ SELECT station_id, ts, {", ".join(
 FROM merged JOIN stats USING (station_id)
 """
 
-PAIR_VARIABLES = ["rain_mm", "evaporation_mm", "humidity_pct", "inflow_m3s"]
-
 
 def pair_histograms(spark: SparkSession, data_dir: str, bins: int = 10) -> DataFrame:
     """Binned joint (x before y) and marginal (x = y) counts of the four model variables per station."""
-    daily = readings.daily_series(spark, data_dir).select("station_id", *PAIR_VARIABLES)
+    daily = readings.daily_series(spark, data_dir, PAIR_VARIABLES).select("station_id", *PAIR_VARIABLES)
     stats = daily.groupBy("station_id").agg(*[F.min(c).alias(f"__mn_{c}") for c in PAIR_VARIABLES],
                                             *[F.max(c).alias(f"__mx_{c}") for c in PAIR_VARIABLES])
     binned = daily.join(stats, "station_id").select(

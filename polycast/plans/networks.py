@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from polycast.operators import moments as mo
 from polycast.operators import network as nw
+from polycast.operators import series_networks
 from polycast.operators import supervised as sv
 from polycast.plans import training
 from polycast.plans.training import FEATURES, KEYS
@@ -38,7 +39,8 @@ def fitting_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def _first_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = fitting_rows(spark, data_dir).select(*KEYS, "role", F.col("label").alias("y"),
                                                 F.array(*[F.col(c) for c in FEATURES]).alias("inputs"))
-    cands = nw.layer_candidates(rows, KEYS, "inputs", mo.FAMILIES, F.lit(FIRST_LAYER_L2))
+    cands = nw.layer_candidates(rows, KEYS, "inputs", mo.FAMILIES, F.lit(FIRST_LAYER_L2),
+                                nw.conditioning(rows, KEYS, "inputs", len(FEATURES)))
     names = F.array(*[F.lit(c) for c in FEATURES])
     return cands.select(*KEYS, F.element_at(names, F.col("i") + 1).alias("feature_a"),
                         F.element_at(names, F.col("j") + 1).alias("feature_b"), "family", "weights", "train_err",
@@ -89,7 +91,7 @@ def fit_station_networks(spark: SparkSession, data_dir: str, params: nw.NetworkP
     key = (spark.sparkContext.applicationId, data_dir, params)
     if key not in _FITTED:
         rows = network_rows(spark, data_dir)
-        _FITTED[key] = (nw.fit(rows, KEYS, FEATURES, "label", params, row_id="target_ts"), rows)
+        _FITTED[key] = (series_networks.fit(rows, KEYS, FEATURES, "label", "target_ts", params), rows)
     return _FITTED[key]
 
 
@@ -117,19 +119,10 @@ def predict(spark: SparkSession, data_dir: str) -> DataFrame:
 def neuron_output(spark: SparkSession, data_dir: str) -> DataFrame:
     """Value of every kept neuron for every test sample, running all preceding layers."""
     net, rows = fit_station_networks(spark, data_dir)
-    kept = net.kept_neurons()
-    test = rows.where(F.col("phase") == "test")
-    top = int(net.models.agg(F.max("best_layer")).first()[0] or 0)
-    frames = []
-    for layer in range(top + 1):
-        n_max = kept.where(F.col("layer") == layer).agg(F.max("neuron")).first()[0]
-        for neuron in range(int(n_max) + 1 if n_max is not None else 0):
-            out = nw.predict(kept, net.models, test, KEYS, FEATURES, target=(layer, neuron))
-            present = kept.where((F.col("layer") == layer) & (F.col("neuron") == neuron)).select(*KEYS)
-            frames.append(out.join(present, KEYS, "left_semi").select(
-                *KEYS, "target_ts", F.lit(layer).alias("layer"), F.lit(neuron).alias("neuron"),
-                F.col("prediction").alias("value")))
-    return nw._union(frames)
+    test = rows.where(F.col("phase") == "test").select(*KEYS, "target_ts", *FEATURES)
+    scored = nw.predict(net.kept_neurons(), net.models, test, KEYS, FEATURES, keep_values=True)
+    per_layer = scored.select(*KEYS, "target_ts", F.posexplode("values").alias("layer", "__values"))
+    return per_layer.select(*KEYS, "target_ts", "layer", F.posexplode("__values").alias("neuron", "value"))
 
 
 def prune_networks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -198,7 +191,8 @@ def refit_survivors(spark: SparkSession, data_dir: str) -> DataFrame:
     """First-layer survivors under the bias-retrain criterion, refitted on both roles."""
     rows = fitting_rows(spark, data_dir).select(*KEYS, "role", F.col("label").alias("y"),
                                                 F.array(*[F.col(c) for c in FEATURES]).alias("inputs"))
-    cands = nw.layer_candidates(rows, KEYS, "inputs", mo.FAMILIES, F.lit(FIRST_LAYER_L2), refit=True)
+    cands = nw.layer_candidates(rows, KEYS, "inputs", mo.FAMILIES, F.lit(FIRST_LAYER_L2),
+                                nw.conditioning(rows, KEYS, "inputs", len(FEATURES)), refit=True)
     surv = nw.select_best(cands.withColumn("err", F.col("bias_err")), KEYS, len(FEATURES))
     names = F.array(*[F.lit(c) for c in FEATURES])
     return surv.select(*KEYS, F.col("neuron").cast("int").alias("neuron"),
@@ -275,8 +269,8 @@ def sweep_records(rows: DataFrame, stations: DataFrame, runs: tuple[int, ...] =
     data = rows.crossJoin(F.broadcast(axes)).withColumn("role", seed_role)
     keys = [*KEYS, "run", "admix_features", "l2"]
     params = nw.NetworkParams(ref_functions=SWEEP_FAMILIES, normalize=False, max_layer_count=max(GRID_DEPTHS))
-    net = nw.fit(data, keys, FEATURES, "label", params, row_id="target_ts", l2=F.col("l2"),
-                 admix=F.col("admix_features"))
+    net = series_networks.fit(data, keys, FEATURES, "label", "target_ts", params, l2=F.col("l2"),
+                              admix=F.col("admix_features"))
     grid = spark.createDataFrame([(i, float(d)) for i, d in enumerate(GRID_DEPTHS)], "depth_i int, depth double")
     settings = net.models.select(*keys, "errs").crossJoin(F.broadcast(grid))
     rule = nw.stop_rule_column(F.col("errs"), F.col("depth"), params.criterion_minimum_width,
@@ -287,13 +281,12 @@ def sweep_records(rows: DataFrame, stations: DataFrame, runs: tuple[int, ...] =
                                rule["best_layer"].alias("best_layer"))
     settings = settings.where(F.col("best_layer") >= 0)
     test = net.scored.where(F.col("role") == "test").select(*keys, "target_ts", "y", "outputs")
-    preds = test.join(settings, keys).select(
-        *keys, "settings", "depth", "best_layer", "target_ts", "y",
-        F.try_element_at("outputs", F.col("best_layer") + 1).alias("p"))
-    series = preds.groupBy(*keys, "settings", "depth", "best_layer").agg(
-        F.array_sort(F.collect_list(F.struct("target_ts", "y", "p"))).alias("__s"))
-    # features each setting's pruned network reads
+    # one forecast series per distinct depth; many settings share it
     depths = settings.select(*keys, "best_layer").distinct().withColumn("__d", F.col("best_layer"))
+    series = test.join(depths, keys).groupBy(*keys, "best_layer").agg(F.array_sort(F.collect_list(F.struct(
+        "target_ts", "y", F.try_element_at("outputs", F.col("best_layer") + 1).alias("p")))).alias("__s"))
+    series = series.join(settings, [*keys, "best_layer"])
+    # features each setting's pruned network reads
     nd = net.neurons.join(depths.select(*keys, "__d"), keys)
     kept = nw.prune(nd, depths, [*keys, "__d"])
     used = kept.where(F.col("in1_kind") == "feature").select(*keys, "__d", F.col("in1_idx").alias("f")).unionByName(

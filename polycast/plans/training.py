@@ -37,7 +37,7 @@ def build_supervised(daily: DataFrame, look_back: int = LOOK_BACK, keep_before:
 
 
 def supervised_frame(spark: SparkSession, data_dir: str) -> DataFrame:
-    return build_supervised(readings.daily_series(spark, data_dir))
+    return build_supervised(readings.daily_series(spark, data_dir, VARIABLES))
 
 
 def write_training_table(table: DataFrame, path: str) -> None:
@@ -142,7 +142,7 @@ FROM arr, names, pairs
 
 def check_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per station: complete train rows, mode1 role counts and whether a network can be fitted."""
-    stations = readings.daily_series(spark, data_dir).select(*KEYS).distinct()
+    stations = readings.daily_series(spark, data_dir, []).select(*KEYS).distinct()
     complete = F.col("label").isNotNull()
     for c in FEATURES:
         complete = complete & F.col(c).isNotNull()
@@ -176,13 +176,13 @@ WINDOW_HORIZON = 7
 
 def sliding_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """21-row windows of the four variables with the next 7 inflow values, per station."""
-    daily = readings.daily_series(spark, data_dir)
+    daily = readings.daily_series(spark, data_dir, VARIABLES)
     return sv.windows(daily, KEYS, "ts", VARIABLES, TARGET, WINDOW_LOOK_BACK, WINDOW_HORIZON)
 
 
 def exogenous_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """21-row windows of rain, evaporation and humidity only, with the next 7 inflow values."""
-    daily = readings.daily_series(spark, data_dir)
+    daily = readings.daily_series(spark, data_dir, VARIABLES)
     return sv.windows(daily, KEYS, "ts", VARIABLES[:-1], TARGET, WINDOW_LOOK_BACK, WINDOW_HORIZON)
 
 
@@ -237,10 +237,8 @@ def split_random(spark: SparkSession, data_dir: str, seed: int = 10) -> DataFram
 
 def split_explicit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train-phase samples as 'train' and test-phase samples as the caller-given 'validate' set."""
-    sup = supervised_frame(spark, data_dir)
-    train = sup.where(F.col("phase") == "train").withColumn("role", F.lit("train"))
-    validate = sup.where(F.col("phase") == "test").withColumn("role", F.lit("validate"))
-    return train.unionByName(validate)
+    role = F.when(F.col("phase") == "train", "train").otherwise("validate")
+    return supervised_frame(spark, data_dir).withColumn("role", role)
 
 
 SPLIT_EXPLICIT_SQL = SUPERVISED_CTE + """
@@ -262,10 +260,8 @@ SELECT station_id, target_ts, CASE WHEN p <= floor(2 * n / 3) THEN 'train' ELSE
 
 def with_mode1_roles(sup: DataFrame) -> DataFrame:
     """Adds ``role`` to train-phase samples (mode1, counted from the latest); test samples get NULL."""
-    train = sup.where(F.col("phase") == "train")
-    r = sv.reverse_position(KEYS, "target_ts")
-    roles = train.select(*KEYS, "target_ts", sv.interleaved_role(r, "mode1").alias("role"))
-    return sup.join(roles, [*KEYS, "target_ts"], "left")
+    r = sv.reverse_position([*KEYS, "phase"], "target_ts")
+    return sup.withColumn("role", F.when(F.col("phase") == "train", sv.interleaved_role(r, "mode1")))
 
 
 def standardize(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -85,22 +85,13 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
-def checkpoint(df: DataFrame) -> DataFrame:
-    """Cut lineage with a reliable checkpoint in the shared work dir.
-
-    The frame is persisted while the checkpoint is written, so its plan runs once
-    rather than once for the count and again for the checkpoint files.
-    """
-    work_dir(df.sparkSession)
-    df.persist()
-    try:
-        return df.checkpoint(eager=True)
-    finally:
-        df.unpersist()
+def store(df: DataFrame, name: str) -> tuple[str, DataFrame]:
+    """Write a frame as a Parquet table under the work dir; returns its path and the table read back."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return path, df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def materialize(df: DataFrame, name: str) -> DataFrame:
-    """Write a frame as a Parquet table under the work dir and read it back (a hard lineage cut)."""
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    """Cut lineage for good: the frame as a stored table."""
+    return store(df, name)[1]

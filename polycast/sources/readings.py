@@ -8,6 +8,8 @@ idempotent: merging batches in any order, or a batch twice, gives the same table
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,28 +38,28 @@ def parse_day(c) -> F.Column:
     return F.try_to_date(text, "M/d/yyyy")
 
 
-def _pick_latest(keyed: DataFrame) -> DataFrame:
-    """One row per (station_id, ts): the maximum of (received_at, reading_id, ...).
+def _pick_latest(keyed: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row per (station_id, ts) with ``columns``: the maximum of (received_at, reading_id, ...).
 
     A max over a struct is a plain aggregate, so Spark combines map-side before the
     shuffle; repeats of a hot key never travel or meet in one task as a group.
     """
-    payload = [c for c in DAILY_COLUMNS if c not in ("station_id", "ts", "received_at", "reading_id")]
+    payload = [c for c in columns if c not in ("received_at", "reading_id")]
     best = F.max(F.struct("received_at", "reading_id", *payload)).alias("best")
     return keyed.groupBy("station_id", "ts").agg(best).select(
-        "station_id", "ts", *[F.col(f"best.{c}").alias(c) for c in DAILY_COLUMNS[2:]]
+        "station_id", "ts", *[F.col(f"best.{c}").alias(c) for c in columns]
     )
 
 
-def latest_readings(readings: DataFrame) -> DataFrame:
-    """Clean daily series: one row per station and day from the raw reading feed."""
+def latest_readings(readings: DataFrame, columns: Sequence[str] = DAILY_COLUMNS[2:]) -> DataFrame:
+    """Clean daily series: one row per station and day from the raw reading feed, with the given columns."""
     keyed = readings.withColumn("ts", parse_day(F.col("day"))).where(F.col("ts").isNotNull())
-    return _pick_latest(keyed.select(*DAILY_COLUMNS))
+    return _pick_latest(keyed, columns)
 
 
-def daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean daily series of the stored reading feed."""
-    return latest_readings(session.read_table(spark, data_dir, "gauge_readings"))
+def daily_series(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> DataFrame:
+    """The clean daily series of the stored reading feed; only ``columns`` are read besides the keys."""
+    return latest_readings(session.read_table(spark, data_dir, "gauge_readings"), columns)
 
 
 def upsert_daily(spark: SparkSession, batch: DataFrame, table_path: str) -> None:
@@ -77,12 +79,13 @@ def upsert_daily(spark: SparkSession, batch: DataFrame, table_path: str) -> None
         return
     if session.path_exists(spark, f"{table_path}/{_MARKER}"):
         existing = spark.read.parquet(table_path).where(F.col(PARTITION_COLUMN).isin(months))
-        merged = _pick_latest(existing.select(*DAILY_COLUMNS).unionByName(latest.select(*DAILY_COLUMNS)))
+        merged = _pick_latest(existing.select(*DAILY_COLUMNS).unionByName(latest.select(*DAILY_COLUMNS)), DAILY_COLUMNS[2:])
         merged = merged.withColumn(PARTITION_COLUMN, F.date_format("ts", "yyyy-MM"))
     else:
         merged = latest
     stage = session.scratch_path(spark, "daily_stage")
-    merged.repartition(PARTITION_COLUMN).write.partitionBy(PARTITION_COLUMN).parquet(stage)
+    # months of many stations are split over several tasks
+    merged.hint("rebalance", PARTITION_COLUMN).write.partitionBy(PARTITION_COLUMN).parquet(stage)
     session.write_text(spark, f"{table_path}.committing", stage)
     _commit(spark, stage, table_path)
 

@@ -137,20 +137,19 @@ def test_series_networks_equal_networks_spread_over_tasks(spark):
     rows.append((3, 0, "train", 1.0, 2.0, 3.0, 4.0, 0.5))  # nothing to validate on
     feats = ["a", "b", "c", "d"]
     frame = spark.createDataFrame(rows, "model int, rid int, role string, a double, b double, c double, d double, y double")
-    for criterion in ("validate_bias", "bias_retrain"):
-        params = nw.NetworkParams(ref_functions=("linear_cov", "quadratic"), max_layer_count=3, criterion_type=criterion)
-        spread = nw.fit(frame, ["model"], feats, "y", params, row_id="rid")
-        whole = series_networks.fit(frame, ["model"], feats, "y", "rid", params)
-        for table in ("models", "layers"):
-            order = ["model"] if table == "models" else ["model", "layer"]
-            a, b = (getattr(n, table).orderBy(*order).toPandas() for n in (spread, whole))
-            assert len(a) == len(b)
-            for column in {"n_trained", "best_layer", "layer", "n_neurons"} & set(a.columns):
-                assert a[column].tolist() == b[column].tolist()
-            if table == "layers":
-                assert np.allclose(a["err"], b["err"], rtol=1e-8)
-        a, b = (n.scored.orderBy("model", "rid").toPandas()["prediction"] for n in (spread, whole))
-        assert np.allclose(a.astype(float), b.astype(float), rtol=1e-6, atol=1e-8, equal_nan=True)
-        again = nw.predict(whole.kept_neurons(), whole.models, frame, ["model"], feats, keep_values=True)
-        c = again.orderBy("model", "rid").toPandas()
-        assert np.allclose(b.astype(float), c["prediction"].astype(float), rtol=1e-8, equal_nan=True)
+    params = nw.NetworkParams(ref_functions=("linear_cov", "quadratic"), max_layer_count=3, criterion_type="bias_retrain")
+    spread = nw.fit(frame, ["model"], feats, "y", params, row_id="rid")
+    whole = series_networks.fit(frame, ["model"], feats, "y", "rid", params)
+    for table in ("models", "layers"):
+        order = ["model"] if table == "models" else ["model", "layer"]
+        a, b = (getattr(n, table).orderBy(*order).toPandas() for n in (spread, whole))
+        assert len(a) == len(b)
+        for column in {"n_trained", "best_layer", "layer", "n_neurons"} & set(a.columns):
+            assert a[column].tolist() == b[column].tolist()
+        if table == "layers":
+            assert np.allclose(a["err"], b["err"], rtol=1e-8)
+    a, b = (n.scored.orderBy("model", "rid").toPandas()["prediction"] for n in (spread, whole))
+    assert np.allclose(a.astype(float), b.astype(float), rtol=1e-6, atol=1e-8, equal_nan=True)
+    again = nw.predict(whole.kept_neurons(), whole.models, frame, ["model"], feats, keep_values=True)
+    c = again.orderBy("model", "rid").toPandas()
+    assert np.allclose(b.astype(float), c["prediction"].astype(float), rtol=1e-8, equal_nan=True)

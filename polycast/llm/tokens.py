@@ -42,7 +42,7 @@ class UnigramTrie:
 
     def __init__(self, scores: dict[bytes, float], max_nodes: int = MAX_NODES) -> None:
         self.scores, self.max_nodes = scores, max_nodes
-        self.longest = max(map(len, scores))
+        self.sizes = sorted(set(map(len, scores)))
         self._clear()
 
     def _clear(self) -> None:
@@ -57,9 +57,12 @@ class UnigramTrie:
             below = children.get((node, byte))
             if below is None:
                 top, pieces = -math.inf, 0
-                for begin in range(max(0, end - self.longest), end):
+                for size in self.sizes:
+                    if size > end:
+                        break
+                    begin = end - size
                     score = self.scores.get(word[begin:end])
-                    if score is not None and best[path[begin]] + score > top:
+                    if score is not None and best[path[begin]] + score >= top:
                         top, pieces = best[path[begin]] + score, count[path[begin]] + 1
                 below = children[(node, byte)] = len(best)
                 best.append(top)
@@ -81,9 +84,7 @@ def count_tokens(docs: DataFrame, vocabulary_file: str) -> DataFrame:
     log probability 0; repeated rows are counted each; an empty table gives no rows.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scores = piece_scores(vocabulary_file)
-        scores = {p: s for p, s in scores.items() if len(p) <= 16}
-        table = WordTable(UnigramTrie(scores))
+        table = WordTable(UnigramTrie(piece_scores(vocabulary_file)))
         for batch in batches:
             words, totals = [], []
             for _, _, own, starts in chunks(batch.column(1)):

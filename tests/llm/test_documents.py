@@ -239,12 +239,12 @@ def test_word_score_sums_all_segmentations():
 
 def test_token_counts(docs, rows):
     path = os.path.join(TOKENIZERS, tokens.VOCABULARY_FILE)
-    scores = {p: s for p, s in tokens.piece_scores(path).items() if len(p) <= 16}
+    scores = tokens.piece_scores(path)
 
     def best(word: bytes) -> tuple[float, int]:
         table = [(0.0, 0)]
         for end in range(1, len(word) + 1):
-            table.append(max(((table[b][0] + scores[word[b:end]], table[b][1] + 1) for b in range(max(0, end - 16), end) if word[b:end] in scores),
+            table.append(max(((table[b][0] + scores[word[b:end]], table[b][1] + 1) for b in range(end) if word[b:end] in scores),
                              key=lambda x: x[0]))
         return table[-1]
 
@@ -255,6 +255,14 @@ def test_token_counts(docs, rows):
         assert got[doc_id].log_probability == pytest.approx(sum(s for s, _ in own))
 
 
+def test_long_pieces_are_one_token(spark):
+    path = os.path.join(TOKENIZERS, tokens.VOCABULARY_FILE)
+    scores = tokens.piece_scores(path)
+    texts = ["responsibilities", "misunderstanding", "telecommunications", "-" * 64]
+    got = tokens.count_tokens(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), path).collect()
+    assert {r.doc_id: (r.tokens, r.log_probability) for r in got} == {i: (1, scores[b" " + t.encode()]) for i, t in enumerate(texts)}
+
+
 def test_word_table_forgets_but_never_errs():
     table = WordTable(lambda words: np.array([len(w) for w in words], np.int64), limit=5)
     for k in range(30):

@@ -8,8 +8,8 @@ every suffix of a large corpus is out of reach, and needless: strings that occur
 2. *Shards.*  The stretches around repeated anchors are dealt out by anchor: equal strings meet in one task.
    Identical stretches are settled at once; of the others each shard builds a suffix array by
    Larsson-Sadakane refinement and finds equal strings by Kasai's common prefixes.
-3. *Merging.*  If one anchor's stretches fill several shards, the sorted distinct strings of each are
-   looked up in those of the earlier shards by binary search.
+3. *Crowds.*  An anchor with more stretches than a suffix array covers is that of a very common line.  Its
+   strings are dealt out by the hash of the whole string instead: equal ones still meet, in constant memory.
 """
 
 from __future__ import annotations
@@ -28,6 +28,8 @@ LENGTH = 100
 ANCHOR = 24
 #: Bytes of text that are hashed together, and that a suffix array covers, about.
 CHUNK_BYTES, SHARD_BYTES = 1 << 16, 1 << 20
+#: Rows that a task collects before it passes them on, and strings of crowds that it remembers (about 50 MB each).
+MOST_ROWS = 150_000
 
 _TABLE = np.random.default_rng(7).integers(0, 1 << 64, 256, np.uint64)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -101,7 +103,8 @@ def _batch(rows: list[tuple]) -> pa.RecordBatch:
 def _stretches(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """The text around each repeated anchor.  What an earlier row of the batch also has is settled here.
 
-    Settled stretches have no text; they go on under an even spread of anchors.
+    Settled stretches have no text; they go on under an even spread of anchors.  A run without anchor belongs
+    to a crowd: each of its strings goes on by itself, as a digest, under a part of that digest.
     """
     for batch in batches:
         ids, texts = batch.column("doc_id").to_pylist(), batch.column("text")
@@ -109,6 +112,7 @@ def _stretches(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Re
         offsets, flat = runs.offsets.to_numpy(), runs.values
         anchor, first, last = (flat.field(k).to_pylist() for k in ("anchor", "first", "last"))
         seen: dict[int, tuple[int, int]] = {}
+        strings: dict[bytes, tuple[int, int]] = {}
         rows = []
         for i in sorted(range(len(ids)), key=ids.__getitem__):
             text = texts[i].as_py()
@@ -116,10 +120,25 @@ def _stretches(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Re
                 begin, end = first[r], last[r] + length - 1
                 stretch = text[begin:end]
                 at = seen.setdefault(xxhash.xxh3_128_intdigest(stretch), (ids[i], begin))
-                if at == (ids[i], begin):
+                if at != (ids[i], begin):
+                    rows.append((ids[i] * 0x9E3779B1 + begin, ids[i], begin, end, None))
+                elif anchor[r] is not None:
                     rows.append((anchor[r], ids[i], begin, end, stretch))
                 else:
-                    rows.append((ids[i] * 0x9E3779B1 + begin, ids[i], begin, end, None))
+                    late = []
+                    for start in range(begin, last[r]):
+                        digest = xxhash.xxh3_128_digest(text[start : start + length])
+                        if strings.setdefault(digest, (ids[i], start)) == (ids[i], start):
+                            rows.append((int.from_bytes(digest[:8], "little", signed=True), ids[i], start, start + length, digest))
+                        else:
+                            late.append(start)
+                    spans = _late_spans(np.full(len(late), ids[i]), np.array(late), length)
+                    rows += [(doc * 0x9E3779B1 + b, doc, b, e, None) for doc, b, e in spans]
+                    if len(strings) > MOST_ROWS:
+                        strings.clear()
+                if len(rows) > MOST_ROWS:
+                    yield _batch(rows)
+                    rows = []
         yield _batch(rows)
 
 
@@ -205,11 +224,8 @@ class Shard:
         self.begins.append(begin)
         self.size += len(text)
 
-    def search(self, earlier: list | None = None) -> tuple[np.ndarray, np.ndarray]:
-        """(doc_id, start) of all strings that also start earlier, in this shard or one of ``earlier``.
-
-        With ``earlier``, a list of sorted (strings, docs, starts), this shard's own are added to it.
-        """
+    def search(self) -> tuple[np.ndarray, np.ndarray]:
+        """(doc_id, start) of all strings that also start earlier."""
         sizes = np.array([len(t) for t in self.texts])
         begins = np.cumsum(sizes) - sizes
         counts = sizes - self.length + 1
@@ -229,40 +245,7 @@ class Shard:
         late = np.ones(len(order), bool)
         late[first] = False
         late &= (doc != doc[first][group]) | (start != start[first][group])
-        late_doc, late_start = [doc[late]], [start[late]]
-        if earlier is not None:
-            windows = np.lib.stride_tricks.sliding_window_view(np.frombuffer(text, np.uint8), self.length)
-            own = np.ascontiguousarray(windows[order[heads]]).view(f"V{self.length}").ravel()
-            own = [own, doc[first], start[first]]
-            for other in earlier:
-                at = _find(other[0], own[0])
-                mine = np.flatnonzero(at >= 0)
-                at = at[mine]
-                later = (own[1][mine] > other[1][at]) | ((own[1][mine] == other[1][at]) & (own[2][mine] > other[2][at]))
-                same = (own[1][mine] == other[1][at]) & (own[2][mine] == other[2][at])
-                for side, rows in ((own, mine[later]), (other, at[~later & ~same])):
-                    late_doc.append(side[1][rows])
-                    late_start.append(side[2][rows])
-                for k in (1, 2):
-                    own[k][mine[later]], other[k][at[~later]] = other[k][at[later]], own[k][mine[~later]]
-            earlier.append(own)
-        return np.concatenate(late_doc), np.concatenate(late_start)
-
-
-def _find(strings: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """Where each of ``wanted`` is in the sorted ``strings``, or -1, by binary search."""
-    low, high = np.zeros(len(wanted), np.int64), np.full(len(wanted), len(strings))
-    width = strings.dtype.itemsize
-    words = [x.view(np.uint8).reshape(len(x), width) for x in (strings, wanted)]
-    while (open_rows := np.flatnonzero(low < high)).size:
-        middle = (low[open_rows] + high[open_rows]) // 2
-        a, b = words[0][middle], words[1][open_rows]
-        differ = a != b
-        at = differ.argmax(axis=1)
-        less = differ.any(axis=1) & (a[np.arange(len(a)), at] < b[np.arange(len(a)), at])
-        low[open_rows[less]], high[open_rows[~less]] = middle[less] + 1, middle[~less]
-    found = np.minimum(low, len(strings) - 1)
-    return np.where((words[0][found] == words[1]).all(axis=1), found, -1)
+        return doc[late], start[late]
 
 
 def _late_spans(doc: np.ndarray, start: np.ndarray, length: int) -> list[tuple]:
@@ -282,15 +265,14 @@ def _spans(batches: Iterator[pa.RecordBatch], length: int, shard_bytes: int) ->
         columns = zip(*rows) if rows else [()] * 3
         return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["doc_id", "begin", "end"])
 
-    shard, now, stretches, earlier = Shard(length), None, [], []
-    last = None
+    shard, stretches = Shard(length), []
+    now = last = place = None
 
     def close_anchor() -> None:
-        nonlocal stretches, earlier
-        if len(stretches) > 1 or earlier:
+        if len(stretches) > 1:
             for s in stretches:
                 shard.add(*s)
-        stretches = []
+        stretches.clear()
 
     for batch in batches:
         rows = []
@@ -300,34 +282,21 @@ def _spans(batches: Iterator[pa.RecordBatch], length: int, shard_bytes: int) ->
                 continue
             if anchor != now:
                 close_anchor()
-                if earlier:
-                    rows += _late_spans(*shard.search(earlier), length) if shard.texts else []
-                    shard.clear()
-                    earlier = []
-                elif shard.size >= shard_bytes:
+                if shard.size >= shard_bytes:
                     rows += _late_spans(*shard.search(), length)
                     shard.clear()
-                now, last, held = anchor, None, 0
+                now, last = anchor, None
             if text == last:
                 if (doc, begin) != place:
                     rows.append((doc, begin, end))
                 continue
             last, place = text, (doc, begin)
-            stretches.append((text, doc, begin))
-            held += len(text)
-            if held >= shard_bytes:
-                if not earlier and shard.texts:
-                    rows += _late_spans(*shard.search(), length)
-                    shard.clear()
-                for s in stretches:
-                    shard.add(*s)
-                rows += _late_spans(*shard.search(earlier), length)
-                shard.clear()
-                stretches, held = [], 0
+            if len(text) >= length:
+                stretches.append((text, doc, begin))
         yield out(rows)
     close_anchor()
     if shard.texts:
-        yield out(_late_spans(*shard.search(earlier if earlier else None), length))
+        yield out(_late_spans(*shard.search(), length))
 
 
 CLEANED = "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
@@ -354,6 +323,19 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
 
+def shared_stretches(texts: DataFrame, searched: DataFrame, length: int, shard_bytes: int) -> DataFrame:
+    """Stretches of ``texts`` around the anchors that ``searched``, all or some of its rows, has repeatedly.
+
+    Those of one anchor that have text hold no more than ``shard_bytes`` together, but for equal ones.
+    """
+    runs = searched.select("doc_id", "text").mapInArrow(
+        lambda it: _runs(it, length), "doc_id long, anchor long, first long, last long")
+    repeated = runs.withColumn("places", F.count("*").over(Window.partitionBy("anchor"))).where("places > 1")
+    anchor = F.when(F.col("places") <= shard_bytes // (2 * length - ANCHOR), F.col("anchor")).alias("anchor")
+    by_doc = repeated.groupBy("doc_id").agg(F.collect_list(F.struct(anchor, "first", "last")).alias("runs"))
+    return texts.join(by_doc, "doc_id").mapInArrow(lambda it: _stretches(it, length), STRETCH)
+
+
 def remove_repeats(docs: DataFrame, length: int = LENGTH, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """Cut from every text of ``docs`` (doc_id, text) what an earlier text, or an earlier place in it, also has.
 
@@ -371,11 +353,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, shard_bytes: int = SHA
     copies = hashed.join(firsts.where("rows > 1"), "hash").where("doc_id != first_id").select("doc_id", F.lit(True).alias("is_copy")).distinct()
     marked = known.join(copies, "doc_id", "left")
 
-    runs = marked.where("is_copy IS NULL").select("doc_id", "text").mapInArrow(
-        lambda it: _runs(it, length), "doc_id long, anchor long, first long, last long")
-    repeated = runs.withColumn("places", F.count("*").over(Window.partitionBy("anchor"))).where("places > 1")
-    by_doc = repeated.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "first", "last")).alias("runs"))
-    stretches = known.join(by_doc, "doc_id").mapInArrow(lambda it: _stretches(it, length), STRETCH)
+    stretches = shared_stretches(known, marked.where("is_copy IS NULL"), length, shard_bytes)
     spans = stretches.repartition("anchor").sortWithinPartitions("anchor", "stretch", "doc_id", "begin").mapInArrow(
         lambda it: _spans(it, length, shard_bytes), "doc_id long, begin long, end long")
     spans = spans.groupBy("doc_id").agg(F.collect_set(F.struct("begin", "end")).alias("spans"))

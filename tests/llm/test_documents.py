@@ -130,6 +130,15 @@ def test_repeated_passages_across_shards(spark):
     assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in got} == cleaned(rows, 100)
 
 
+def test_a_very_common_line_is_spread_over_tasks(spark):
+    line = "a line of middling length that very many texts have, "
+    rows = [(i, hashlib.sha512(b"%d" % i).hexdigest() + line + hashlib.sha512(b"-%d" % i).hexdigest()) for i in range(60)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string").select("doc_id", F.col("text").cast("binary").alias("text"))
+    held = substrings.shared_stretches(frame, frame, 100, 1000).groupBy("anchor").agg(F.sum(F.length("stretch")).alias("size"))
+    sizes = [r["size"] for r in held.collect()]
+    assert len(sizes) > 60 and max(sizes) <= 1000
+
+
 def test_packing_is_a_round_trip_with_little_padding(docs, rows):
     from tokenizers import Tokenizer
 

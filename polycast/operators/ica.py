@@ -11,8 +11,9 @@ that key alone.
 
 The start matrix comes from a seed, so results repeat; components are ordered by the
 variance they put back into the measures (squared norm of the mixing column) and signed
-so the largest mixing entry is positive.  Keys with fewer than ``min_rows`` complete rows
-or a singular covariance have no components.
+so the largest mixing entry is positive.  A key has as many components as its measures have
+directions of non-zero variance, so a constant or linearly dependent measure costs one
+component; keys with fewer than ``min_rows`` complete rows have none.
 """
 
 from __future__ import annotations
@@ -72,11 +73,11 @@ class FastICAResult:
         self.keys, self.ts, self.columns, self.model, self.rows = keys, ts, columns, model, rows
 
     def wide_sources(self) -> DataFrame:
-        """Key, time, the measures and one column ``source_k`` per component."""
+        """Key, time, the measures and one column ``source_k`` per component, null where a key has fewer."""
         p = len(self.columns)
         xs = [F.col(c) for c in self.columns]
         ms = [F.col(f"mean{j}") for j in range(p)]
-        srcs = _affine("unmix", p, xs, ms)
+        srcs = [F.when(F.col("rank0") > k, s) for k, s in enumerate(_affine("unmix", p, xs, ms))]
         return self.rows.join(self.model, self.keys).select(
             *self.keys, self.ts, *self.columns, *[s.alias(f"source_{k + 1}") for k, s in enumerate(srcs)])
 
@@ -85,11 +86,12 @@ class FastICAResult:
         p = len(self.columns)
         xs = [F.col(c) for c in self.columns]
         ms = [F.col(f"mean{j}") for j in range(p)]
-        srcs = _affine("unmix", p, xs, ms)
+        srcs = [F.when(F.col("rank0") > k, s) for k, s in enumerate(_affine("unmix", p, xs, ms))]
         items = [F.struct(F.lit(k + 1).alias("component"), srcs[k].alias("source"),
                           F.array(*[F.col(f"mix{j * p + k}") for j in range(p)]).alias("mixing"))
                  for k in range(p)]
-        return self.rows.join(self.model, self.keys).select(*self.keys, self.ts, F.inline(F.array(*items)))
+        return (self.rows.join(self.model, self.keys).select(*self.keys, self.ts, F.inline(F.array(*items)))
+                .where("source IS NOT NULL"))
 
 
 def fast_ica(df: DataFrame, keys: Sequence[str], ts: str, columns: Sequence[str], max_iter: int = 200,
@@ -108,12 +110,14 @@ def fast_ica(df: DataFrame, keys: Sequence[str], ts: str, columns: Sequence[str]
     means = np.array([np.asarray(m, float) for m in stats["mean"]]).reshape(-1, p)
     cov = np.array([np.asarray(c, float) for c in stats["cov"]]).reshape(-1, p, p)
     d, e = np.linalg.eigh(cov) if len(stats) else (np.zeros((0, p)), np.zeros((0, p, p)))
-    ok = (d[:, 0] > 1e-12 * np.maximum(d[:, -1], np.finfo(float).tiny)) if len(stats) else np.zeros(0, bool)
-    stats, means, d, e = stats[ok].reset_index(drop=True), means[ok], d[ok], e[ok]
-    # Whitening K = D^{-1/2} E^T, so that z = K (x - mean) has identity covariance.
-    white = np.swapaxes(e, -1, -2) / np.sqrt(d)[..., None]
-    w = _sym_decorrelation(np.broadcast_to(np.random.default_rng(seed).standard_normal((p, p)),
-                                           (len(stats), p, p)).copy())
+    varies = d > 1e-12 * np.maximum(d[:, -1:], np.finfo(float).tiny)
+    ok = varies.any(axis=1)
+    stats, means, d, e, varies = stats[ok].reset_index(drop=True), means[ok], d[ok], e[ok], varies[ok]
+    # Whitening K = D^{-1/2} E^T, so that z = K (x - mean) has identity covariance.  Directions without
+    # variance have z = 0; W never mixes them with the others.
+    white = np.swapaxes(e, -1, -2) * np.where(varies, 1 / np.sqrt(np.where(varies, d, 1)), 0)[..., None]
+    both = varies[:, :, None] & varies[:, None, :]
+    w = _sym_decorrelation(np.where(both, np.random.default_rng(seed).standard_normal((p, p)), np.eye(p)))
 
     xs = [F.col(c) for c in columns]
     white_frame = _state_frame(spark, keys, key_types, stats, {"white": white, "mean": means})
@@ -152,7 +156,7 @@ def fast_ica(df: DataFrame, keys: Sequence[str], ts: str, columns: Sequence[str]
     session.remove_own_path(spark, path)
 
     unmix = np.matmul(w, white)
-    mixing = np.linalg.pinv(unmix)
+    mixing = np.linalg.pinv(unmix, rcond=1e-9)
     order = np.argsort(-np.sum(mixing ** 2, axis=1), axis=1, kind="stable")
     rows = np.arange(len(stats))[:, None]
     unmix = unmix[rows, order]
@@ -161,16 +165,22 @@ def fast_ica(df: DataFrame, keys: Sequence[str], ts: str, columns: Sequence[str]
     sign = np.where(peak < 0, -1.0, 1.0)
     unmix = unmix * sign[:, :, None]
     mixing = mixing * sign[:, None, :]
-    model = _state_frame(spark, keys, key_types, stats, {"mean": means, "unmix": unmix, "mix": mixing})
+    model = _state_frame(spark, keys, key_types, stats, {"mean": means, "unmix": unmix, "mix": mixing,
+                                                          "rank": varies.sum(axis=1)})
     return FastICAResult(keys, ts, columns, model, complete)
 
 
+def _corr(a: str, b: str) -> F.Column:
+    """Pearson correlation; null, not an error, if one side is constant."""
+    return F.try_divide(F.covar_pop(a, b), F.stddev_pop(a) * F.stddev_pop(b))
+
+
 def component_correlation(result: FastICAResult, threshold: float = 0.7) -> DataFrame:
     """Measure / component pairs whose Pearson correlation over the key's rows exceeds the threshold."""
     p = len(result.columns)
     wide = result.wide_sources()
     corrs = [F.struct(F.lit(c).alias("measure"), F.lit(k + 1).alias("component"),
-                      F.corr(c, f"source_{k + 1}").alias("r"))
+                      _corr(c, f"source_{k + 1}").alias("r"))
              for c in result.columns for k in range(p)]
     pairs = wide.groupBy(*result.keys).agg(F.array(*corrs).alias("__pairs"))
     return (pairs.select(*result.keys, F.inline("__pairs"))

@@ -2,6 +2,7 @@ import numpy as np
 import pandas as pd
 import pytest
 from conftest import sf_dir
+from pyspark.sql import functions as F
 
 from polycast.plans import exploration, gauges
 from oracle import duck
@@ -98,6 +99,26 @@ def test_ica_recovers_planted_sources(spark):
         assert (mix[np.abs(mix).argmax(axis=0), range(4)] > 0).all()
 
 
+def test_ica_with_constant_and_dependent_measures(spark):
+    from polycast.operators import ica
+
+    df, cols, _, _ = _planted(spark)
+    df = df.withColumn("c", F.when(F.col("key") == 1, F.lit(7.5)).otherwise(F.col("a") - 2 * F.col("b")))
+    res = ica.fast_ica(df, ["key"], "ts", cols)
+    out, measures = res.long_sources().toPandas(), df.dropna().toPandas()
+    assert len(out) == 2 * 1500 * 3
+    for key in (1, 2):
+        own = out[out.key == key]
+        s = own.pivot(index="ts", columns="component", values="source").sort_index().to_numpy()
+        assert np.allclose(np.cov(s.T, bias=True), np.eye(3), atol=1e-6)
+        mix = np.array([own[own.component == c]["mixing"].iloc[0] for c in (1, 2, 3)])
+        x = measures[measures.key == key].sort_values("ts")[cols].to_numpy()
+        assert np.allclose(s @ mix, x - x.mean(axis=0), atol=1e-6 * np.abs(x).max())
+    pairs = ica.component_correlation(res, 0.1).toPandas()
+    assert set(pairs.key) == {1, 2} and pairs.r.abs().between(0.1, 1 + 1e-9).all()
+    assert set(pairs[pairs.key == 1].measure) == {"a", "b", "d"} and pairs.component.max() == 3
+
+
 def test_component_correlation_brute_force(spark):
     from polycast.operators import ica
 

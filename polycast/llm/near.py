@@ -33,8 +33,9 @@ HASHES = ORDERS * DEPTH
 CROWD = 1024
 #: Rows of one region that a task holds at a time.
 HELD = 32_768
-#: Standard errors below the wanted similarity at which a pair of signatures still counts as a candidate.
-MARGIN = 4.0
+#: Standard errors below the wanted similarity at which a pair of signatures still counts as a candidate.  A pair
+#: of exactly 80 % similarity falls below that with a probability under one in ten million.
+MARGIN = 5.7
 #: Texts of a cluster that are compared in one task; larger clusters are cut into blocks, compared pairwise.
 BLOCK = 4096
 
@@ -105,15 +106,15 @@ def _sign(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBa
             at += len(sizes)
 
 
-def _parts(rows: np.ndarray, first: int) -> list[tuple[int, int]]:
-    """Cut a region's sorted rows where they agree least until no part holds over ``CROWD``."""
+def _parts(rows: np.ndarray, first: int, crowd: int) -> list[tuple[int, int]]:
+    """Cut a region's sorted rows where they agree least until no part holds over ``crowd``."""
     open_parts, done = [(0, len(rows), first)], []
     while open_parts:
         begin, end, depth = open_parts.pop()
-        if end - begin <= CROWD:
+        if end - begin <= crowd:
             done.append((begin, end))
         elif depth == HASHES:
-            done += [(b, min(end, b + CROWD)) for b in range(begin, end, CROWD)]
+            done += [(b, min(end, b + crowd)) for b in range(begin, end, crowd)]
         else:
             cuts = begin + 1 + np.flatnonzero(rows[begin + 1 : end, depth] != rows[begin : end - 1, depth])
             edges = [begin, *cuts.tolist(), end]
@@ -121,15 +122,15 @@ def _parts(rows: np.ndarray, first: int) -> list[tuple[int, int]]:
     return done
 
 
-def _candidates(ids: np.ndarray, regions: np.ndarray, rows: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
+def _candidates(ids: np.ndarray, regions: np.ndarray, rows: np.ndarray, least: float, crowd: int) -> tuple[np.ndarray, np.ndarray]:
     """Links that join all rows of a region whose signatures agree in a share of ``least`` or more."""
     edges = np.flatnonzero(np.diff(regions)) + 1
     ends = np.empty(len(ids), np.int64)
     for begin, end in zip([0, *edges.tolist()], [*edges.tolist(), len(ids)]):
-        if end - begin <= CROWD:
+        if end - begin <= crowd:
             ends[begin:end] = end
         else:
-            for b, e in _parts(rows[begin:end], DEPTH):
+            for b, e in _parts(rows[begin:end], DEPTH, crowd):
                 ends[begin + b : begin + e] = begin + e
             ends[begin : end - 1] = np.maximum(ends[begin : end - 1], np.arange(begin + 2, end + 1))
     sets = Sets(len(ids))
@@ -145,12 +146,12 @@ def _candidates(ids: np.ndarray, regions: np.ndarray, rows: np.ndarray, least: f
     return ids[linked], ids[lead[linked]]
 
 
-def _region_links(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
+def _region_links(batches: Iterator[pa.RecordBatch], least: float, crowd: int, most: int) -> Iterator[pa.RecordBatch]:
     """Work through rows sorted by region and rotated signature; a region goes on in the next batch."""
     held: list[np.ndarray] = [np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros((0, HASHES), np.uint32)]
 
     def links(upto: int) -> pa.RecordBatch:
-        a, b = _candidates(*(x[:upto] for x in (held[0], held[1], held[2])), least)
+        a, b = _candidates(*(x[:upto] for x in (held[0], held[1], held[2])), least, crowd)
         return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
 
     for batch in batches:
@@ -161,13 +162,18 @@ def _region_links(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[p
         if last:
             yield links(last)
             held = [x[last:] for x in held]
-        elif len(held[0]) > HELD:
+        elif len(held[0]) > most:
             yield links(len(held[0]))
             held = [x[-1:] for x in held]
     if len(held[0]) > 1:
         yield links(len(held[0]))
 
 
+def least_agreement(share: float) -> float:
+    """Share of hash values in which two signatures agree at least, if their sets may be similar by ``share``."""
+    return share - MARGIN * (share * (1 - share) / HASHES) ** 0.5
+
+
 def _link_block(table: pa.Table, width: int, percent: int) -> pa.Table:
     """Links between texts of one block whose full shingle sets are similar enough, as few as join them."""
     table = table.combine_chunks()
@@ -212,10 +218,9 @@ def group_near(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> D
     turn = 4 * DEPTH * F.col("order")
     key = F.concat(F.expr(f"substring(signature, {4 * DEPTH} * order + 1)"), F.expr(f"substring(signature, 1, {4 * DEPTH} * order)"))
     keyed = together.drop("texts").join(distinct, "doc_id").select("doc_id", "region", key.alias("key"))
-    share = percent / 100
-    least = share - MARGIN * (share * (1 - share) / HASHES) ** 0.5
+    least = least_agreement(percent / 100)
     candidates = keyed.repartition("region").sortWithinPartitions("region", "key").mapInArrow(
-        lambda it: _region_links(it, least), "a long, b long")
+        lambda it: _region_links(it, least, CROWD, HELD), "a long, b long")
 
     clusters = components(candidates).withColumnRenamed("node", "doc_id")
     blocks = clusters.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))

@@ -1,6 +1,7 @@
 """Text operators against plain Python on small tables with odd rows."""
 
 import hashlib
+import math
 import os
 import re
 import zlib
@@ -100,6 +101,27 @@ def test_near_copies_in_a_crowded_region(spark, monkeypatch):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == near_groups(rows, 4, 80)
 
 
+def test_near_copies_in_regions_cut_at_greater_depth(spark, monkeypatch):
+    random = np.random.default_rng(4)
+    rows = []
+    for i in range(60):
+        words = [f"v{k}" for k in range(80)]
+        for k in random.integers(0, 80, random.integers(0, 7)):
+            words[k] = f"u{random.integers(1 << 30)}"
+        rows.append((i, " ".join(words)))
+    monkeypatch.setattr(near, "CROWD", 8)
+    monkeypatch.setattr(near, "HELD", 20)
+    got = near.group_near(spark.createDataFrame(rows, "doc_id long, text string"), 4).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == near_groups(rows, 4, 80)
+
+
+def test_signatures_hardly_ever_rule_out_a_pair_that_is_similar_enough():
+    share = near.PERCENT / 100
+    least = near.least_agreement(share)
+    missed = sum(math.comb(near.HASHES, k) * share**k * (1 - share) ** (near.HASHES - k) for k in range(near.HASHES) if k / near.HASHES < least)
+    assert missed < 1e-7
+
+
 def cleaned(rows, length):
     seen, out = set(), {}
     for i, text, *_ in sorted(rows):

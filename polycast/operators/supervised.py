@@ -32,6 +32,20 @@ def lag_table(df: DataFrame, keys: Sequence[str], order_by: str, variables: Sequ
     return out.where(F.col("__pos") > look_back + horizon - 1).drop("__pos")
 
 
+def next_sample(df: DataFrame, keys: Sequence[str], order_by: str, variables: Sequence[str], look_back: int,
+                ts_name: str = "target_ts") -> DataFrame:
+    """The sample that follows each series: the day after its last row, with the same lags and no label.
+
+    ``order_by`` is a date; lag0 is the last row.  Series shorter than ``look_back`` rows give none.
+    """
+    w = Window.partitionBy(*keys).orderBy(order_by)
+    lags = [F.lag(v, k).over(w).alias(f"{short_name(v)}_lag{k}") for v in variables for k in range(look_back)]
+    from_last = F.row_number().over(Window.partitionBy(*keys).orderBy(F.col(order_by).desc()))
+    out = df.select(*keys, F.date_add(order_by, 1).alias(ts_name), *lags, F.lit(None).cast("double").alias("label"),
+                    F.row_number().over(w).alias("__pos"), from_last.alias("__last"))
+    return out.where((F.col("__last") == 1) & (F.col("__pos") >= look_back)).drop("__pos", "__last")
+
+
 def short_name(column: str) -> str:
     return column.split("_")[0]
 

@@ -10,12 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from polycast import session
 from polycast.operators import moments as mo
 from polycast.operators import network as nw
 from polycast.operators import series_networks
 from polycast.operators import supervised as sv
 from polycast.plans import training
 from polycast.plans.training import FEATURES, KEYS
+from polycast.sources import models, readings
 
 FIRST_LAYER_L2 = 0.5
 
@@ -83,12 +85,12 @@ _FITTED: dict = {}
 
 
 def fit_station_networks(spark: SparkSession, data_dir: str, params: nw.NetworkParams = nw.NetworkParams()):
-    """Fit the station networks once per session, input folder and settings.
+    """Fit the station networks once per session, state of the readings and settings.
 
     The fitted tables live in checkpoint files of the shared work folder, so the
     report jobs of one session reuse one fit instead of repeating the layer loop.
     """
-    key = (spark.sparkContext.applicationId, data_dir, params)
+    key = (spark.sparkContext.applicationId, readings.stored_version(spark, data_dir), params)
     if key not in _FITTED:
         rows = network_rows(spark, data_dir)
         _FITTED[key] = (series_networks.fit(rows, KEYS, FEATURES, "label", "target_ts", params), rows)
@@ -242,6 +244,35 @@ def score_sigmoid(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.join(best, KEYS).select(*KEYS, "target_ts", "feature_a", "feature_b", "weights", val.alias("value"))
 
 
+# ----------------------------------------------------------------------------- stored networks
+
+def forecasting_rows(daily: DataFrame) -> DataFrame:
+    """Complete samples with their roles, and each station's next day, whose role and phase are 'next'."""
+    samples = training.with_mode1_roles(training.build_supervised(daily))
+    samples = samples.where(_complete(samples)).withColumn("role", F.coalesce("role", F.lit("test")))
+    ahead = sv.next_sample(training.prepared_series(daily), KEYS, "ts", training.VARIABLES, training.LOOK_BACK)
+    return samples.unionByName(ahead.withColumn("phase", F.lit("next")).withColumn("role", F.lit("next")))
+
+
+def save_and_load_network(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit a network per station, store them, load them in a new session and forecast all samples and the next day.
+
+    ``fitted`` is the forecast made by the fit itself, ``loaded`` the one of the stored network.  Stations without
+    both roles, or whose labels are all 0 in one, have no network and no rows.
+    """
+    path, rows = session.store(forecasting_rows(readings.daily_series(spark, data_dir, training.VARIABLES)), "samples")
+    net = series_networks.fit(rows, KEYS, FEATURES, "label", "target_ts")
+    store = session.scratch_path(spark, "networks")
+    models.save_networks(net, store)
+    later = spark.newSession()
+    forecasts = models.StoredNetworks(later, store).forecast(later.read.schema(rows.schema).parquet(path))
+    loaded_path, _ = session.store(forecasts.select(*KEYS, "target_ts", "phase", "label", F.col("prediction").alias("loaded")),
+                                   "forecasts")
+    return spark.read.parquet(loaded_path).join(
+        net.scored.select(*KEYS, "target_ts", F.col("prediction").alias("fitted")), [*KEYS, "target_ts"]).select(
+        *KEYS, "target_ts", "phase", "label", "fitted", "loaded")
+
+
 # ----------------------------------------------------------------------------- the sweep
 
 # the study's sweep grid: admix outermost, then l2, then 50 depth limits from 1 to 30
@@ -313,7 +344,6 @@ def sweep_records(rows: DataFrame, stations: DataFrame, runs: tuple[int, ...] =
 
 def grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 500-setting sweep of run 0 per station, one stored-style record per setting."""
-    from polycast import session
     rows = training.supervised_frame(spark, data_dir).where(_complete(training.supervised_frame(spark, data_dir)))
     stations = session.read_table(spark, data_dir, "stations")
     return sweep_records(rows, stations)
@@ -361,7 +391,7 @@ def fit_station_classifiers(spark: SparkSession, data_dir: str, params: nw.Netwo
     positives, under the same stop rule and admixing as the regressor.
     """
     from polycast.operators import logistic
-    key = (spark.sparkContext.applicationId, data_dir, params)
+    key = (spark.sparkContext.applicationId, readings.stored_version(spark, data_dir), params)
     if key not in _CLASSIFIERS:
         rows = classifier_rows(spark, data_dir)
         net = nw.fit(rows, KEYS, FEATURES, "code", params, row_id="target_ts", classifier=logistic.layer_logistic)

@@ -27,12 +27,16 @@ FEATURES = sv.lag_names(VARIABLES, LOOK_BACK)
 KEYS = ["station_id"]
 
 
+def prepared_series(daily: DataFrame, keep_before: str = KEEP_BEFORE) -> DataFrame:
+    """The model variables of a clean daily series, filled, cut and in the model's units."""
+    filled = series.interpolate_linear(daily.select(*KEYS, "ts", *VARIABLES), KEYS, "ts", VARIABLES)
+    return filled.where(F.col("ts") < F.lit(keep_before).cast("date")).withColumn(TARGET, F.col(TARGET) / 1000.0)
+
+
 def build_supervised(daily: DataFrame, look_back: int = LOOK_BACK, keep_before: str = KEEP_BEFORE,
                      train_until: str = TRAIN_UNTIL) -> DataFrame:
     """Training table of a clean daily series (see the module docstring)."""
-    filled = series.interpolate_linear(daily.select(*KEYS, "ts", *VARIABLES), KEYS, "ts", VARIABLES)
-    cut = filled.where(F.col("ts") < F.lit(keep_before).cast("date")).withColumn(TARGET, F.col(TARGET) / 1000.0)
-    table = sv.lag_table(cut, KEYS, "ts", VARIABLES, TARGET, look_back)
+    table = sv.lag_table(prepared_series(daily, keep_before), KEYS, "ts", VARIABLES, TARGET, look_back)
     return table.withColumn("phase", sv.phase_by_date("target_ts", train_until))
 
 

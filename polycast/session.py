@@ -51,6 +51,19 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def content_version(spark: SparkSession, path: str) -> str:
+    """Changes whenever a file at or below ``path`` is added, removed or rewritten."""
+    fs, hpath = _fs_path(spark, path)
+    folders, seen = [hpath], []
+    while folders:
+        for status in fs.listStatus(folders.pop()):
+            if status.isDirectory():
+                folders.append(status.getPath())
+            else:
+                seen.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+    return uuid.uuid5(uuid.NAMESPACE_URL, repr(sorted(seen))).hex
+
+
 def remove_own_path(spark: SparkSession, path: str) -> None:
     """Delete a folder this process created earlier in the same run."""
     fs, hpath = _fs_path(spark, path)

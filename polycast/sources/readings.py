@@ -62,6 +62,11 @@ def daily_series(spark: SparkSession, data_dir: str, columns: Sequence[str]) ->
     return latest_readings(session.read_table(spark, data_dir, "gauge_readings"), columns)
 
 
+def stored_version(spark: SparkSession, data_dir: str) -> str:
+    """Changes whenever the stored reading feed does."""
+    return session.content_version(spark, f"{data_dir.rstrip('/')}/gauge_readings.parquet")
+
+
 def upsert_daily(spark: SparkSession, batch: DataFrame, table_path: str) -> None:
     """Merge a batch of raw readings into the daily table at ``table_path``.
 

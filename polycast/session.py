@@ -51,6 +51,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def url_path(spark: SparkSession, path: str) -> str:
+    """The absolute path without its file system's name."""
+    fs, hpath = _fs_path(spark, path)
+    return fs.makeQualified(hpath).toUri().getPath().rstrip("/")
+
+
 def content_version(spark: SparkSession, path: str) -> str:
     """Changes whenever a file at or below ``path`` is added, removed or rewritten."""
     fs, hpath = _fs_path(spark, path)

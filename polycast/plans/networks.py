@@ -29,6 +29,11 @@ def _complete(df: DataFrame) -> F.Column:
     return ok
 
 
+def complete_samples(samples: DataFrame) -> DataFrame:
+    """The samples that have their label and every lag."""
+    return samples.where(_complete(samples))
+
+
 def fitting_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train-phase samples with mode1 roles, restricted to rows with the label and every lag."""
     sup = training.supervised_frame(spark, data_dir)

@@ -1,287 +1,155 @@
 """L2-logistic polynomial neurons for every input pair, fitted by Newton's method.
 
-Logistic regression has no fixed sufficient statistics, so each Newton step is one
-pass: every partition adds, per model, pair and family, the gradient and Hessian of
-the penalised log loss at the current weights, and a grouped sum combines them.
-Inputs are conditioned per model exactly as for the ridge fit and the penalty
-``(l2/2) * sum_{k>=1} w_k^2`` is mapped into those coordinates, so the optimum is the
-one of the raw basis.  Current weights reach the executors as a broadcast whose size
-is checked; beyond the limit the models are processed in groups.
+Logistic regression has no fixed sufficient statistics, so a fit passes over its rows several times.  The rows of
+one model are few (a daily series has one a day), its candidates many.  So work is spread by model and by chunk of
+input pairs: each task holds one model's rows, fits its pairs together and gives back finished candidates.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from polycast.operators import moments as mo
-from polycast.operators.network import conditioning
 
-N_G = 10
-TRI = [(a, b) for a in range(10) for b in range(a, 10)]
-MAX_BROADCAST_BYTES = 256 * 1024 * 1024
-PAIR_CHUNK = 128
-ROWS_PER_TASK = 50_000
-MAX_TASKS = 4096
 CLIP = 1e-15
+#: Input pairs that a task fits together.
+PAIR_CHUNK = 64
+#: A fit has converged when Newton's next step would lower the penalised loss by less than this share of it.
+SETTLED = 1e-13
+MOST_STEPS = 200
 
+CANDIDATE = ("i int, j int, family string, family_rank int, weights array<double>, train_err double, logloss_err double, "
+             "bias_err double, refit_weights array<double>, converged boolean")
 
-def _sigmoid(z):
-    return 0.5 * (1.0 + np.tanh(0.5 * z))
-
-
-def _pair_basis(u: np.ndarray, v: np.ndarray) -> np.ndarray:
-    """(rows, pairs, 10) basis of conditioned inputs."""
-    return np.stack([u ** a * v ** b for a, b in mo.MONOMIALS], axis=-1)
-
-
-def _width(families) -> int:
-    """Basis size of the widest family: only that many gradient and Hessian entries are summed."""
-    return max(mo.FAMILY_SIZE[f] for f in families)
-
-
-def _mapper(keys, families, weights_bc, mode):
-    """mode 'step': gradient/Hessian partial sums on train rows; 'score': log-loss sums per role."""
-    width = _width(families)
-
-    def run(batches):
-        table = weights_bc.value
-        for pdf in batches:
-            for gkey, g in pdf.groupby([*keys, "role"], sort=False):
-                gkey = gkey if isinstance(gkey, tuple) else (gkey,)
-                mkey, role = gkey[:-1], gkey[-1]
-                if mkey not in table:
-                    continue
-                x = np.stack(g["x"].to_numpy()).astype(float)
-                y = g["y"].to_numpy(dtype=float)
-                c = np.asarray(g["__c"].iloc[0], float)
-                s = np.asarray(g["__s"].iloc[0], float)
-                u = (x - c) / s
-                pi, pj = np.triu_indices(u.shape[1], 1)
-                w_all = table[mkey]  # (pairs, families, 10) conditioned weights
-                frames = []
-                for lo in range(0, len(pi), PAIR_CHUNK):
-                    sl = slice(lo, lo + PAIR_CHUNK)
-                    phi = _pair_basis(u[:, pi[sl]], u[:, pj[sl]])
-                    for f, fam in enumerate(families):
-                        d = mo.FAMILY_SIZE[fam]
-                        w = w_all[sl, f, :d]
-                        z = np.einsum("rpd,pd->rp", phi[:, :, :d], w)
-                        p = _sigmoid(z)
-                        out = {k: v for k, v in zip(keys, mkey)}
-                        out.update(i=pi[sl].astype(np.int32), j=pj[sl].astype(np.int32), family=fam,
-                                   role=role)
-                        if mode == "step":
-                            if role != "train":
-                                continue
-                            pt = np.ascontiguousarray(phi[:, :, :d].transpose(1, 2, 0))  # (pairs, d, rows)
-                            grad = np.matmul(pt, (p - y[:, None]).T[:, :, None])[:, :, 0]
-                            hess = np.matmul(pt * (p * (1 - p)).T[:, None, :], pt.transpose(0, 2, 1))
-                            for k in range(width):
-                                out[f"g{k}"] = grad[:, k] if k < d else 0.0
-                            for t, (a, b) in enumerate(TRI):
-                                if b < width:
-                                    out[f"h{t}"] = hess[:, a, b] if b < d else 0.0
-                            pc = np.clip(p, CLIP, 1 - CLIP)
-                            out["loss"] = -(y[:, None] * np.log(pc) + (1 - y[:, None]) * np.log(1 - pc)).sum(0)
-                        else:
-                            pc = np.clip(p, CLIP, 1 - CLIP)
-                            ll = -(y[:, None] * np.log(pc) + (1 - y[:, None]) * np.log(1 - pc))
-                            out.update(loss=ll.sum(0), rows=float(len(y)), positives=float(y.sum()))
-                        frames.append(pd.DataFrame(out))
-                if frames:
-                    yield pd.concat(frames, ignore_index=True)
-
-    return run
-
-
-def _schema(key_fields, mode, width=N_G):
-    fields = list(key_fields) + [T.StructField("i", T.IntegerType()), T.StructField("j", T.IntegerType()),
-                                 T.StructField("family", T.StringType()), T.StructField("role", T.StringType())]
-    if mode == "step":
-        fields += [T.StructField(f"g{k}", T.DoubleType()) for k in range(width)]
-        fields += [T.StructField(f"h{t}", T.DoubleType()) for t, (a, b) in enumerate(TRI) if b < width]
-        fields += [T.StructField("loss", T.DoubleType())]
-    else:
-        fields += [T.StructField(c, T.DoubleType()) for c in ("loss", "rows", "positives")]
-    return T.StructType(fields)
-
-
-def _penalties(cond_pdf: pd.DataFrame, keys, families, l2_of) -> dict:
-    """Per model: (pairs, families, 10, 10) penalty matrices in conditioned coordinates and T_inv."""
-    out = {}
-    for _, r in cond_pdf.iterrows():
-        mkey = tuple(r[k] for k in keys)
-        c, s = np.asarray(r["__c"], float), np.asarray(r["__s"], float)
-        pi, pj = np.triu_indices(len(c), 1)
-        tinv = mo.affine_matrix(-c[pi] / s[pi], 1 / s[pi], -c[pj] / s[pj], 1 / s[pj], 10)
-        l2 = float(l2_of[mkey])
-        pens = np.zeros((len(pi), len(families), 10, 10))
-        tinvs = np.zeros((len(pi), len(families), 10, 10))
-        for f, fam in enumerate(families):
-            d = mo.FAMILY_SIZE[fam]
-            lam = np.diag([0.0] + [l2] * (d - 1))
-            t = mo.affine_matrix(-c[pi] / s[pi], 1 / s[pi], -c[pj] / s[pj], 1 / s[pj], d)
-            pens[:, f, :d, :d] = np.einsum("pij,jk,plk->pil", t, lam, t)
-            tinvs[:, f, :d, :d] = t
-        out[mkey] = (pens, tinvs, pi, pj)
-        del tinv
-    return out
 
+def _sigmoid(z: np.ndarray) -> np.ndarray:
+    return 0.5 * (1.0 + np.tanh(0.5 * z))
 
-def layer_logistic(rows: DataFrame, keys: list[str], inputs: str, families: list[str], l2=None,
-                   max_iter: int = 60, tol: float = 1e-9, row_id: str | None = None,
-                   cond: DataFrame | None = None) -> DataFrame:
-    """Logistic fits of every input pair and family per model, with their log-loss errors.
 
-    Returns keys, i, j, family, family_rank, weights (raw basis), logloss_err (validate
-    rows) and train_err (the same measure on train rows).  ``row_id`` names a column
-    unique per row within a model; it spreads a model's rows, copies included, over
-    tasks (without it the row's values are hashed).
-    """
-    spark = rows.sparkSession
-    l2 = l2 if l2 is not None else F.col("__l2")
-    complete = F.forall(inputs, lambda x: x.isNotNull() & ~F.isnan(x))
-    spread = F.xxhash64(F.col(row_id)) if row_id else F.xxhash64(F.col(inputs), F.col("y"), F.col("role"))
-    fit = rows.where(F.col("role").isin("train", "validate") & F.col("y").isNotNull() & complete).select(
-        *keys, "role", F.col(inputs).alias("x"), "y", l2.alias("__l2"), spread.alias("__spread"))
-    # a model needs both classes among train rows and rows in both roles
-    ok = fit.groupBy(*keys).agg(F.count_if(F.col("role") == "validate").alias("nv"),
-                                F.count_if(F.col("role") == "train").alias("nt"),
-                                F.count_distinct(F.when(F.col("role") == "train", F.col("y"))).alias("nc"),
-                                F.first("__l2").alias("__l2"))
-    ok = ok.where((F.col("nv") > 0) & (F.col("nt") > 0) & (F.col("nc") == 2))
-    fit = fit.join(ok.select(*keys), keys, "left_semi")
-    if cond is None:
-        cond = conditioning(fit, keys, "x", fit.agg(F.max(F.size("x"))).first()[0] or 0)
-    cond_pdf = cond.join(ok.select(*keys, "__l2", "nv", "nt"), keys).toPandas()
-    key_fields = [f for f in rows.schema.fields if f.name in keys]
-    if cond_pdf.empty:
-        return spark.createDataFrame([], T.StructType(key_fields + _out_fields()))
-    l2_of = {tuple(r[k] for k in keys): r["__l2"] for _, r in cond_pdf.iterrows()}
-    # Every partition emits partial sums for all candidates of the models it holds, so rows
-    # are grouped by model: a model's rows are cut into chunks of about ROWS_PER_TASK by a
-    # hash of the row id, and (model, chunk) is the partitioning key.  The partial sums then
-    # grow with models x candidates x chunks, not with partitions x all candidates, and a
-    # model holding a large share of the rows still spreads over many tasks.
-    sizes = cond_pdf[keys].copy()
-    sizes["__chunks"] = (-(-(cond_pdf["nv"] + cond_pdf["nt"]) // ROWS_PER_TASK)).clip(lower=1).astype("int64")
-    n_parts = max(1, min(int(sizes["__chunks"].sum()), MAX_TASKS))
-    chunk_of = spark.createDataFrame(sizes.itertuples(index=False, name=None),
-                                     T.StructType(key_fields + [T.StructField("__chunks", T.LongType())]))
-    with_chunk = fit.join(F.broadcast(chunk_of) if len(sizes) <= 1_000_000 else chunk_of, keys).withColumn(
-        "__chunk", F.pmod(F.col("__spread"), F.col("__chunks")))
-    joined = with_chunk.join(cond, keys).repartition(n_parts, *keys, "__chunk").drop(
-        "__spread", "__chunks", "__chunk").cache()
-    pen = _penalties(cond_pdf, keys, families, l2_of)
-    weights = {m: np.zeros((len(v[2]), len(families), 10)) for m, v in pen.items()}
-    per_model = next(iter(weights.values())).nbytes
-    group_size = max(1, int(MAX_BROADCAST_BYTES // max(per_model, 1)))
-    models = list(weights)
-    for start in range(0, len(models), group_size):
-        chunk = models[start:start + group_size]
-        part = joined.join(spark.createDataFrame([tuple(m) for m in chunk], T.StructType(key_fields)), keys,
-                           "left_semi")
-        _newton(spark, part, keys, families, key_fields, {m: weights[m] for m in chunk}, pen, max_iter, tol)
-    scores = _score(spark, joined, keys, families, key_fields, weights)
-    joined.unpersist()
-    return _candidates(spark, keys, families, key_fields, weights, pen, scores)
+def log_loss(p: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Summed over the last axis."""
+    p = np.clip(p, CLIP, 1 - CLIP)
+    return -(np.log(p) @ y + np.log1p(-p) @ (1 - y))
 
 
-def _newton(spark, part, keys, families, key_fields, weights, pen, max_iter, tol):
-    """Newton's method on the penalised log loss, all candidates of ``weights`` together.
+def newton(phi: np.ndarray, y: np.ndarray, penalty: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Weights that minimise log loss plus half their penalty, and whether each fit converged.
 
-    Every pass returns the gradient, Hessian and loss at the current weights.  A step
-    that raised the penalised loss is taken back and retried at half its length, so
-    candidates whose optimum lies far out (few, nearly separable rows) still converge
-    quadratically instead of creeping towards it under a fixed step cap.
+    ``phi`` is (fits, terms, rows), ``penalty`` (fits, terms, terms).  A step that raises the loss is halved until it
+    does not.  Fits that have converged take no part in later steps.
     """
-    width = _width(families)
-    cols = [f"g{k}" for k in range(width)] + [f"h{t}" for t, (a, b) in enumerate(TRI) if b < width] + ["loss"]
-    state = {}  # (model, family) -> (accepted weights, their objective, last step)
-    for _ in range(max_iter):
-        bc = spark.sparkContext.broadcast(weights)
-        sums = part.mapInPandas(_mapper(keys, families, bc, "step"), _schema(key_fields, "step", width)).groupBy(
-            *keys, "i", "j", "family").agg(*[F.sum(c).alias(c) for c in cols]).toPandas()
-        bc.unpersist()
-        pending = 0
-        for mkey, g in sums.groupby(keys, sort=False):
-            mkey = mkey if isinstance(mkey, tuple) else (mkey,)
-            pens, _, pi, pj = pen[mkey]
-            index = {(a, b): n for n, (a, b) in enumerate(zip(pi, pj))}
-            w = weights[mkey]
-            for f, fam in enumerate(families):
-                d = mo.FAMILY_SIZE[fam]
-                gf = g[g["family"] == fam]
-                rows_ = np.array([index[(a, b)] for a, b in zip(gf["i"], gf["j"])], dtype=int)
-                grad = gf[[f"g{k}" for k in range(d)]].to_numpy()
-                hess = np.zeros((len(gf), d, d))
-                for t, (a, b) in enumerate(TRI):
-                    if a < d and b < d:
-                        hess[:, a, b] = gf[f"h{t}"].to_numpy()
-                        hess[:, b, a] = gf[f"h{t}"].to_numpy()
-                pm = pens[rows_, f, :d, :d]
-                wf = w[rows_, f, :d].copy()
-                obj = gf["loss"].to_numpy() + 0.5 * np.einsum("pi,pij,pj->p", wf, pm, wf)
-                prev_w, prev_obj, prev_step = state.get((mkey, f), (None, None, None))
-                if prev_w is None:
-                    prev_w, prev_obj = wf.copy(), np.full(len(wf), np.inf)
-                    prev_step = np.zeros_like(wf)
-                else:
-                    prev_w, prev_obj, prev_step = prev_w[rows_], prev_obj[rows_], prev_step[rows_]
-                worse = ~(obj <= prev_obj + 1e-12 * np.abs(prev_obj))
-                worse &= np.isfinite(prev_obj)
-                step = mo._solve(hess + pm, grad + np.einsum("pij,pj->pi", pm, wf))
-                # accepted: a full Newton step from here; rejected: half the last step from the accepted point
-                half = 0.5 * prev_step
-                new_step = np.where(worse[:, None], half, step)
-                base = np.where(worse[:, None], prev_w, wf)
-                keep_obj = np.where(worse, prev_obj, obj)
-                new_step = np.where(np.isfinite(new_step), new_step, 0.0)
-                w[rows_, f, :d] = base - new_step
-                full_w = np.zeros((len(pi), d))
-                full_obj = np.full(len(pi), np.inf)
-                full_step = np.zeros((len(pi), d))
-                full_w[rows_], full_obj[rows_], full_step[rows_] = base, keep_obj, new_step
-                state[(mkey, f)] = (full_w, full_obj, full_step)
-                pending += int(np.sum(np.max(np.abs(new_step), axis=1) >= tol)) if len(new_step) else 0
-        if pending == 0:
+    fits, terms, _ = phi.shape
+    weights, done = np.zeros((fits, terms)), np.zeros(fits, bool)
+    at = np.arange(fits)
+
+    def loss(w: np.ndarray, of: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        z = np.matmul(w[:, None, :], phi[of])[:, 0]
+        # log(1 + exp(z)) - y z, exact for large z too
+        return np.logaddexp(0, z).sum(axis=1) - z @ y + 0.5 * np.einsum("pi,pij,pj->p", w, penalty[of], w), _sigmoid(z)
+
+    now, p = loss(weights, at)
+    for _ in range(MOST_STEPS):
+        w = weights[at]
+        slope = np.matmul(phi[at], (p - y)[:, :, None])[:, :, 0] + np.einsum("pij,pj->pi", penalty[at], w)
+        steep = np.matmul(phi[at] * (p * (1 - p))[:, None, :], phi[at].transpose(0, 2, 1)) + penalty[at]
+        step = mo._solve(steep, slope)
+        step = np.where(np.isfinite(step), step, 0.0)
+        gain = np.einsum("pi,pi->p", step, slope)
+        size, wanting = np.ones(len(at)), np.ones(len(at), bool)
+        after, p_after = now.copy(), p.copy()
+        while wanting.any() and size.max() > 1e-10:
+            k = np.flatnonzero(wanting)
+            value, chance = loss(w[k] - size[k, None] * step[k], at[k])
+            good = value <= now[k] + SETTLED * (1 + np.abs(now[k]))
+            after[k[good]], p_after[k[good]] = value[good], chance[good]
+            wanting[k[good]] = False
+            size[k[~good]] /= 2
+        size[wanting] = 0
+        weights[at] = w - size[:, None] * step
+        settled = gain <= SETTLED * (1 + np.abs(now))
+        done[at[settled]] = True
+        left = ~settled & (size > 0)
+        at, now, p = at[left], after[left], p_after[left]
+        if not len(at):
             break
+    return weights, done
 
 
-def _score(spark, joined, keys, families, key_fields, weights):
-    bc = spark.sparkContext.broadcast(weights)
-    out = joined.mapInPandas(_mapper(keys, families, bc, "score"), _schema(key_fields, "score")).groupBy(
-        *keys, "i", "j", "family", "role").agg(F.sum("loss").alias("loss"), F.sum("rows").alias("rows"),
-                                               F.sum("positives").alias("positives")).toPandas()
-    bc.unpersist()
-    return out
-
+def pair_candidates(x: np.ndarray, y: np.ndarray, train: np.ndarray, pairs: np.ndarray, families: list[str], l2: float,
+                    every_criterion: bool = False) -> pd.DataFrame:
+    """Logistic fits of the given input pairs (two rows of column numbers) and every family, in the layout CANDIDATE.
 
-def _out_fields():
-    return [T.StructField("i", T.IntegerType()), T.StructField("j", T.IntegerType()),
-            T.StructField("family", T.StringType()), T.StructField("family_rank", T.IntegerType()),
-            T.StructField("weights", T.ArrayType(T.DoubleType())), T.StructField("logloss_err", T.DoubleType()),
-            T.StructField("train_err", T.DoubleType())]
-
-
-def _candidates(spark, keys, families, key_fields, weights, pen, scores):
-    recs = []
-    err = {}
-    for _, r in scores.iterrows():
-        mkey = tuple(r[k] for k in keys)
-        val = (r["loss"] / r["rows"]) / r["positives"] if r["positives"] > 0 else None
-        err[(mkey, int(r["i"]), int(r["j"]), r["family"], r["role"])] = val
-    for mkey, w in weights.items():
-        _, tinvs, pi, pj = pen[mkey]
-        for f, fam in enumerate(families):
-            d = mo.FAMILY_SIZE[fam]
-            raw = np.einsum("pji,pj->pi", tinvs[:, f, :d, :d], w[:, f, :d])
-            for n in range(len(pi)):
-                a, b = int(pi[n]), int(pj[n])
-                recs.append((*mkey, a, b, fam, mo.FAMILIES.index(fam), [float(v) for v in raw[n]],
-                             err.get((mkey, a, b, fam, "validate")), err.get((mkey, a, b, fam, "train"))))
-    return spark.createDataFrame(recs, T.StructType(key_fields + _out_fields()))
+    ``train`` marks the rows to fit on; the others validate.  Weights are in the basis of the raw inputs, on which the
+    penalty acts.  ``every_criterion`` adds the bias error, between the fits on either side, and the weights fitted
+    on both sides together.
+    """
+    scale = x.std(axis=0)
+    center, scale = x.mean(axis=0), np.where(scale > 0, scale, 1.0)
+    scaled = (x - center) / scale
+    i, j = pairs
+    whole = np.ascontiguousarray(mo.basis(scaled[:, i].T, scaled[:, j].T).transpose(0, 2, 1))
+    found = []
+    for family in families:
+        terms = mo.FAMILY_SIZE[family]
+        phi = whole[:, :terms]
+        back = mo.affine_matrix(-center[i] / scale[i], 1 / scale[i], -center[j] / scale[j], 1 / scale[j], terms)
+        penalty = np.einsum("pij,jk,plk->pil", back, np.diag([0.0] + [l2] * (terms - 1)), back)
+
+        def raw(w: np.ndarray) -> list[np.ndarray]:
+            return list(np.einsum("pji,pj->pi", back, w))
+
+        def chances(w: np.ndarray) -> np.ndarray:
+            return _sigmoid(np.matmul(w[:, None, :], phi)[:, 0])
+
+        weights, converged = newton(phi[:, :, train], y[train], penalty)
+        p = chances(weights)
+        errors = {}
+        for name, side in (("train_err", train), ("logloss_err", ~train)):
+            positives = y[side].sum()
+            errors[name] = log_loss(p[:, side], y[side]) / side.sum() / positives if positives else None
+        frame = pd.DataFrame({"i": i, "j": j, "family": family, "family_rank": mo.FAMILIES.index(family), "weights": raw(weights),
+                              **errors, "bias_err": None, "refit_weights": None, "converged": converged})
+        if every_criterion:
+            other = newton(phi[:, :, ~train], y[~train], penalty)[0]
+            frame["bias_err"] = ((p - chances(other)) ** 2).sum(axis=1) / (y**2).sum()
+            frame["refit_weights"] = raw(newton(phi, y, penalty)[0])
+        found.append(frame)
+    return pd.concat(found, ignore_index=True)
+
+
+def can_fit(y: np.ndarray, train: np.ndarray) -> bool:
+    """Whether there are both classes to fit on and rows to validate with."""
+    return 0 < y[train].sum() < train.sum() and not train.all()
+
+
+def layer_logistic(rows: DataFrame, keys: list[str], inputs: str, families: list[str], l2: Column | None = None,
+                   row_id: str | None = None, cond: DataFrame | None = None, every_criterion: bool = False) -> DataFrame:
+    """Logistic fits of every input pair and family per model, with their errors: keys and CANDIDATE.
+
+    logloss_err is the mean log loss of the validate rows over their number of positives (NULL if none), train_err the
+    same for train rows.  Models without validate rows, or with one class to fit on, give none.  ``converged`` is
+    false for the few fits that 200 steps did not finish; their weights are the best found.  ``row_id`` and ``cond``
+    are taken as :func:`polycast.operators.network.fit` gives them, but not needed.
+    """
+    complete = F.forall(inputs, lambda x: x.isNotNull() & ~F.isnan(x))
+    chunks = F.ceil(F.size(inputs) * (F.size(inputs) - 1) / (2 * PAIR_CHUNK)).cast("int")
+    fit = rows.where(F.col("role").isin("train", "validate") & F.col("y").isNotNull() & complete & (F.size(inputs) > 1)).select(
+        *keys, F.explode(F.sequence(F.lit(0), chunks - 1)).alias("__chunk"), (F.col("role") == "train").alias("__train"),
+        F.col(inputs).alias("x"), "y", (F.col("__l2") if l2 is None else l2).cast("double").alias("__l2"))
+    schema = T.StructType([f for f in rows.schema.fields if f.name in keys] + T._parse_datatype_string(CANDIDATE).fields)
+
+    def solve(pdf: pd.DataFrame) -> pd.DataFrame:
+        x, y, train = np.stack(pdf["x"]).astype(float), pdf["y"].to_numpy(float), pdf["__train"].to_numpy(bool)
+        if not can_fit(y, train):
+            return pd.DataFrame(columns=schema.names)
+        first = int(pdf["__chunk"].iloc[0]) * PAIR_CHUNK
+        pairs = np.array(np.triu_indices(x.shape[1], 1))[:, first : first + PAIR_CHUNK]
+        out = pair_candidates(x, y, train, pairs, families, float(pdf["__l2"].iloc[0]), every_criterion)
+        return out.assign(**{k: pdf[k].iloc[0] for k in keys})[schema.names]
+
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return fit.repartition(tasks, *keys, "__chunk").groupBy(*keys, "__chunk").applyInPandas(solve, schema)

@@ -357,8 +357,9 @@ def fit(samples: DataFrame, keys: Sequence[str], features: Sequence[str], label:
                                      refit=criterion == "bias_retrain")
             err = criterion_error(criterion)
         else:
-            cands = classifier(live, keys, "inputs", families, cond=cond, row_id=rid)
-            err = F.col("logloss_err")
+            cands = classifier(live, keys, "inputs", families, cond=cond, row_id=rid,
+                               every_criterion=criterion != "validate").withColumnRenamed("logloss_err", "validate_err")
+            err = criterion_error(criterion)
         # Sums add up in varying order; twelve digits keep ties ties in the ranking and the stop rule.
         cands = cands.withColumn("err", F.format_string("%.11e", err).cast("double")).withColumn("layer", F.lit(t))
         kinds = select_best(cands, keys, k)
@@ -369,9 +370,9 @@ def fit(samples: DataFrame, keys: Sequence[str], features: Sequence[str], label:
             prev = F.when(F.col("__admix"), F.col("n_prev")).otherwise(F.lit(1 << 30))
             k1, i1 = _inputs_of(prev, F.col("i"))
             k2, i2 = _inputs_of(prev, F.col("j"))
-        errs_cols = [c for c in ("train_err", "validate_err", "bias_err", "logloss_err") if c in kinds.columns]
+        errs_cols = ["train_err", "validate_err", "bias_err"]
         refit_col = F.col("refit_weights") if "refit_weights" in kinds.columns else F.lit(None).cast("array<double>")
-        in_force = F.col("refit_weights") if criterion == "bias_retrain" and classifier is None else F.col("weights")
+        in_force = F.col("refit_weights") if criterion == "bias_retrain" else F.col("weights")
         neuron_path, neurons_t = session.store(kinds.select(
             *keys, "layer", "neuron", "family", k1.alias("in1_kind"), i1.cast("int").alias("in1_idx"),
             k2.alias("in2_kind"), i2.cast("int").alias("in2_idx"), "i", "j",

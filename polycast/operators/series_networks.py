@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from polycast import session
+from polycast.operators import logistic
 from polycast.operators import moments as mo
 from polycast.operators import network as nw
 
@@ -32,35 +33,47 @@ def _value(u: np.ndarray, v: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return sum(w * t for w, t in zip(weights, terms)) + np.zeros(len(u))
 
 
-def _survivors(x: np.ndarray, y: np.ndarray, roles: np.ndarray, l2: float, k: int,
-               params: nw.NetworkParams) -> pd.DataFrame:
+def _ridge_candidates(x: np.ndarray, y: np.ndarray, train: np.ndarray, families: list[str], l2: float, refit: bool) -> pd.DataFrame:
+    scale = x.std(axis=0)
+    center, scale = x.mean(axis=0), np.where(scale > 0, scale, 1.0)
+    sums = [mo.pair_moments({}, "", x[s], y[s], center, scale, mo.needed_moments(families)) for s in (train, ~train)]
+    return pd.concat([pd.DataFrame({
+        "i": sums[0]["i"], "j": sums[0]["j"], "family": rec["family"], "family_rank": mo.FAMILIES.index(rec["family"]),
+        "weights": list(rec["weights"]), "refit_weights": list(rec["refit_weights"]) if refit else None,
+        **{c: rec[c] for c in ("train_err", "validate_err", "bias_err")}})
+        for rec in mo.ridge_candidates(*sums, families, l2, refit=refit)], ignore_index=True)
+
+
+def _logistic_candidates(x: np.ndarray, y: np.ndarray, train: np.ndarray, families: list[str], l2: float,
+                         every_criterion: bool) -> pd.DataFrame:
+    pairs = np.array(np.triu_indices(x.shape[1], 1))
+    chunks = [pairs[:, n : n + logistic.PAIR_CHUNK] for n in range(0, pairs.shape[1], logistic.PAIR_CHUNK)]
+    return pd.concat([logistic.pair_candidates(x, y, train, c, families, l2, every_criterion) for c in chunks],
+                     ignore_index=True).rename(columns={"logloss_err": "validate_err"}).drop(columns="converged")
+
+
+def _survivors(x: np.ndarray, y: np.ndarray, roles: np.ndarray, l2: float, k: int, params: nw.NetworkParams,
+               classifier: bool) -> pd.DataFrame:
     """The k best neurons over all pairs of complete input columns, in rank order."""
-    families, criterion = params.families(), params.criterion()
-    known = np.isfinite(y) & ~np.isnan(x).any(axis=1)
-    sides = [known & (roles == role) for role in ("train", "validate")]
-    if x.shape[1] < 2 or not all(s.any() for s in sides):
+    criterion = params.criterion()
+    fitted = np.isfinite(y) & ~np.isnan(x).any(axis=1) & np.isin(roles, ("train", "validate"))
+    train = roles[fitted] == "train"
+    if x.shape[1] < 2 or not train.any() or train.all() or (classifier and not logistic.can_fit(y[fitted], train)):
         return pd.DataFrame()
-    fitted = sides[0] | sides[1]
-    scale = x[fitted].std(axis=0)
-    center, scale = x[fitted].mean(axis=0), np.where(scale > 0, scale, 1.0)
-    train, validate = (mo.pair_moments({}, "", x[s], y[s], center, scale, mo.needed_moments(families)) for s in sides)
-    refit = criterion == "bias_retrain"
-    found = []
-    for rec in mo.ridge_candidates(train, validate, families, l2, refit=refit):
-        found.append(pd.DataFrame({
-            "i": train["i"], "j": train["j"], "family": rec["family"], "family_rank": mo.FAMILIES.index(rec["family"]),
-            "weights": list(rec["refit_weights"] if refit else rec["weights"]),
-            "refit_weights": list(rec["refit_weights"]) if refit else None,
-            **{c: rec[c] for c in ("train_err", "validate_err", "bias_err")}}))
-    cands = pd.concat(found, ignore_index=True)
+    if classifier:
+        cands = _logistic_candidates(x[fitted], y[fitted], train, params.families(), l2, criterion != "validate")
+    else:
+        cands = _ridge_candidates(x[fitted], y[fitted], train, params.families(), l2, criterion == "bias_retrain")
+    if criterion == "bias_retrain":
+        cands["weights"] = cands["refit_weights"]
     by = {"validate": cands["validate_err"], "validate_bias": (cands["validate_err"] + cands["bias_err"]) / 2}
     # twelve digits keep ties ties
-    cands["err"] = [float(f"{e:.11e}") for e in by.get(criterion, cands["bias_err"])]
+    cands["err"] = [float(f"{e:.11e}") for e in by.get(criterion, cands["bias_err"]).astype(float)]
     best = cands[np.isfinite(cands["err"])].sort_values(["err", "i", "j", "family_rank"]).head(k)
     return best.drop(columns="family_rank").reset_index(drop=True)
 
 
-def _trainer(keys: list[str], rid: str, k: int, params: nw.NetworkParams):
+def _trainer(keys: list[str], rid: str, k: int, params: nw.NetworkParams, classifier: bool = False):
     max_layers = int(np.ceil(params.max_layer_count))
     rule = (params.max_layer_count, params.criterion_minimum_width, params.stop_train_epsilon_condition)
 
@@ -69,12 +82,13 @@ def _trainer(keys: list[str], rid: str, k: int, params: nw.NetworkParams):
         l2, admix = float(pdf["__l2"].iloc[0]), bool(pdf["__admix"].iloc[0])
         x, n_prev, errs, neurons, tops = x0, 0, [], [], []
         for layer in range(max_layers):
-            best = _survivors(x, y, roles, l2, k, params)
+            best = _survivors(x, y, roles, l2, k, params, classifier)
             if best.empty:
                 break
             with np.errstate(over="ignore", invalid="ignore"):  # far-off rows may leave the range of doubles
                 out = np.stack([_value(x[:, i], x[:, j], w) for i, j, w in zip(best["i"], best["j"], best["weights"])],
                                axis=1)
+                out = 1 / (1 + np.exp(-out)) if classifier else out
             for side, column in (("in1", "i"), ("in2", "j")):
                 best[f"{side}_kind"] = np.where(best[column] < n_prev, "neuron", "feature")
                 best[f"{side}_idx"] = np.where(best[column] < n_prev, best[column], best[column] - n_prev)
@@ -101,10 +115,10 @@ def _trainer(keys: list[str], rid: str, k: int, params: nw.NetworkParams):
 
 def fit(samples: DataFrame, keys: Sequence[str], features: Sequence[str], label: str, row_id: str,
         params: nw.NetworkParams = nw.NetworkParams(), l2: Column | None = None,
-        admix: Column | None = None) -> nw.Network:
+        admix: Column | None = None, classifier: bool = False) -> nw.Network:
     """Fit one network per distinct ``keys`` value, each in one task.
 
-    Takes and returns what :func:`polycast.operators.network.fit` does; ``row_id`` is unique within a model.
+    ``classifier`` fits logistic neurons to labels 0 and 1; their validate_err is a log loss.  Otherwise takes and returns what :func:`polycast.operators.network.fit` does; ``row_id`` is unique within a model.
     """
     keys, features = list(keys), list(features)
     l2 = l2 if l2 is not None else F.lit(float(params.l2))
@@ -123,7 +137,7 @@ def fit(samples: DataFrame, keys: Sequence[str], features: Sequence[str], label:
     tasks = max(rows.sparkSession.sparkContext.defaultParallelism,
                 int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     trained = session.materialize(data.repartition(tasks, *keys).groupBy(*keys).applyInPandas(
-        _trainer(keys, row_id, params.survivors(len(features)), params), schema), "net_trained")
+        _trainer(keys, row_id, params.survivors(len(features)), params, classifier), schema), "net_trained")
     final = trained.select(*keys, "n_trained", "best_layer", "errs", "fitted")
     neurons = trained.select(*keys, F.inline("neurons"))
     net = nw.Network(keys=keys, features=features, params=params, models=scaling.join(final.drop("fitted"), keys),

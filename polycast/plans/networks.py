@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from polycast import session
+from polycast.operators import logistic
 from polycast.operators import moments as mo
 from polycast.operators import network as nw
 from polycast.operators import series_networks
@@ -366,41 +367,54 @@ def classifier_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_roles.join(classes, KEYS)
 
 
-def pairwise_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """L2 logistic polynomial of every lag pair and family per station on the rise/fall code."""
-    from polycast.operators import logistic
+def _logistic_layer(spark: SparkSession, data_dir: str, families: list[str], every_criterion: bool = False) -> DataFrame:
+    """Logistic candidates of every lag pair per station, with the names of their features."""
     rows = classifier_rows(spark, data_dir).where(F.col("role").isin("train", "validate"))
-    rows = rows.where(_complete(rows)).select(*KEYS, "target_ts", "role", F.col("code").alias("y"),
-                                              F.array(*[F.col(c) for c in FEATURES]).alias("inputs"),
-                                              F.lit(FIRST_LAYER_L2).alias("__l2"))
-    cands = logistic.layer_logistic(rows, KEYS, "inputs", mo.FAMILIES, row_id="target_ts")
+    rows = rows.where(_complete(rows)).select(*KEYS, "role", F.col("code").alias("y"), F.array(*[F.col(c) for c in FEATURES]).alias("inputs"))
     names = F.array(*[F.lit(c) for c in FEATURES])
-    return cands.select(*KEYS, F.element_at(names, F.col("i") + 1).alias("feature_a"),
-                        F.element_at(names, F.col("j") + 1).alias("feature_b"), "family", "weights", "logloss_err")
+    return logistic.layer_logistic(rows, KEYS, "inputs", families, F.lit(FIRST_LAYER_L2), every_criterion=every_criterion).select(
+        "*", F.element_at(names, F.col("i") + 1).alias("feature_a"), F.element_at(names, F.col("j") + 1).alias("feature_b"))
 
 
-_CLASSIFIERS: dict = {}
+def pairwise_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """L2 logistic polynomial of every lag pair and family per station on the rise/fall code."""
+    return _logistic_layer(spark, data_dir, mo.FAMILIES).select(*KEYS, "feature_a", "feature_b", "family", "weights", "logloss_err")
 
-# The station classifier jobs train at most three layers.  Each logistic layer is a
-# Newton iteration of about fifteen passes over the rows, so the estimator's 50-layer
-# default (which exact error ties between admixed layers usually reach) is left to
-# callers who pass their own NetworkParams.
-CLASSIFIER_PARAMS = nw.NetworkParams(max_layer_count=3)
+
+def classifier_criteria(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First-layer neurons of each station's classifier under each selection criterion, with the weights then in force.
+
+    'validate' ranks by log loss on the validate samples, 'bias' and 'bias_retrain' by how far fits on either role
+    disagree, 'validate_bias' by the mean of the two.  'bias_retrain' puts the weights fitted on both roles in force.
+    Stations where a role lacks a class give no rows.
+    """
+    both_classes = classifier_rows(spark, data_dir)
+    both_classes = both_classes.where(_complete(both_classes) & F.col("role").isin("train", "validate")).groupBy(*KEYS).agg(
+        F.count_distinct("role", "code").alias("__kinds")).where("__kinds = 4").select(*KEYS)
+    cands = session.materialize(_logistic_layer(spark, data_dir, mo.FAMILIES, every_criterion=True).withColumnRenamed(
+        "logloss_err", "validate_err").join(both_classes, KEYS, "left_semi"), "criteria")
+    criteria = F.explode(F.array(*[F.struct(F.lit(c).alias("criterion"), nw.criterion_error(c).alias("err"))
+                                   for c in ("validate", "bias", "validate_bias", "bias_retrain")])).alias("__c")
+    weights = F.when(F.col("criterion") == "bias_retrain", F.col("refit_weights")).otherwise(F.col("weights"))
+    best = nw.select_best(cands.select("*", criteria).select("*", "__c.*"), [*KEYS, "criterion"], len(FEATURES))
+    return best.select(*KEYS, "criterion", F.col("neuron").cast("int").alias("neuron"), "feature_a", "feature_b", "family", "err",
+                       weights.alias("weights"))
+
+
+_CLASSIFIERS: dict = {}
 
 
-def fit_station_classifiers(spark: SparkSession, data_dir: str, params: nw.NetworkParams = CLASSIFIER_PARAMS):
-    """Fit one binary network classifier per station on the rise/fall code, once per session.
+def fit_station_classifiers(spark: SparkSession, data_dir: str, params: nw.NetworkParams = nw.NetworkParams()):
+    """Fit one binary network classifier per station on the rise/fall code, once per session and state of the readings.
 
     Every neuron is an L2 logistic polynomial of its two inputs, so each layer's output
     is a probability; layers are ranked by validation log loss divided by the number of
     positives, under the same stop rule and admixing as the regressor.
     """
-    from polycast.operators import logistic
     key = (spark.sparkContext.applicationId, readings.stored_version(spark, data_dir), params)
     if key not in _CLASSIFIERS:
-        rows = classifier_rows(spark, data_dir)
-        net = nw.fit(rows, KEYS, FEATURES, "code", params, row_id="target_ts", classifier=logistic.layer_logistic)
-        _CLASSIFIERS[key] = (net, rows)
+        rows = session.materialize(classifier_rows(spark, data_dir), "classifier_rows")
+        _CLASSIFIERS[key] = (series_networks.fit(rows, KEYS, FEATURES, "code", "target_ts", params, classifier=True), rows)
     return _CLASSIFIERS[key]
 
 

@@ -61,3 +61,57 @@ def test_classifier_network_holds_out_and_scores_from_tables(spark):
     both = m.merge(again, on=["model", "rid"], suffixes=("", "_tables"))
     assert len(both) == len(m)
     assert np.allclose(both.prediction, both.prediction_tables, atol=1e-12)
+
+
+def _slope(phi, y, w, l2=0.5):
+    return phi.T @ (1 / (1 + np.exp(-phi @ w)) - y) + l2 * np.r_[0.0, w[1:]]
+
+
+def test_every_criterion_comes_from_fits_at_their_optimum():
+    rng = np.random.default_rng(9)
+    x = rng.normal(size=(90, 3)) * [1, 4, 0.3] + [0, 20, 1]
+    y = (x[:, 0] + rng.normal(size=90) > 0).astype(float)
+    train = np.arange(90) % 3 > 0
+    found = logistic.pair_candidates(x, y, train, np.array(np.triu_indices(3, 1)), mo.FAMILIES, 0.5, every_criterion=True)
+    assert found["converged"].all() and len(found) == 12
+    for r in found.itertuples():
+        phi = mo.basis(x[:, r.i], x[:, r.j])[:, :mo.FAMILY_SIZE[r.family]]
+        size = np.abs(phi).sum(axis=0)
+        assert (np.abs(_slope(phi[train], y[train], r.weights)) < 1e-7 * size).all()
+        assert (np.abs(_slope(phi, y, r.refit_weights)) < 1e-7 * size).all()
+        if r.family == "linear":
+            w = np.zeros(3)
+            for _ in range(50):
+                p = 1 / (1 + np.exp(-phi[~train] @ w))
+                steep = (phi[~train].T * (p * (1 - p))) @ phi[~train] + np.diag([0, 0.5, 0.5])
+                w = w - np.linalg.solve(steep, _slope(phi[~train], y[~train], w))
+            gap = 1 / (1 + np.exp(-phi @ r.weights)) - 1 / (1 + np.exp(-phi @ w))
+            assert np.isclose(r.bias_err, (gap**2).sum() / y.sum(), rtol=1e-7)
+            p = 1 / (1 + np.exp(-phi[~train] @ r.weights))
+            loss = -np.where(y[~train] > 0, np.log(p), np.log(1 - p)).mean() / y[~train].sum()
+            assert np.isclose(r.logloss_err, loss, rtol=1e-9)
+
+
+def test_few_separable_rows_converge():
+    x = np.array([[1.0, 2, 3], [2, 4, 7], [3, 5, 11], [4, 9, 1]]) * 100
+    found = logistic.pair_candidates(x, np.array([0.0, 0, 1, 1]), np.array([True, False, True, True]), np.array([[0, 1], [1, 2]]), mo.FAMILIES, 0.5)
+    assert found["converged"].all() and np.isfinite(np.concatenate(found["weights"])).all()
+
+
+def test_classifier_networks_of_series_equal_those_spread_over_tasks(spark):
+    from polycast.operators import network as nw
+    from polycast.operators import series_networks
+
+    rng = np.random.default_rng(12)
+    x = rng.normal(size=(200, 4))
+    y = (x[:, 0] * x[:, 1] + 0.5 * x[:, 2] + 0.3 * rng.normal(size=200) > 0).astype(float)
+    rows = [(1, n, ("train", "validate", "test")[n % 3], *map(float, x[n]), float(y[n])) for n in range(200)]
+    frame = spark.createDataFrame(rows, "model int, rid int, role string, a double, b double, c double, d double, y double")
+    for criterion in ("validate_bias", "bias_retrain"):
+        params = nw.NetworkParams(max_layer_count=2, criterion_type=criterion)
+        spread = nw.fit(frame, ["model"], list("abcd"), "y", params, row_id="rid", classifier=logistic.layer_logistic)
+        whole = series_networks.fit(frame, ["model"], list("abcd"), "y", "rid", params, classifier=True)
+        a, b = ([(r.layer, r.neuron, r.i, r.j) for r in n.neurons.orderBy("layer", "neuron").collect()] for n in (spread, whole))
+        assert a == b
+        a, b = (n.scored.orderBy("rid").toPandas()["prediction"] for n in (spread, whole))
+        assert np.allclose(a, b, atol=1e-8)

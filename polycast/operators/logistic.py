@@ -87,6 +87,8 @@ def pair_candidates(x: np.ndarray, y: np.ndarray, train: np.ndarray, pairs: np.n
     penalty acts.  ``every_criterion`` adds the bias error, between the fits on either side, and the weights fitted
     on both sides together.
     """
+    if set(families) & set(mo.SHAPES):
+        raise ValueError("logistic neurons are polynomials; gauss and sigmoid neurons are for regression")
     scale = x.std(axis=0)
     center, scale = x.mean(axis=0), np.where(scale > 0, scale, 1.0)
     scaled = (x - center) / scale

@@ -20,7 +20,10 @@ import pandas as pd
 
 MONOMIALS = [(0, 0), (1, 0), (0, 1), (1, 1), (2, 0), (0, 2), (3, 0), (2, 1), (1, 2), (0, 3)]
 FAMILIES = ["linear", "linear_cov", "quadratic", "cubic"]
-FAMILY_SIZE = {"linear": 3, "linear_cov": 4, "quadratic": 6, "cubic": 10}
+#: Families whose values are no weighted sums of terms, so that their errors need a pass over the rows.
+SHAPES = ["gauss", "sigmoid"]
+ORDER = [*FAMILIES, *SHAPES]
+FAMILY_SIZE = {"linear": 3, "linear_cov": 4, "quadratic": 6, "cubic": 10, "gauss": 5, "sigmoid": 3}
 FAMILY_ALIASES = {"lcov": "linear_cov", "quad": "quadratic"}
 
 XX_TERMS = [(a, b) for a in range(7) for b in range(7 - a)]
@@ -33,7 +36,7 @@ MOMENT_COLUMNS = [f"m{k}" for k in range(len(XX_TERMS))] + [f"q{k}" for k in ran
 
 def needed_moments(families: list[str]) -> list[str]:
     """The moment columns that fits and errors of ``families`` use."""
-    terms = MONOMIALS[:max(FAMILY_SIZE[f] for f in families)]
+    terms = MONOMIALS[:max(FAMILY_SIZE["linear" if f in SHAPES else f] for f in families)]
     xx = {(a1 + a2, b1 + b2) for a1, b1 in terms for a2, b2 in terms}
     return [f"m{k}" for k, t in enumerate(XX_TERMS) if t in xx] + [f"q{k}" for k, t in enumerate(XY_TERMS) if t in terms]
 
@@ -97,6 +100,33 @@ def moments_mapper(keys: list[str], columns: list[str]):
     return run
 
 
+def gauss_weights(sums: pd.DataFrame) -> np.ndarray:
+    """Means, population deviations and correlation of every pair from its moments; NaN where no density exists."""
+    n = sums["n"].to_numpy()
+    u, v, uu, vv, uv = (sums[f"m{_XX_INDEX[t]}"].to_numpy() / n for t in ((1, 0), (0, 1), (2, 0), (0, 2), (1, 1)))
+
+    def spread(square: np.ndarray, mean: np.ndarray) -> np.ndarray:
+        # what rounding leaves of a constant input is no spread
+        left = square - mean * mean
+        return np.sqrt(np.where(left > 1e-13 * (1 + mean * mean), left, np.nan))
+
+    du, dv = spread(uu, u), spread(vv, v)
+    r = (uv - u * v) / (du * dv)
+    cu, su, cv, sv = (sums[c].to_numpy() for c in ("cu", "su", "cv", "sv"))
+    found = np.stack([cu + su * u, cv + sv * v, su * du, sv * dv, r], axis=1)
+    return np.where((np.abs(r) <= 1 - 1e-9)[:, None], found, np.nan)
+
+
+def shape_values(family: str, u: np.ndarray, v: np.ndarray, w: np.ndarray) -> np.ndarray:
+    """Outputs of gauss or sigmoid neurons; ``w`` has one column of weights for each column of ``u`` and ``v``."""
+    with np.errstate(over="ignore", invalid="ignore"):
+        if family == "gauss":
+            a, b, rest = (u - w[0]) / w[2], (v - w[1]) / w[3], 1 - w[4] * w[4]
+            return np.exp(-(a * a - 2 * w[4] * a * b + b * b) / (2 * rest)) / (2 * np.pi * w[2] * w[3] * np.sqrt(rest))
+        first, second = np.exp(w[1] * u), np.exp(w[2] * v)
+        return w[0] + np.where(np.isinf(first) | np.isinf(second), 0.0, 1 / (1 + first * (1 + second)))
+
+
 def affine_matrix(c_u, s_u, c_v, s_v, d: int) -> np.ndarray:
     """T with basis(c_u + s_u u', c_v + s_v v') = T @ basis(u', v'), for arrays of pairs; (P, d, d)."""
     c_u, s_u, c_v, s_v = (np.asarray(t, dtype=float) for t in (c_u, s_u, c_v, s_v))
@@ -137,8 +167,11 @@ def ridge_candidates(t_rows: pd.DataFrame, v_rows: pd.DataFrame, families: list[
 
     Weights are in the basis of the raw layer inputs.  Errors are sum of squared
     residuals over sum y^2 per role; the bias error compares the train and validate fits
-    over both roles.  With ``refit`` the weights fitted on both roles are added.
+    over both roles.  With ``refit`` the weights fitted on both roles are added.  Gauss and sigmoid neurons come
+    without errors, but with ``other_weights``, those of the validate side; see :func:`shape_errors`.
     """
+    shapes, families = [f for f in families if f in SHAPES], [f for f in families if f not in SHAPES]
+    wanted, families = families, families + ["linear"] * ("sigmoid" in shapes and "linear" not in families)
     # moments that no family here uses may be missing
     sums_t, sums_v = (r.reindex(columns=MOMENT_COLUMNS, fill_value=0.0).to_numpy() for r in (t_rows, v_rows))
     n_xx = len(XX_TERMS)
@@ -163,6 +196,7 @@ def ridge_candidates(t_rows: pd.DataFrame, v_rows: pd.DataFrame, families: list[
         rec = {
             "family": fam,
             "weights": np.einsum("pji,pj->pi", tinv, wt),
+            "other_weights": np.einsum("pji,pj->pi", tinv, wv),
             "train_err": train_err,
             "validate_err": validate_err,
             "bias_err": bias_err,
@@ -171,4 +205,36 @@ def ridge_candidates(t_rows: pd.DataFrame, v_rows: pd.DataFrame, families: list[
             wr = _solve(at + av + pen, bt + bv)
             rec["refit_weights"] = np.einsum("pji,pj->pi", tinv, wr)
         out.append(rec)
-    return out
+    for fam in shapes:
+        if fam == "sigmoid":
+            linear = next(rec for rec in out if rec["family"] == "linear")
+            rec = {c: linear[c] for c in ("weights", "other_weights", "refit_weights") if c in linear}
+        else:
+            rec = {"weights": gauss_weights(t_rows), "other_weights": gauss_weights(v_rows)}
+            if refit:
+                sums = [c for c in t_rows.columns if c == "n" or c[0] == "m"]
+                rec["refit_weights"] = gauss_weights(t_rows.assign(**{c: t_rows[c].to_numpy() + v_rows[c].to_numpy() for c in sums}))
+        none = np.full(len(t_rows), np.nan)
+        out.append({"family": fam, "train_err": none, "validate_err": none, "bias_err": none, **rec})
+    return [rec for rec in out if rec["family"] in (*wanted, *shapes)]
+
+
+#: Sums over rows that the errors of gauss and sigmoid neurons are made of.
+SHAPE_SUMS = ["train_se", "validate_se", "gap", "train_yy", "validate_yy"]
+
+
+def shape_sums(family: str, x: np.ndarray, y: np.ndarray, train: np.ndarray, i: np.ndarray, j: np.ndarray,
+               weights: np.ndarray, other: np.ndarray) -> pd.DataFrame:
+    """Squared residuals, squared differences to the fits of the other side, and squared labels, for every pair."""
+    value, apart = (shape_values(family, x[:, i], x[:, j], w.T) for w in (weights, other))
+    with np.errstate(over="ignore", invalid="ignore"):
+        residual = (y[:, None] - value) ** 2
+        sums = [residual[train].sum(axis=0), residual[~train].sum(axis=0), ((value - apart) ** 2).sum(axis=0)]
+    return pd.DataFrame({"i": i, "j": j, "family": family, **dict(zip(SHAPE_SUMS, sums)),
+                         "train_yy": (y[train] ** 2).sum(), "validate_yy": (y[~train] ** 2).sum()})
+
+
+def shape_errors(sums):
+    """The three errors from the sums, for data frames of either kind."""
+    return {"train_err": sums["train_se"] / sums["train_yy"], "validate_err": sums["validate_se"] / sums["validate_yy"],
+            "bias_err": sums["gap"] / (sums["train_yy"] + sums["validate_yy"])}

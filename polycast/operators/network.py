@@ -16,6 +16,7 @@ network grows.
 from __future__ import annotations
 
 import logging
+import math
 import time
 from collections.abc import Sequence
 from dataclasses import dataclass, field
@@ -61,7 +62,7 @@ class NetworkParams:
     def families(self) -> list[str]:
         chosen = {mo.family_name(f) for f in self.ref_functions}
         # candidates are generated in a fixed family order whatever order was given
-        return [f for f in mo.FAMILIES if f in chosen]
+        return [f for f in mo.ORDER if f in chosen]
 
     def criterion(self) -> str:
         c = "bias_retrain" if self.criterion_type == "bias_refit" else self.criterion_type
@@ -156,6 +157,17 @@ def poly_value(w: Column, u: Column, v: Column, size: int = 10) -> Column:
     return out
 
 
+def neuron_value(family: Column, w: Column, u: Column, v: Column, size: int = 10) -> Column:
+    """Output of a neuron of any family; ``w`` is padded."""
+    w1, w2, w3, w4, w5 = (F.element_at(w, k) for k in range(1, 6))
+    a, b, rest = (u - w1) / w3, (v - w2) / w4, 1 - w5 * w5
+    density = F.exp(-(a * a - 2 * w5 * a * b + b * b) / (2 * rest)) / (2 * math.pi * w3 * w4 * F.sqrt(rest))
+    first, second = F.exp(w2 * u), F.exp(w3 * v)
+    too_large = (first == float("inf")) | (second == float("inf"))
+    step = w1 + F.when(too_large, 0.0).otherwise(1 / (1 + first * (1 + second)))
+    return F.when(family == "gauss", density).when(family == "sigmoid", step).otherwise(poly_value(w, u, v, size))
+
+
 def pad_weights(w: Column) -> Column:
     return F.concat(w, F.array_repeat(F.lit(0.0), F.lit(10) - F.size(w)))
 
@@ -176,6 +188,7 @@ CANDIDATE_SCHEMA_FIELDS = [
     T.StructField("validate_err", T.DoubleType()),
     T.StructField("bias_err", T.DoubleType()),
     T.StructField("refit_weights", T.ArrayType(T.DoubleType())),
+    T.StructField("other_weights", T.ArrayType(T.DoubleType())),
 ]
 
 
@@ -203,10 +216,11 @@ def _ridge_solver(keys: list[str], families: list[str], refit: bool):
         for rank, rec in enumerate(mo.ridge_candidates(t, v, families, l2, refit=refit)):
             fr = pd.DataFrame({
                 "i": t["i"].to_numpy(), "j": t["j"].to_numpy(), "family": rec["family"],
-                "family_rank": mo.FAMILIES.index(rec["family"]),
+                "family_rank": mo.ORDER.index(rec["family"]),
                 "weights": list(rec["weights"]), "train_err": rec["train_err"],
                 "validate_err": rec["validate_err"], "bias_err": rec["bias_err"],
                 "refit_weights": list(rec["refit_weights"]) if refit else None,
+                "other_weights": list(rec["other_weights"]) if rec["family"] in mo.SHAPES else None,
             })
             frames.append(fr)
         out = pd.concat(frames, ignore_index=True)
@@ -250,7 +264,38 @@ def layer_candidates(rows: DataFrame, keys: list[str], inputs: str, families: li
     summed = partial.groupBy(*model, "role", "i", "j", "cu", "su", "cv", "sv").agg(
         F.sum("n").alias("n"), F.sum("syy").alias("syy"), *[F.sum(c).alias(c) for c in columns])
     schema = T.StructType(key_fields + CANDIDATE_SCHEMA_FIELDS)
-    return summed.groupBy(*keys).applyInPandas(_ridge_solver(keys, families, refit), schema)
+    cands = summed.groupBy(*keys).applyInPandas(_ridge_solver(keys, families, refit), schema)
+    if not set(families) & set(mo.SHAPES):
+        return cands.drop("other_weights")
+    cands = session.materialize(cands, "net_candidates")
+    errors = _shape_errors(fit.drop("__l2"), cands.where(F.col("family").isin(mo.SHAPES)), keys)
+    named = [c for c in cands.columns if c not in ("train_err", "validate_err", "bias_err", "other_weights")]
+    polynomials = cands.where(~F.col("family").isin(mo.SHAPES)).drop("other_weights")
+    return polynomials.unionByName(cands.select(*named).join(errors, [*keys, "i", "j", "family"]))
+
+
+def _shape_errors(fit: DataFrame, cands: DataFrame, keys: list[str]) -> DataFrame:
+    """Errors of gauss and sigmoid neurons: each task scores all of a model's on a chunk of its rows."""
+    chunks = fit.groupBy(*keys).agg(F.ceil(F.count("*") / CHUNK_ROWS).alias("__chunks"))
+    rows = fit.join(chunks, keys).withColumn("__chunk", F.pmod(F.monotonically_increasing_id(), "__chunks")).drop("__chunks")
+    sent = cands.select(*keys, "i", "j", "family", "weights", "other_weights").join(chunks, keys).withColumn(
+        "__chunk", F.explode(F.sequence(F.lit(0), F.col("__chunks") - 1))).drop("__chunks")
+    fields = [f for f in fit.schema.fields if f.name in keys]
+    schema = T.StructType(fields + T._parse_datatype_string(
+        "i int, j int, family string, " + ", ".join(f"{c} double" for c in mo.SHAPE_SUMS)).fields)
+
+    def score(own: pd.DataFrame, neurons: pd.DataFrame) -> pd.DataFrame:
+        if own.empty or neurons.empty:
+            return pd.DataFrame(columns=schema.names)
+        x, y, train = np.stack(own["x"]).astype(float), own["y"].to_numpy(float), (own["role"] == "train").to_numpy()
+        found = [mo.shape_sums(family, x, y, train, g["i"].to_numpy(), g["j"].to_numpy(), np.stack(g["weights"]).astype(float),
+                               np.stack(g["other_weights"]).astype(float)) for family, g in neurons.groupby("family")]
+        return pd.concat(found).assign(**{k: own[k].iloc[0] for k in keys})[schema.names]
+
+    sums = rows.groupBy(*keys, "__chunk").cogroup(sent.groupBy(*keys, "__chunk")).applyInPandas(score, schema).groupBy(
+        *keys, "i", "j", "family").agg(*[F.sum(c).alias(c) for c in mo.SHAPE_SUMS])
+    errors = mo.shape_errors({c: F.nullif(F.col(c), F.lit(0.0)) if c.endswith("yy") else F.col(c) for c in mo.SHAPE_SUMS})
+    return sums.select(*keys, "i", "j", "family", *[e.alias(c) for c, e in errors.items()])
 
 
 def criterion_error(criterion: str) -> Column:
@@ -361,7 +406,7 @@ def fit(samples: DataFrame, keys: Sequence[str], features: Sequence[str], label:
                                every_criterion=criterion != "validate").withColumnRenamed("logloss_err", "validate_err")
             err = criterion_error(criterion)
         # Sums add up in varying order; twelve digits keep ties ties in the ranking and the stop rule.
-        cands = cands.withColumn("err", F.format_string("%.11e", err).cast("double")).withColumn("layer", F.lit(t))
+        cands = cands.withColumn("err", F.when(finite_col(err), F.format_string("%.11e", err).cast("double"))).withColumn("layer", F.lit(t))
         kinds = select_best(cands, keys, k)
         if t == 0:
             k1, i1, k2, i2 = F.lit("feature"), F.col("i"), F.lit("feature"), F.col("j")
@@ -443,10 +488,10 @@ def _next_inputs(live: DataFrame, neurons: DataFrame, keys: list[str], rid: str,
     outputs equal those of the layer before.
     """
     packs = neurons.groupBy(*keys).agg(
-        F.array_sort(F.collect_list(F.struct("neuron", "i", "j", pad_weights(F.col("weights")).alias("w")))).alias("__surv"),
+        F.array_sort(F.collect_list(F.struct("neuron", "i", "j", "family", pad_weights(F.col("weights")).alias("w")))).alias("__surv"),
         (F.min("err") if params.layer_err_criterion == "top" else F.avg("err")).alias("__err"))
-    out = F.transform("__surv", lambda s: squash(poly_value(
-        s["w"], F.element_at("inputs", s["i"] + 1), F.element_at("inputs", s["j"] + 1),
+    out = F.transform("__surv", lambda s: squash(neuron_value(
+        s["family"], s["w"], F.element_at("inputs", s["i"] + 1), F.element_at("inputs", s["j"] + 1),
         max(mo.FAMILY_SIZE[f] for f in params.families()))))
     before = F.slice("inputs", 1, F.col("n_prev"))
     same = (F.size("__out") == F.col("n_prev")) & F.forall(
@@ -533,7 +578,7 @@ def predict(net_neurons: DataFrame, models: DataFrame, rows: DataFrame, keys: li
     keys = list(keys)
     squash = squash or (lambda z: z)
     packed = net_neurons.groupBy(*keys, "layer").agg(F.array_sort(F.collect_list(F.struct(
-        "neuron", "in1_kind", "in1_idx", "in2_kind", "in2_idx", pad_weights(F.col("weights")).alias("w")))).alias("nodes"))
+        "neuron", "family", "in1_kind", "in1_idx", "in2_kind", "in2_idx", pad_weights(F.col("weights")).alias("w")))).alias("nodes"))
     packed = packed.groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct("layer", "nodes"))).alias("__layers"))
     scaled = apply_scaling(rows, models.select(*keys, "mean", "scale"), keys, features).join(
         models.select(*keys, "best_layer"), keys)
@@ -543,8 +588,8 @@ def predict(net_neurons: DataFrame, models: DataFrame, rows: DataFrame, keys: li
             return F.when(kind == "feature", F.try_element_at("x0", idx + 1)).otherwise(
                 F.try_element_at(F.try_element_at(done, F.lit(-1)), idx + 1))
 
-        return F.concat(done, F.array(F.transform(layer["nodes"], lambda n: squash(poly_value(
-            n["w"], value(n["in1_kind"], n["in1_idx"]), value(n["in2_kind"], n["in2_idx"]))))))
+        return F.concat(done, F.array(F.transform(layer["nodes"], lambda n: squash(neuron_value(
+            n["family"], n["w"], value(n["in1_kind"], n["in1_idx"]), value(n["in2_kind"], n["in2_idx"]))))))
 
     values = F.aggregate("__layers", F.array().cast("array<array<double>>"), run_layer)
     out = scaled.join(packed, keys, "left").withColumn("values", values).withColumn(

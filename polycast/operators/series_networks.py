@@ -25,8 +25,10 @@ NEURON = ("layer int, neuron int, family string, in1_kind string, in1_idx int, i
           "bias_err double, err double")
 
 
-def _value(u: np.ndarray, v: np.ndarray, weights: np.ndarray) -> np.ndarray:
+def _value(family: str, u: np.ndarray, v: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """A neuron's output; powers are built by products, which are much faster than ``**``."""
+    if family in mo.SHAPES:
+        return mo.shape_values(family, u, v, weights)
     terms = [1.0, u, v, u * v, u * u, v * v]
     if len(weights) > len(terms):
         terms += [u * u * u, u * u * v, u * v * v, v * v * v]
@@ -37,11 +39,16 @@ def _ridge_candidates(x: np.ndarray, y: np.ndarray, train: np.ndarray, families:
     scale = x.std(axis=0)
     center, scale = x.mean(axis=0), np.where(scale > 0, scale, 1.0)
     sums = [mo.pair_moments({}, "", x[s], y[s], center, scale, mo.needed_moments(families)) for s in (train, ~train)]
-    return pd.concat([pd.DataFrame({
-        "i": sums[0]["i"], "j": sums[0]["j"], "family": rec["family"], "family_rank": mo.FAMILIES.index(rec["family"]),
-        "weights": list(rec["weights"]), "refit_weights": list(rec["refit_weights"]) if refit else None,
-        **{c: rec[c] for c in ("train_err", "validate_err", "bias_err")}})
-        for rec in mo.ridge_candidates(*sums, families, l2, refit=refit)], ignore_index=True)
+    found = []
+    for rec in mo.ridge_candidates(*sums, families, l2, refit=refit):
+        if rec["family"] in mo.SHAPES:
+            i, j = (sums[0][c].to_numpy() for c in ("i", "j"))
+            rec |= mo.shape_errors(mo.shape_sums(rec["family"], x, y, train, i, j, rec["weights"], rec["other_weights"]))
+        found.append(pd.DataFrame({
+            "i": sums[0]["i"], "j": sums[0]["j"], "family": rec["family"], "family_rank": mo.ORDER.index(rec["family"]),
+            "weights": list(rec["weights"]), "refit_weights": list(rec["refit_weights"]) if refit else None,
+            **{c: rec[c] for c in ("train_err", "validate_err", "bias_err")}}))
+    return pd.concat(found, ignore_index=True)
 
 
 def _logistic_candidates(x: np.ndarray, y: np.ndarray, train: np.ndarray, families: list[str], l2: float,
@@ -86,7 +93,8 @@ def _trainer(keys: list[str], rid: str, k: int, params: nw.NetworkParams, classi
             if best.empty:
                 break
             with np.errstate(over="ignore", invalid="ignore"):  # far-off rows may leave the range of doubles
-                out = np.stack([_value(x[:, i], x[:, j], w) for i, j, w in zip(best["i"], best["j"], best["weights"])],
+                out = np.stack([_value(f, x[:, i], x[:, j], w) for f, i, j, w in
+                                zip(best["family"], best["i"], best["j"], best["weights"])],
                                axis=1)
                 out = 1 / (1 + np.exp(-out)) if classifier else out
             for side, column in (("in1", "i"), ("in2", "j")):

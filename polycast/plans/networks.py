@@ -44,10 +44,10 @@ def fitting_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_role.where(_complete(with_role))
 
 
-def _first_layer(spark: SparkSession, data_dir: str) -> DataFrame:
+def _first_layer(spark: SparkSession, data_dir: str, families: list[str] = mo.FAMILIES) -> DataFrame:
     rows = fitting_rows(spark, data_dir).select(*KEYS, "role", F.col("label").alias("y"),
                                                 F.array(*[F.col(c) for c in FEATURES]).alias("inputs"))
-    cands = nw.layer_candidates(rows, KEYS, "inputs", mo.FAMILIES, F.lit(FIRST_LAYER_L2),
+    cands = nw.layer_candidates(rows, KEYS, "inputs", families, F.lit(FIRST_LAYER_L2),
                                 nw.conditioning(rows, KEYS, "inputs", len(FEATURES)))
     names = F.array(*[F.lit(c) for c in FEATURES])
     return cands.select(*KEYS, F.element_at(names, F.col("i") + 1).alias("feature_a"),
@@ -72,6 +72,18 @@ def select_best_neurons(spark: SparkSession, data_dir: str) -> DataFrame:
                                               "feature_b", "family", "validate_err")
 
 
+def compare_families(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station and neuron family: candidates with a finite error, the lowest of them, and places among the 28 best."""
+    cands = session.materialize(_first_layer(spark, data_dir, mo.ORDER).withColumn("err", F.col("validate_err")), "families")
+    chosen = nw.select_best(cands, KEYS, len(FEATURES)).groupBy(*KEYS, "family").agg(F.count("*").alias("n_selected"))
+    finite = nw.finite_col(F.col("err"))
+    per_family = cands.groupBy(*KEYS, "family").agg(F.count_if(finite).alias("n_candidates"), F.min(F.when(finite, F.col("err"))).alias("best_err"))
+    every = cands.select(*KEYS).distinct().select(*KEYS, F.explode(F.array(*[F.lit(f) for f in mo.ORDER])).alias("family"))
+    joined = every.join(per_family, [*KEYS, "family"], "left").join(chosen, [*KEYS, "family"], "left")
+    return joined.select(*KEYS, "family", F.coalesce("n_candidates", F.lit(0)).alias("n_candidates"), "best_err",
+                         F.coalesce("n_selected", F.lit(0)).alias("n_selected"))
+
+
 def layer_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """First-layer error per station under the top and average layer criteria."""
     surv = _survivors(spark, data_dir)

@@ -97,14 +97,15 @@ def _trainer(keys: list[str], rid: str, k: int, params: nw.NetworkParams, classi
                                 zip(best["family"], best["i"], best["j"], best["weights"])],
                                axis=1)
                 out = 1 / (1 + np.exp(-out)) if classifier else out
+                before = x[:, :n_prev]
+                repeats = out.shape == before.shape and not (np.abs(out - before) > nw.SAME_OUTPUT * (1 + np.abs(before))).any()
             for side, column in (("in1", "i"), ("in2", "j")):
                 best[f"{side}_kind"] = np.where(best[column] < n_prev, "neuron", "feature")
                 best[f"{side}_idx"] = np.where(best[column] < n_prev, best[column], best[column] - n_prev)
             neurons += best.assign(layer=layer, neuron=range(len(best))).to_dict("records")
             tops.append(out[:, 0])
             errs.append(float(best["err"].min() if params.layer_err_criterion == "top" else best["err"].mean()))
-            before = x[:, :n_prev]
-            if out.shape == before.shape and not (np.abs(out - before) > nw.SAME_OUTPUT * (1 + np.abs(before))).any():
+            if repeats:
                 # all later layers would repeat this one
                 errs += errs[-1:] * (max_layers - len(errs))
             if nw.stop_rule([*errs, errs[-1]], *rule)[0] <= len(errs):

@@ -18,7 +18,7 @@ from polycast.operators import series_networks
 from polycast.operators import supervised as sv
 from polycast.plans import training
 from polycast.plans.training import FEATURES, KEYS
-from polycast.sources import models, readings
+from polycast.sources import models, readings, results
 
 FIRST_LAYER_L2 = 0.5
 
@@ -301,21 +301,25 @@ SWEEP_FAMILIES = ("linear_cov", "quadratic", "cubic", "linear")
 OUTPUT_LABEL = "Inflow (10³ m³/s)"
 
 
-def sweep_records(rows: DataFrame, stations: DataFrame, runs: tuple[int, ...] = (0,)) -> DataFrame:
-    """Fit every setting of the sweep per run and station and return one record per setting.
+def random_split(rows: DataFrame, runs: tuple[int, ...] = (0,)) -> DataFrame:
+    """The samples once for every run; a fair coin per train-phase sample, seeded by run + 10, gives its role."""
+    each = rows.withColumn("run", F.explode(F.array(*[F.lit(r) for r in runs])))
+    coin = F.pmod(F.xxhash64(F.col("run") + 10, "station_id", "target_ts"), F.lit(2))
+    return each.withColumn("role", F.when(F.col("phase") != "train", "test").when(coin == 0, "validate").otherwise("train"))
+
+
+def sweep_records(rows: DataFrame, names: DataFrame, seq_type: str) -> DataFrame:
+    """Fit every setting of the sweep per run and station and return one record per setting whose forecasts are finite.
 
     A shallower network is a prefix of a deeper one under a fixed split, so per run and
     station only the ten (admix, l2) trainings run, all together as separate models;
     each of the 50 depth limits is then read off their layer errors and per-layer outputs.
-    The split is a fair coin per sample seeded by run + 10.
+    ``rows`` are samples with their run and role, ``names`` gives every station's dataset_name, and ``seq_type``
+    says how roles were dealt.  Samples of role 'test' are forecast.
     """
     spark = rows.sparkSession
-    axes = spark.createDataFrame([(r, a, float(l)) for r in runs for a in GRID_ADMIX for l in GRID_L2],
-                                 "run int, admix_features boolean, l2 double")
-    seed_role = F.when(F.col("phase") == "train", F.when(
-        F.pmod(F.xxhash64(F.col("run") + 10, "station_id", "target_ts"), F.lit(2)) == 0, F.lit("validate"))
-        .otherwise(F.lit("train"))).otherwise(F.lit("test"))
-    data = rows.crossJoin(F.broadcast(axes)).withColumn("role", seed_role)
+    axes = spark.createDataFrame([(a, float(l)) for a in GRID_ADMIX for l in GRID_L2], "admix_features boolean, l2 double")
+    data = rows.crossJoin(F.broadcast(axes))
     keys = [*KEYS, "run", "admix_features", "l2"]
     params = nw.NetworkParams(ref_functions=SWEEP_FAMILIES, normalize=False, max_layer_count=max(GRID_DEPTHS))
     net = series_networks.fit(data, keys, FEATURES, "label", "target_ts", params, l2=F.col("l2"),
@@ -342,16 +346,16 @@ def sweep_records(rows: DataFrame, stations: DataFrame, runs: tuple[int, ...] =
         kept.where(F.col("in2_kind") == "feature").select(*keys, "__d", F.col("in2_idx").alias("f")))
     used = used.groupBy(*keys, "__d").agg(F.array_sort(F.collect_set("f")).alias("selected_indices"))
     rec = series.join(used.withColumnRenamed("__d", "best_layer"), [*keys, "best_layer"], "left").join(
-        stations.select("station_id", "station_code"), "station_id")
+        names.select("station_id", "dataset_name"), "station_id")
     params_struct = F.struct(
         F.array(*[F.lit(f) for f in SWEEP_FAMILIES]).alias("ref_functions"), F.col("admix_features"),
-        F.lit(False).alias("normalize"), F.col("l2"), F.lit("random").alias("seq_type"),
+        F.lit(False).alias("normalize"), F.col("l2"), F.lit(seq_type).alias("seq_type"),
         F.col("depth").alias("max_layer_count"))
+    rec = rec.where(F.forall("__s", lambda e: nw.finite_col(e["p"])))
     return rec.select(
         F.xxhash64("station_id", "run", "settings").alias("run_key"), "settings", "run",
         (F.col("run") + 10).alias("seed"), F.lit("poly_network").alias("estimator"),
-        F.lit(OUTPUT_LABEL).alias("output"),
-        F.concat(F.lit("Station "), F.col("station_code"), F.lit(" (daily) - look_back 7/H 1")).alias("dataset_name"),
+        F.lit(OUTPUT_LABEL).alias("output"), "dataset_name",
         params_struct.alias("params"), F.array(*[F.lit(c) for c in FEATURES]).alias("feature_names"),
         F.coalesce("selected_indices", F.array().cast("array<int>")).alias("selected_indices"),
         (F.col("best_layer") + 1).cast("int").alias("n_layers"),
@@ -360,11 +364,50 @@ def sweep_records(rows: DataFrame, stations: DataFrame, runs: tuple[int, ...] =
         F.localtimestamp().alias("written_at"))
 
 
+def store_records(records: DataFrame) -> DataFrame:
+    """Write sweep records to a new result folder and read them back from there."""
+    path = session.scratch_path(records.sparkSession, "sweep_results")
+    results.write_results(records, path)
+    return results.scan_results(records.sparkSession, path, schema=records.schema).select(*records.columns)
+
+
 def grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 500-setting sweep of run 0 per station, one stored-style record per setting."""
-    rows = training.supervised_frame(spark, data_dir).where(_complete(training.supervised_frame(spark, data_dir)))
-    stations = session.read_table(spark, data_dir, "stations")
-    return sweep_records(rows, stations)
+    """The 500-setting sweep of run 0 per station: one stored record per setting with finite forecasts."""
+    name = F.concat(F.lit("Station "), F.col("station_code"), F.lit(" (daily) - look_back 7/H 1"))
+    names = session.read_table(spark, data_dir, "stations").select("station_id", name.alias("dataset_name"))
+    samples = complete_samples(training.supervised_frame(spark, data_dir))
+    return store_records(sweep_records(random_split(samples), names, "random"))
+
+
+def best_settings(records: DataFrame) -> DataFrame:
+    """Per dataset, the record with the lowest test RMSE, ties to the lowest setting, beside the best single layer.
+
+    single_layer_rmse is the lowest among the settings that allow one layer only.
+    """
+    errors = F.zip_with("y_test_true", "y_test_pred", lambda y, p: (y - p) * (y - p))
+    rmse = F.sqrt(F.aggregate(errors, F.lit(0.0), lambda a, e: a + e) / F.size("y_test_true"))
+    scored = records.where(F.size("y_test_true") > 0).withColumn("rmse", rmse).select(
+        "dataset_name", "rmse", "settings", "params.admix_features", "params.l2", "params.max_layer_count", "n_layers",
+        F.size("y_test_true").cast("long").alias("n_test"))
+    best = F.min(F.struct(*scored.columns[1:])).alias("__best")
+    single = F.min(F.when(F.col("max_layer_count") == min(GRID_DEPTHS), F.col("rmse"))).alias("single_layer_rmse")
+    return scored.groupBy("dataset_name").agg(best, F.count("*").alias("n_stored"), single).select(
+        "dataset_name", "__best.*", "n_stored", "single_layer_rmse")
+
+
+def sweep_to_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From raw readings through the stored sweep to each station's best model and its test skill.
+
+    The first two thirds of a station's train-phase samples fit, the rest validate.  Stations without samples in
+    either role or in the test phase give no row.
+    """
+    samples = complete_samples(training.supervised_frame(spark, data_dir))
+    role = F.when(F.col("phase") == "train", sv.prefix_role([*KEYS, "phase"], "target_ts")).otherwise("test")
+    rows = session.materialize(samples.withColumn("role", role).withColumn("run", F.lit(0)), "sweep_samples")
+    names = rows.select(*KEYS, F.concat(F.lit("Station "), F.col("station_id").cast("string")).alias("dataset_name")).distinct()
+    best = best_settings(store_records(sweep_records(rows, names, "prefix")))
+    return best.join(names, "dataset_name").select(*KEYS, "settings", "admix_features", "l2", "max_layer_count", "n_layers", "n_test",
+                                                   "n_stored", "rmse", "single_layer_rmse")
 
 
 # ----------------------------------------------------------------------------- classifier

@@ -272,18 +272,24 @@ def forecasting_rows(daily: DataFrame) -> DataFrame:
     return samples.unionByName(ahead.withColumn("phase", F.lit("next")).withColumn("role", F.lit("next")))
 
 
+def store_station_networks(spark: SparkSession, data_dir: str, store: str) -> tuple[nw.Network, str]:
+    """Fit a network per station, store them all, and return them with the path of the samples they were fitted on."""
+    path, rows = session.store(forecasting_rows(readings.daily_series(spark, data_dir, training.VARIABLES)), "samples")
+    net = series_networks.fit(rows, KEYS, FEATURES, "label", "target_ts")
+    models.save_networks(net, store)
+    return net, path
+
+
 def save_and_load_network(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit a network per station, store them, load them in a new session and forecast all samples and the next day.
 
     ``fitted`` is the forecast made by the fit itself, ``loaded`` the one of the stored network.  Stations without
     both roles, or whose labels are all 0 in one, have no network and no rows.
     """
-    path, rows = session.store(forecasting_rows(readings.daily_series(spark, data_dir, training.VARIABLES)), "samples")
-    net = series_networks.fit(rows, KEYS, FEATURES, "label", "target_ts")
     store = session.scratch_path(spark, "networks")
-    models.save_networks(net, store)
+    net, path = store_station_networks(spark, data_dir, store)
     later = spark.newSession()
-    forecasts = models.StoredNetworks(later, store).forecast(later.read.schema(rows.schema).parquet(path))
+    forecasts = models.StoredNetworks(later, store).forecast(later.read.parquet(path))
     loaded_path, _ = session.store(forecasts.select(*KEYS, "target_ts", "phase", "label", F.col("prediction").alias("loaded")),
                                    "forecasts")
     return spark.read.parquet(loaded_path).join(

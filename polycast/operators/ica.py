@@ -1,13 +1,8 @@
 """FastICA per keyed series: independent sources, mixing matrix and measure correlations.
 
-The measures of each key are centred and whitened with their covariance (one grouped
-aggregate).  The whitened rows are written once to the shared work folder; every
-fixed-point iteration of the symmetric log-cosh FastICA update is then one pass over
-them that sums ``tanh(W z) z^T`` and ``1 - tanh^2(W z)`` per key, entirely in JVM
-expressions.  Only the p x p state of each key (not rows) comes back for the
-symmetric decorrelation, and it reaches the rows again as a small join whose size is
-checked before it is broadcast.  Each key stops at its own convergence, like a fit of
-that key alone.
+Keys are fitted side by side, each in one task: a daily series has at most one row per calendar day, so the rows of a
+key are few.  What a fit gives back is one small row, its means and matrices, which is joined to the measures to compute
+sources and correlations.
 
 The start matrix comes from a seed, so results repeat; components are ordered by the
 variance they put back into the measures (squared norm of the mixing column) and signed
@@ -28,30 +23,11 @@ from pyspark.sql import types as T
 
 from polycast import session
 
-MAX_BROADCAST_BYTES = 64 * 1024 * 1024
-
 
 def _sym_decorrelation(w: np.ndarray) -> np.ndarray:
-    """(W W^T)^{-1/2} W for a stack of square matrices."""
-    s, u = np.linalg.eigh(np.matmul(w, np.swapaxes(w, -1, -2)))
-    s = np.clip(s, np.finfo(float).tiny, None)
-    inv_sqrt = np.matmul(u * (1.0 / np.sqrt(s))[..., None, :], np.swapaxes(u, -1, -2))
-    return np.matmul(inv_sqrt, w)
-
-
-def _state_frame(spark, keys: list[str], key_types: dict, key_rows: pd.DataFrame,
-                 mats: dict[str, np.ndarray]) -> DataFrame:
-    """Small per-key table: key columns plus one double column per matrix entry."""
-    fields = [key_types[k] for k in keys]
-    blocks = [m.reshape(len(key_rows), -1).astype(float) for m in mats.values()]
-    for name, b in zip(mats, blocks):
-        fields += [T.StructField(f"{name}{e}", T.DoubleType()) for e in range(b.shape[1])]
-    values = np.hstack(blocks).tolist() if blocks else [[] for _ in range(len(key_rows))]
-    key_values = key_rows[keys].itertuples(index=False, name=None)
-    frame = spark.createDataFrame([(*kv, *v) for kv, v in zip(key_values, values)], T.StructType(fields))
-    if len(key_rows) * 8 * (len(fields) + 2) <= MAX_BROADCAST_BYTES:
-        return F.broadcast(frame)
-    return frame
+    """(W W^T)^{-1/2} W."""
+    s, u = np.linalg.eigh(w @ w.T)
+    return (u / np.sqrt(np.clip(s, np.finfo(float).tiny, None))) @ u.T @ w
 
 
 def _affine(prefix: str, p: int, vec: Sequence[F.Column], shift: Sequence[F.Column] | None = None) -> list[F.Column]:
@@ -82,7 +58,7 @@ class FastICAResult:
             *self.keys, self.ts, *self.columns, *[s.alias(f"source_{k + 1}") for k, s in enumerate(srcs)])
 
     def long_sources(self) -> DataFrame:
-        """Key, time, component, source value and the component's mixing column."""
+        """Key, time, component, source value, the component's mixing column, and whether the key's fit converged."""
         p = len(self.columns)
         xs = [F.col(c) for c in self.columns]
         ms = [F.col(f"mean{j}") for j in range(p)]
@@ -90,83 +66,58 @@ class FastICAResult:
         items = [F.struct(F.lit(k + 1).alias("component"), srcs[k].alias("source"),
                           F.array(*[F.col(f"mix{j * p + k}") for j in range(p)]).alias("mixing"))
                  for k in range(p)]
-        return (self.rows.join(self.model, self.keys).select(*self.keys, self.ts, F.inline(F.array(*items)))
+        return (self.rows.join(self.model, self.keys).select(*self.keys, self.ts, F.inline(F.array(*items)), "converged")
                 .where("source IS NOT NULL"))
 
 
+def _unmix(x: np.ndarray, start: np.ndarray, max_iter: int, tol: float) -> tuple[np.ndarray, np.ndarray, int, bool]:
+    """Unmixing and mixing matrix of centred measures (rows by columns), their rank, and whether the fit converged."""
+    p = x.shape[1]
+    d, e = np.linalg.eigh(x.T @ x / len(x))
+    varies = d > 1e-12 * max(d[-1], np.finfo(float).tiny)
+    # Directions without variance have z = 0; W never mixes them with the others.
+    white = e.T * np.where(varies, 1 / np.sqrt(np.where(varies, d, 1)), 0)[:, None]
+    z = x @ white.T
+    w = _sym_decorrelation(np.where(np.outer(varies, varies), start, np.eye(p)))
+    converged = False
+    for _ in range(max_iter):
+        t = np.tanh(z @ w.T)
+        after = _sym_decorrelation(t.T @ z / len(z) - (1 - t * t).mean(axis=0)[:, None] * w)
+        converged = bool(np.abs(np.abs((after * w).sum(axis=1)) - 1).max() < tol)
+        w = after
+        if converged:
+            break
+    unmix = w @ white
+    mixing = np.linalg.pinv(unmix, rcond=1e-9)
+    order = np.argsort(-(mixing**2).sum(axis=0), kind="stable")
+    unmix, mixing = unmix[order], mixing[:, order]
+    sign = np.where(mixing[np.abs(mixing).argmax(axis=0), range(p)] < 0, -1.0, 1.0)
+    return unmix * sign[:, None], mixing * sign, int(varies.sum()), converged
+
+
 def fast_ica(df: DataFrame, keys: Sequence[str], ts: str, columns: Sequence[str], max_iter: int = 200,
              tol: float = 1e-4, seed: int = 0, min_rows: int = 5) -> FastICAResult:
-    """Symmetric FastICA with the log-cosh contrast, one model per key."""
-    spark = df.sparkSession
+    """Symmetric FastICA with the log-cosh contrast, one model per key.
+
+    A fit that ``max_iter`` steps do not finish is kept and marked as not converged.
+    """
     keys, columns = list(keys), list(columns)
     p = len(columns)
-    key_types = {f.name: f for f in df.schema.fields if f.name in keys}
     complete = df.na.drop("any", subset=columns).select(*keys, ts, *[F.col(c).cast("double").alias(c) for c in columns])
-    covs = [F.covar_pop(a, b) for a in columns for b in columns]
-    stats = (complete.groupBy(*keys)
-             .agg(F.count("*").alias("n"), F.array(*[F.avg(c) for c in columns]).alias("mean"),
-                  F.array(*covs).alias("cov"))
-             .where(F.col("n") >= min_rows)).toPandas()
-    means = np.array([np.asarray(m, float) for m in stats["mean"]]).reshape(-1, p)
-    cov = np.array([np.asarray(c, float) for c in stats["cov"]]).reshape(-1, p, p)
-    d, e = np.linalg.eigh(cov) if len(stats) else (np.zeros((0, p)), np.zeros((0, p, p)))
-    varies = d > 1e-12 * np.maximum(d[:, -1:], np.finfo(float).tiny)
-    ok = varies.any(axis=1)
-    stats, means, d, e, varies = stats[ok].reset_index(drop=True), means[ok], d[ok], e[ok], varies[ok]
-    # Whitening K = D^{-1/2} E^T, so that z = K (x - mean) has identity covariance.  Directions without
-    # variance have z = 0; W never mixes them with the others.
-    white = np.swapaxes(e, -1, -2) * np.where(varies, 1 / np.sqrt(np.where(varies, d, 1)), 0)[..., None]
-    both = varies[:, :, None] & varies[:, None, :]
-    w = _sym_decorrelation(np.where(both, np.random.default_rng(seed).standard_normal((p, p)), np.eye(p)))
-
-    xs = [F.col(c) for c in columns]
-    white_frame = _state_frame(spark, keys, key_types, stats, {"white": white, "mean": means})
-    zs = _affine("white", p, xs, [F.col(f"mean{j}") for j in range(p)])
-    path = session.scratch_path(spark, "ica_whitened")
-    complete.join(white_frame, keys).select(*keys, *[z.alias(f"z{k}") for k, z in enumerate(zs)]) \
-        .write.parquet(path)
-    # Cached as read: rows stay spread evenly over file splits whatever the key sizes, so a
-    # key holding a large share of rows is summed by many tasks; only the partial sums
-    # (p * p + p numbers per key and partition) are shuffled.
-    zrows = spark.read.parquet(path).persist()
-    zrows.count()
-    zcols = [F.col(f"z{k}") for k in range(p)]
-
-    active = np.ones(len(stats), bool)
-    for _ in range(max_iter):
-        if not active.any():
-            break
-        idx = np.flatnonzero(active)
-        wf = _state_frame(spark, keys, key_types, stats.iloc[idx], {"w": w[idx]})
-        ys = _affine("w", p, zcols)
-        tanh = [F.tanh(y) for y in ys]
-        sums = [F.avg(tanh[k] * zcols[j]) for k in range(p) for j in range(p)]
-        derivs = [F.avg(1 - tanh[k] * tanh[k]) for k in range(p)]
-        got = (zrows.join(wf, keys).groupBy(*keys)
-               .agg(F.array(*sums).alias("gz"), F.array(*derivs).alias("gd"))).toPandas()
-        pos = stats.iloc[idx][keys].reset_index(drop=True).reset_index().merge(got, on=keys)
-        at = idx[pos["index"].to_numpy()]
-        gz = np.array([np.asarray(v, float) for v in pos["gz"]]).reshape(-1, p, p)
-        gd = np.array([np.asarray(v, float) for v in pos["gd"]]).reshape(-1, p)
-        w_new = _sym_decorrelation(gz - gd[..., None] * w[at])
-        lim = np.max(np.abs(np.abs(np.einsum("nij,nij->ni", w_new, w[at])) - 1.0), axis=1)
-        w[at] = w_new
-        active[at[lim < tol]] = False
-    zrows.unpersist()
-    session.remove_own_path(spark, path)
-
-    unmix = np.matmul(w, white)
-    mixing = np.linalg.pinv(unmix, rcond=1e-9)
-    order = np.argsort(-np.sum(mixing ** 2, axis=1), axis=1, kind="stable")
-    rows = np.arange(len(stats))[:, None]
-    unmix = unmix[rows, order]
-    mixing = mixing[rows[:, :, None], np.arange(p)[None, :, None], order[:, None, :]]
-    peak = np.take_along_axis(mixing, np.argmax(np.abs(mixing), axis=1)[:, None, :], axis=1)[:, 0, :]
-    sign = np.where(peak < 0, -1.0, 1.0)
-    unmix = unmix * sign[:, :, None]
-    mixing = mixing * sign[:, None, :]
-    model = _state_frame(spark, keys, key_types, stats, {"mean": means, "unmix": unmix, "mix": mixing,
-                                                          "rank": varies.sum(axis=1)})
+    start = np.random.default_rng(seed).standard_normal((p, p))
+    names = [f"{m}{k}" for m, size in (("mean", p), ("unmix", p * p), ("mix", p * p), ("rank", 1)) for k in range(size)]
+    schema = T.StructType([f for f in complete.schema.fields if f.name in keys] + [T.StructField(n, T.DoubleType()) for n in names]
+                          + [T.StructField("converged", T.BooleanType())])
+
+    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
+        x = pdf.sort_values(ts)[columns].to_numpy(float)
+        if len(x) < min_rows or (x == x[0]).all():
+            return pd.DataFrame(columns=schema.names)
+        mean = x.mean(axis=0)
+        unmix, mixing, rank, converged = _unmix(x - mean, start, max_iter, tol)
+        return pd.DataFrame([[*pdf[keys].iloc[0], *mean, *unmix.ravel(), *mixing.ravel(), float(rank), converged]], columns=schema.names)
+
+    model = session.materialize(complete.groupBy(*keys).applyInPandas(fit, schema), "ica_models")
     return FastICAResult(keys, ts, columns, model, complete)
 
 

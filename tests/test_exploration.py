@@ -119,6 +119,15 @@ def test_ica_with_constant_and_dependent_measures(spark):
     assert set(pairs[pairs.key == 1].measure) == {"a", "b", "d"} and pairs.component.max() == 3
 
 
+def test_ica_marks_fits_that_did_not_converge(spark):
+    from polycast.operators import ica
+
+    df, cols, _, _ = _planted(spark)
+    for most, converged in ((1, False), (200, True)):
+        got = ica.fast_ica(df, ["key"], "ts", cols, max_iter=most).long_sources().select("converged").distinct().collect()
+        assert [r.converged for r in got] == [converged]
+
+
 def test_component_correlation_brute_force(spark):
     from polycast.operators import ica
 
@@ -143,6 +152,6 @@ def test_component_correlation_brute_force(spark):
 
 def test_ica_station_jobs(spark):
     src = exploration.ica_sources(spark, sf_dir("sf0.001"))
-    assert src.columns == ["station_id", "ts", "component", "source", "mixing"]
+    assert src.columns == ["station_id", "ts", "component", "source", "mixing", "converged"]
     stats = src.groupBy("station_id", "component").agg({"source": "avg"}).toPandas()
     assert np.allclose(stats["avg(source)"], 0, atol=1e-6)

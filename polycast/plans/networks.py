@@ -276,10 +276,15 @@ def store_station_networks(spark: SparkSession, data_dir: str, store: str) -> tu
     """Fit a network per station, store them all, and return them with the path of the samples they were fitted on."""
     path, rows = session.store(forecasting_rows(readings.daily_series(spark, data_dir, training.VARIABLES)), "samples")
     net = series_networks.fit(rows, KEYS, FEATURES, "label", "target_ts")
-    models.save_networks(net, store)
+    models.save_networks(net, store, fitted_on=fit_samples(rows))
     return net, path
 
 
+def fit_samples(rows: DataFrame) -> DataFrame:
+    """What a station's network depends on: its train-phase samples."""
+    return rows.where("phase = 'train'").select(*KEYS, "target_ts", *FEATURES, "label")
+
+
 def save_and_load_network(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit a network per station, store them, load them in a new session and forecast all samples and the next day.
 

@@ -28,7 +28,7 @@ def test_a_later_session_forecasts_the_same_and_a_new_fit_replaces_the_old(spark
         frame, net = _fit(spark, factor)
         version = models.save_networks(net, path)
         stored = models.StoredNetworks(spark.newSession(), path)
-        assert stored.version == version and stored.params == net.params
+        assert stored.parts == [version] and stored.params == net.params
         wanted = {(r.model, r.rid): r.prediction for r in net.scored.collect()}
         got = {(r.model, r.rid): r.prediction for r in stored.forecast(frame).collect()}
         assert wanted.keys() == got.keys() and all(abs(got[k] - wanted[k]) < 1e-9 for k in wanted)

@@ -118,7 +118,8 @@ def _search_block(key: tuple, table: pa.Table, k: int) -> pa.Table:
 def nearest(queries: DataFrame, vectors: DataFrame, k: int = K) -> DataFrame:
     """The k vectors with the highest inner product for every query: query_id, rank, vec_id, score.
 
-    Both sides have vec_id and vector, an array of integers of one length.  Ties go to the smaller
+    Both sides have vec_id and vector, an array of integers.  Vectors are compared with those of their own length
+    only, and empty ones not at all.  Ties go to the smaller
     vec_id; a query's own vec_id is never among its results.  Rows that repeat an id and vector count
     once.  Without queries or vectors there are no rows.  Every block holds a bounded number of rows,
     and a vector travels once for each block of queries.
@@ -131,10 +132,10 @@ def nearest(queries: DataFrame, vectors: DataFrame, k: int = K) -> DataFrame:
         mine = F.pmod(F.xxhash64("vec_id"), F.lit(own)).cast("int")
         every = F.explode(F.sequence(F.lit(0), F.lit(others - 1)))
         row, column = (mine, every) if is_query else (every, mine)
-        return side.select("vec_id", "vector").distinct().select(
+        return side.where(F.size("vector") > 0).select("vec_id", "vector").distinct().select(
             "vec_id", "vector", F.lit(is_query).alias("is_query"), row.alias("row"), column.alias("column"))
 
-    blocks = dealt(queries, True).unionByName(dealt(vectors, False)).groupBy("row", "column")
+    blocks = dealt(queries, True).unionByName(dealt(vectors, False)).groupBy("row", "column", F.size("vector"))
     found = blocks.applyInArrow(lambda key, table: _search_block(key, table, k), "query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.distinct().select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)

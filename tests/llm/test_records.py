@@ -30,6 +30,12 @@ def test_nearest_equals_brute_force(spark, monkeypatch):
     assert topk.nearest(frame.limit(0), frame).count() == topk.nearest(frame, frame.limit(0)).count() == 0
 
 
+def test_vectors_of_other_lengths_are_kept_apart(spark):
+    rows = [(1, [1, 2]), (2, [3, 4]), (3, [5, 6, 7]), (4, [1, 0, 1]), (5, []), (6, [9])]
+    frame = spark.createDataFrame(rows, "vec_id long, vector array<long>")
+    assert {tuple(r) for r in topk.nearest(frame, frame).collect()} == {(1, 1, 2, 11), (2, 1, 1, 11), (3, 1, 4, 12), (4, 1, 3, 12)}
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(100, 160)] + [(7, i) for i in range(8, 60)] + [(5, 5), (200, 190), (190, 200)]
     got = {r.node: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}

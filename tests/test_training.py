@@ -38,7 +38,7 @@ def test_interpolation_example(spark):
     assert [r["n"] for r in out] == [0, 0, 1, 1, 0, 1]
 
 
-def test_reference_toy_windows(spark):
+def test_toy_windows(spark):
     rows = [("s", i, float(i), float(10 + i), float(20 + i), float(30 + i), float(60 + 4 * i)) for i in range(10)]
     df = spark.createDataFrame(rows, "k string, t int, a double, b double, c double, d double, y double")
     out = sv.windows(df, ["k"], "t", ["a", "b", "c", "d", "y"], "y", 3, 1).orderBy("start_ts").collect()

@@ -3,7 +3,8 @@
 A signature holds the smallest value of each of many hash functions over a text's word shingles.  The
 forest sorts all signatures in several orders, each beginning with other hash functions.  Texts that share
 a long prefix in some order are candidates; regions where many share one are compared at greater depth.
-Candidates only form clusters; inside each, links are decided on the full shingle sets.
+Candidates only form clusters; inside each, links are decided on the full shingle sets.  Pairs that the greater depth
+or a cluster's size keeps apart are compared afterwards, unless other links join them already.
 
 Texts with the same shingle set are one text to all of this, so copies in any number cost nothing more.
 """
@@ -16,7 +17,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from polycast.llm.components import Sets, components
@@ -29,15 +30,17 @@ WIDTH, PERCENT = 5, 80
 #: similarity shares no region with a probability of (1 - 0.8 ** 4) ** 32, under one in ten million.
 ORDERS, DEPTH = 32, 4
 HASHES = ORDERS * DEPTH
-#: Regions of more texts than this are cut at greater depth.
+#: Regions of more texts than this are cut at greater depth.  Pairs cut apart are compared later, see ``_crowd_links``.
 CROWD = 1024
 #: Rows of one region that a task holds at a time.
 HELD = 32_768
 #: Standard errors below the wanted similarity at which a pair of signatures still counts as a candidate.  A pair
 #: of exactly 80 % similarity falls below that with a probability under one in ten million.
 MARGIN = 5.7
-#: Texts of a cluster that are compared in one task; larger clusters are cut into blocks, compared pairwise.
-BLOCK = 4096
+#: Texts, and shingles of texts, that are compared with each other in one task; larger clusters are cut into blocks.
+BLOCK, BLOCK_SHINGLES = 4096, 4_000_000
+#: Texts of a cut cluster that every one of its blocks compares with its own, about this many.
+HUBS = 32
 
 _RANDOM = np.random.default_rng(20)
 _FACTORS = _RANDOM.integers(0, 1 << 31, HASHES, np.uint32) * np.uint32(2) + np.uint32(1)
@@ -175,8 +178,8 @@ def least_agreement(share: float) -> float:
 
 
 def _link_block(table: pa.Table, width: int, percent: int) -> pa.Table:
-    """Links between texts of one block whose full shingle sets are similar enough, as few as join them."""
-    table = table.combine_chunks()
+    """Links from ``late`` texts to any text of their cell whose full shingle set is similar enough, as few as join them."""
+    table = table.combine_chunks().sort_by("late")
     ids = table.column("doc_id").to_numpy()
     found = list(shingle_sets(table.column("text").combine_chunks() if table.num_rows else pa.array([], pa.string()), width))
     values = np.concatenate([v for v, _ in found])
@@ -187,16 +190,66 @@ def _link_block(table: pa.Table, width: int, percent: int) -> pa.Table:
     posts, begins = owner[order], np.searchsorted(shingle[order], np.arange(shingle.max(initial=-1) + 2))
     starts = np.cumsum([0, *sizes])
     sets = Sets(len(ids))
-    for i in range(1, len(ids)):
+    for i in np.flatnonzero(table.column("late").to_numpy()).tolist():
         own = shingle[starts[i] : starts[i + 1]]
-        shared = np.bincount(np.concatenate([posts[begins[s] : begins[s + 1]] for s in own]), minlength=len(ids))[:i]
-        for j in np.flatnonzero(100 * shared >= percent * (sizes[i] + sizes[:i] - shared)).tolist():
+        own = own[begins[own + 1] - begins[own] > 1]
+        shared = np.zeros(len(ids), np.int64)
+        for part in np.array_split(own, len(own) // 1000 + 1):
+            shared += np.bincount(np.concatenate([posts[:0], *(posts[begins[s] : begins[s + 1]] for s in part)]), minlength=len(ids))
+        for j in np.flatnonzero(100 * shared[:i] >= percent * (sizes[i] + sizes[:i] - shared[:i])).tolist():
             sets.join(i, j)
     lead = np.array([sets.lead(i) for i in range(len(ids))], np.int64)
     linked = np.flatnonzero(lead != np.arange(len(ids)))
     return pa.Table.from_arrays([pa.array(ids[linked]), pa.array(ids[lead[linked]])], names=["a", "b"])
 
 
+def _compare(docs: DataFrame, cells: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links (a, b) between the texts of each cell in ``cells`` (doc_id, component, row, column, late)."""
+    cell = ["component", "row", "column"]
+    texts = docs.join(small_side(materialize(cells, "cells")), "doc_id").dropDuplicates(["doc_id", *cell])
+    return materialize(texts.groupBy(*cell).applyInArrow(lambda table: _link_block(table, width, percent), "a long, b long"), "near-links")
+
+
+def _blocks(weight: str = "true") -> Column:
+    """Number of blocks for those texts of a group that fulfil ``weight``."""
+    return F.expr(f"""cast(ceil(greatest(count_if({weight}) / {BLOCK},
+        coalesce(sum(n_shingles) FILTER (WHERE {weight}), 0) / {BLOCK_SHINGLES})) AS int)""")
+
+
+def _own_block(blocks: str) -> Column:
+    return F.pmod(F.xxhash64("doc_id"), F.col(blocks)).cast("int")
+
+
+def _every_block(blocks: str) -> Column:
+    return F.sequence(F.lit(0), F.col(blocks) - 1)
+
+
+def _cluster_cells(clusters: DataFrame) -> DataFrame:
+    """Each text in its own block of its cluster, and a few texts of each cluster in all of its blocks."""
+    hub = (F.col("blocks") > 1) & (F.pmod(F.xxhash64("doc_id", F.lit("hub")), F.col("texts")) < HUBS)
+    row = F.explode(F.when(hub, _every_block("blocks")).otherwise(F.array(_own_block("blocks"))))
+    return clusters.select("doc_id", "component", row.alias("row"), F.lit(0).alias("column"), F.lit(True).alias("late"))
+
+
+def _crowd_cells(crowds: DataFrame, joined: DataFrame) -> DataFrame:
+    """Cells in which texts of a crowd meet all those that no link joins with them yet.
+
+    ``crowds`` (doc_id, component, n_shingles) holds texts of which any two may be similar, ``joined`` (node,
+    component) the links found so far.  Most texts of a crowd are usually joined to one large piece, whose texts need
+    no further comparison with each other.  Only the texts outside it are ``late``: they meet every text of the crowd.
+    """
+    piece = joined.select(F.col("node").alias("doc_id"), F.col("component").alias("piece"))
+    texts = crowds.join(piece, "doc_id", "left").withColumn("piece", F.coalesce("piece", "doc_id"))
+    largest = texts.groupBy("component", "piece").agg(F.count("*").alias("n")).groupBy("component").agg(
+        F.max(F.struct("n", "piece"))["piece"].alias("largest"))
+    texts = materialize(texts.join(largest, "component").withColumn("late", F.expr("piece != largest")).drop("piece", "largest"), "crowds")
+    blocks = texts.groupBy("component").agg(_blocks().alias("all"), _blocks("late").alias("apart")).where("apart > 0")
+    texts = texts.join(blocks, "component")
+    here = texts.select("doc_id", "component", _own_block("all").alias("row"), F.explode(_every_block("apart")).alias("column"), F.lit(False).alias("late"))
+    late = texts.where("late").select("doc_id", "component", F.explode(_every_block("all")).alias("row"), _own_block("apart").alias("column"), "late")
+    return here.unionByName(late).groupBy("doc_id", "component", "row", "column").agg(F.max("late").alias("late"))
+
+
 def group_near(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
     """Groups of near duplicates in ``docs`` (doc_id, text): doc_id, n_shingles, component_id, kept.
 
@@ -207,31 +260,33 @@ def group_near(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> D
     """
     docs = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     signed = materialize(docs.mapInArrow(lambda it: _sign(it, width), SIGNED), "signatures")
-    first = signed.where("n_shingles > 0").groupBy("set_hash").agg(F.min("doc_id").alias("first_id"))
+    first = signed.where("n_shingles > 0").groupBy("set_hash").agg(F.min("doc_id").alias("first_id"), F.max("n_shingles").alias("n_shingles"))
     first = materialize(first, "distinct-sets")
     distinct = signed.select("doc_id", "set_hash", "signature").join(
         first.select(F.col("first_id").alias("doc_id"), "set_hash"), ["doc_id", "set_hash"]).select("doc_id", "signature")
 
     region = F.array(*[F.xxhash64(F.lit(t), F.substring("signature", 4 * DEPTH * t + 1, 4 * DEPTH)) for t in range(ORDERS)])
     placed = distinct.select("doc_id", F.posexplode(region).alias("order", "region"))
-    together = placed.withColumn("texts", F.count("*").over(Window.partitionBy("region"))).where("texts > 1")
-    turn = 4 * DEPTH * F.col("order")
+    regions = placed.groupBy("region").agg(F.count("*").alias("texts"), F.min("doc_id").alias("lead")).where("texts > 1")
+    together = materialize(placed.join(small_side(materialize(regions, "regions")), "region"), "shared-regions")
     key = F.concat(F.expr(f"substring(signature, {4 * DEPTH} * order + 1)"), F.expr(f"substring(signature, 1, {4 * DEPTH} * order)"))
-    keyed = together.drop("texts").join(distinct, "doc_id").select("doc_id", "region", key.alias("key"))
+    keyed = together.join(distinct, "doc_id").select("doc_id", "region", key.alias("key"))
     least = least_agreement(percent / 100)
     candidates = keyed.repartition("region").sortWithinPartitions("region", "key").mapInArrow(
         lambda it: _region_links(it, least, CROWD, HELD), "a long, b long")
 
-    clusters = components(candidates).withColumnRenamed("node", "doc_id")
-    blocks = clusters.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
-    others = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    members = clusters.join(blocks, "component").select("doc_id", "component", own.alias("own"), others.alias("other"))
-    cells = members.select("doc_id", "component", F.least("own", "other").alias("row"), F.greatest("own", "other").alias("column"))
-    links = docs.join(small_side(materialize(cells, "cluster-cells")), "doc_id").dropDuplicates(["doc_id", "component", "row", "column"]).groupBy(
-        "component", "row", "column").applyInArrow(lambda table: _link_block(table, width, percent), "a long, b long")
+    sizes = first.select(F.col("first_id").alias("doc_id"), "n_shingles")
+    clusters = components(candidates).withColumnRenamed("node", "doc_id").join(sizes, "doc_id")
+    blocks = clusters.groupBy("component").agg(F.count("*").alias("texts"), _blocks().alias("blocks"))
+    clusters = materialize(clusters.join(blocks, "component"), "clusters")
+    joined = components(_compare(docs, _cluster_cells(clusters), width, percent))
+
+    crowded = together.where(F.col("texts") > CROWD).select(F.col("doc_id").alias("a"), F.col("lead").alias("b")).unionByName(
+        clusters.where("blocks > 1").select(F.col("doc_id").alias("a"), F.col("component").alias("b")))
+    crowds = components(crowded).withColumnRenamed("node", "doc_id").join(sizes, "doc_id")
+    links = _compare(docs, _crowd_cells(crowds, joined), width, percent)
 
-    groups = components(links).select(F.col("node").alias("first_id"), "component")
+    groups = components(links.unionByName(joined.toDF("a", "b"))).select(F.col("node").alias("first_id"), "component")
     first = first.join(groups, "first_id", "left").select("set_hash", F.coalesce("component", "first_id").alias("component"))
     component = F.coalesce("component", "doc_id")
     return signed.select("doc_id", "n_shingles", "set_hash").join(first, "set_hash", "left").select(

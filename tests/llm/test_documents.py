@@ -101,6 +101,32 @@ def test_near_copies_in_a_crowded_region(spark, monkeypatch):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == near_groups(rows, 4, 80)
 
 
+def test_every_link_within_a_large_crowd_counts(spark, monkeypatch):
+    """Texts that share half their words by design and have few or no close relatives, in one region of over 1,024."""
+    random = np.random.default_rng(8)
+    base = [f"b{i}" for i in range(60)]
+    rows = []
+    for i in range(1300):
+        own = [f"t{i if i % 4 else i // 12}x{k}" for k in range(20)]
+        if i % 4 == 0:
+            own[int(random.integers(0, 20))] = f"edit{i}"
+        rows.append((i, " ".join(base + own)))
+    monkeypatch.setattr(near, "BLOCK", 300)
+    got = near.group_near(spark.createDataFrame(rows, "doc_id long, text string"), 4).collect()
+    sets = [{tuple(w[k : k + 4]) for k in range(len(w) - 3)} for w in (text.split() for _, text in rows)]
+    number = {s: n for n, s in enumerate(set().union(*sets))}
+    held = np.zeros((len(rows), len(number)), np.float32)
+    for i, own in enumerate(sets):
+        held[i, [number[s] for s in own]] = 1
+    shared, sizes = held @ held.T, held.sum(axis=1)
+    linked = 100 * shared >= 80 * (sizes[:, None] + sizes - shared)
+    lead = np.arange(len(rows))
+    while (lower := np.where(linked, lead, len(rows)).min(axis=1)).tolist() != lead.tolist():
+        lead = lower
+    assert 900 < len(set(lead.tolist())) < 1290
+    assert {r.doc_id: r.component_id for r in got} == dict(enumerate(lead.tolist()))
+
+
 def test_near_copies_in_regions_cut_at_greater_depth(spark, monkeypatch):
     random = np.random.default_rng(4)
     rows = []

@@ -4,6 +4,7 @@ import pytest
 from conftest import sf_dir
 from oracle import assert_same, duck
 
+from polycast.operators.metrics import O, S
 from polycast.plans import long_series
 from polycast.plans.training import VARIABLES
 from polycast.sources import readings
@@ -22,3 +23,26 @@ def test_short_series(spark):
     assert long_series.training_samples(daily.limit(8), ["station_id", "ts"]).count() == 1
     with pytest.raises(ValueError, match="too short"):
         long_series.training_samples(daily, ["station_id", "ts"], 3)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_skill_of_one_long_series(spark, folder):
+    assert_same(long_series.long_series_skill(spark, sf_dir(folder)), duck(sf_dir(folder), long_series.LONG_SERIES_SKILL_SQL), ["metric", "lag"])
+
+
+def skill(spark, pairs, size=20):
+    rows = [(i, *map(float, p)) for i, p in enumerate(pairs)]
+    got = long_series.series_skill(spark.createDataFrame(rows, f"at long, {O} double, {S} double").repartition(3), ["at"], size)
+    return {(r.metric, r.lag): r.value for r in got.collect()}
+
+
+def test_skill_of_small_series(spark):
+    assert skill(spark, []) == {}
+    assert skill(spark, [(1, 2)]) == {("rho", 0): None, ("kge_np", 0): None, ("acf", 0): 1.0, ("band", 0): None}
+    got = skill(spark, zip(range(1, 6), [1.5, 1.8, 3.6, 3.4, 5.7]))
+    assert got["kge_np", 0] == pytest.approx(0.879166667) and got["rho", 0] == pytest.approx(0.9)
+    tied = skill(spark, [(1, 4), (1, 5), (2, 5)])
+    assert tied["rho", 0] == 1
+    assert skill(spark, [(1, 2), (2, 3), (3, 4)])["acf", 1] is None
+    long = [(i * i % 17, i * i % 13) for i in range(70)]
+    assert skill(spark, long, 20) == pytest.approx(skill(spark, long, 1000), nan_ok=True)

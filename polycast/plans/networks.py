@@ -302,6 +302,40 @@ def save_and_load_network(spark: SparkSession, data_dir: str) -> DataFrame:
         *KEYS, "target_ts", "phase", "label", "fitted", "loaded")
 
 
+# ----------------------------------------------------------------------------- one network for all stations
+
+POOL = "pool"
+
+
+def store_pooled_network(samples: DataFrame, store: str, params: nw.NetworkParams = nw.NetworkParams()) -> bool:
+    """Fit one network on the samples of all stations together and store it; False if nothing can be fitted.
+
+    ``samples`` are complete and have a ``role``.  Both roles need a label other than 0.  Each layer is fitted on sums
+    over all rows, which tasks add up in parts, so the pool may be of any size and a large station is no burden.
+    """
+    able = samples.agg(*[F.coalesce(F.max((F.col("role") == r) & (F.col("label") != 0)), F.lit(False)).alias(r)
+                         for r in ("train", "validate")]).first()
+    if not all(able):
+        return False
+    fitting = samples.where(F.col("role").isin("train", "validate")).withColumn(POOL, F.lit("all"))
+    models.save_networks(nw.fit(fitting, [POOL], FEATURES, "label", params), store)
+    return True
+
+
+def pooled_network(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast every sample of every station with one stored network, fitted on the train phase of all of them.
+
+    Stations with too little history for a network of their own get forecasts too.  ``role`` is NULL in the test phase.
+    """
+    columns = [*KEYS, "target_ts", "phase", "role", "label"]
+    samples = session.materialize(complete_samples(training.with_mode1_roles(training.supervised_frame(spark, data_dir))), "samples")
+    store = session.scratch_path(spark, "networks")
+    if not store_pooled_network(samples, store):
+        return samples.select(*columns, F.lit(None).cast("double").alias("forecast")).limit(0)
+    forecasts = models.StoredNetworks(spark, store).forecast(samples.withColumn(POOL, F.lit("all")))
+    return forecasts.select(*columns, F.col("prediction").alias("forecast"))
+
+
 # ----------------------------------------------------------------------------- the sweep
 
 # the study's sweep grid: admix outermost, then l2, then 50 depth limits from 1 to 30

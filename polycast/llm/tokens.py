@@ -21,7 +21,7 @@ from polycast.llm.words import WordTable, chunks, sums
 from polycast.session import read_table
 
 VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
-#: Nodes that a task keeps before it starts a new trie (about 150 MB).
+#: Nodes, and those of one word more, that a task keeps before it starts a new trie (about 150 MB).
 MAX_NODES = 600_000
 
 
@@ -72,9 +72,12 @@ class UnigramTrie:
         return count[node], best[node]
 
     def __call__(self, words: list[bytes]) -> np.ndarray:
-        if len(self.best) > self.max_nodes:
-            self._clear()
-        return np.array([self.insert(b" " + w) for w in words], float).reshape(len(words), 2)
+        found = np.empty((len(words), 2))
+        for i, word in enumerate(words):
+            if len(self.best) > self.max_nodes:
+                self._clear()
+            found[i] = self.insert(b" " + word)
+        return found
 
 
 def count_tokens(docs: DataFrame, vocabulary_file: str) -> DataFrame:

@@ -294,6 +294,14 @@ def test_word_score_sums_all_segmentations():
     assert np.allclose(got, np.log([[total(w, k) for k in (0, 1)] for w in words]))
 
 
+def test_a_trie_starts_afresh_within_a_run_of_words():
+    scores = tokens.piece_scores(os.path.join(TOKENIZERS, tokens.VOCABULARY_FILE))
+    words = [f"{i}-{'longword' * (i % 5)}".encode() for i in range(500)]
+    small = tokens.UnigramTrie(scores, max_nodes=100)
+    assert (small(words) == tokens.UnigramTrie(scores)(words)).all()
+    assert len(small.best) <= 100 + 1 + max(map(len, words)) + 1
+
+
 def test_token_counts(docs, rows):
     path = os.path.join(TOKENIZERS, tokens.VOCABULARY_FILE)
     scores = tokens.piece_scores(path)

@@ -115,3 +115,11 @@ def test_classifier_networks_of_series_equal_those_spread_over_tasks(spark):
         assert a == b
         a, b = (n.scored.orderBy("rid").toPandas()["prediction"] for n in (spread, whole))
         assert np.allclose(a, b, atol=1e-8)
+
+
+def test_curvature_comes_from_products_that_are_made_once():
+    for family, terms in mo.FAMILY_SIZE.items():
+        if family in mo.FAMILIES:
+            places = logistic._curvature_places(terms)
+            for r, (a, b) in enumerate(mo.MONOMIALS[:terms]):
+                assert [logistic.PRODUCTS[k] for k in places[r]] == [(a + c, b + d) for c, d in mo.MONOMIALS[:terms]]

@@ -153,3 +153,23 @@ def test_series_networks_equal_networks_spread_over_tasks(spark):
     again = nw.predict(whole.kept_neurons(), whole.models, frame, ["model"], feats, keep_values=True)
     c = again.orderBy("model", "rid").toPandas()
     assert np.allclose(b.astype(float), c["prediction"].astype(float), rtol=1e-8, equal_nan=True)
+
+
+def test_pair_moments_are_sums_over_rows_and_multiply_each_two_powers_once():
+    class Counted(np.ndarray):
+        products = 0
+
+        def __matmul__(self, other):
+            Counted.products += self.ndim == 2 and np.ndim(other) == 2
+            return np.asarray(self) @ np.asarray(other)
+
+    rng = np.random.default_rng(2)
+    x, y = rng.normal(size=(50, 3)), rng.normal(size=50)
+    found = mo.pair_moments({}, "train", x.view(Counted), y, np.zeros(3), np.ones(3), mo.MOMENT_COLUMNS)
+    for r in found.itertuples():
+        u, v = x[:, r.i], x[:, r.j]
+        for k, (a, b) in enumerate(mo.XX_TERMS):
+            assert np.isclose(getattr(r, f"m{k}"), (u**a * v**b).sum())
+        for k, (a, b) in enumerate(mo.XY_TERMS):
+            assert np.isclose(getattr(r, f"q{k}"), (y * u**a * v**b).sum())
+    assert Counted.products == 11

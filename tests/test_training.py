@@ -88,3 +88,15 @@ def test_expand_pairs_shape(spark):
     n = training.supervised_frame(spark, sf_dir("sf0.001")).count()
     assert out.count() == 378 * n
     assert out.where(F.isnan("pow_ab") | F.isnan("pow_ba")).count() == 0
+
+
+def test_more_readings_are_dealt_to_more_tasks(spark, tmp_path, monkeypatch):
+    from polycast import session
+    from polycast.sources import readings
+
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 50)
+    feed = spark.range(1000).selectExpr("id AS reading_id", "id % 100 AS station_id", "concat('1/', 1 + id div 100, '/2001') AS day",
+                                        "timestamp'2001-02-01 00:00:00' AS received_at", "1.0D AS rain_mm")
+    feed.write.parquet(str(tmp_path / "gauge_readings.parquet"))
+    daily = readings.daily_series(spark, str(tmp_path), ["rain_mm"])
+    assert daily.rdd.getNumPartitions() == 20 and daily.count() == 1000

@@ -123,3 +123,23 @@ def test_curvature_comes_from_products_that_are_made_once():
             places = logistic._curvature_places(terms)
             for r, (a, b) in enumerate(mo.MONOMIALS[:terms]):
                 assert [logistic.PRODUCTS[k] for k in places[r]] == [(a + c, b + d) for c, d in mo.MONOMIALS[:terms]]
+
+
+def test_features_keep_their_fits_in_later_layers(monkeypatch):
+    from polycast.operators import series_networks
+
+    rng = np.random.default_rng(5)
+    x, n_prev = rng.normal(size=(120, 4)), 2
+    y = (x[:, 0] * x[:, 1] + rng.normal(size=120) > 0).astype(float)
+    train, rows = np.arange(120) % 2 > 0, np.ones(120, bool)
+    deeper = np.hstack([1 / (1 + np.exp(-x[:, :n_prev])), x])
+    fitted, fit_pairs = [], logistic.fit_pairs
+    monkeypatch.setattr(logistic, "fit_pairs", lambda *a: fitted.append(a[3].shape[1]) or fit_pairs(*a))
+    layers = series_networks._LogisticCandidates()
+    layers.fit(x, y, train, rows, 0, ["linear_cov"], 0.5, False)
+    found = layers.fit(deeper, y, train, rows, n_prev, ["linear_cov"], 0.5, False)
+    assert fitted == [6, 15 - 6]
+    whole = fit_pairs(deeper, y, train, np.array(np.triu_indices(6, 1)), ["linear_cov"], 0.5)[0]
+    expected = dict(zip(zip(*np.triu_indices(6, 1)), whole["logloss_err"]))
+    errors = {(i, j): e for f in found for i, j, e in zip(f["i"], f["j"], f["logloss_err"])}
+    assert errors.keys() == expected.keys() and all(np.isclose(errors[p], expected[p], rtol=1e-11) for p in errors)

@@ -41,3 +41,17 @@ def test_pool_without_both_roles_has_no_network(spark):
     for rows in (samples.limit(0), samples.where("role = 'train'"), samples.withColumn("label", F.lit(0.0))):
         assert not networks.store_pooled_network(rows, store, nw.NetworkParams(max_layer_count=1))
     assert not session.path_exists(spark, store)
+
+
+def test_no_task_gathers_a_whole_pool_to_cut_it_into_chunks(spark):
+    from polycast import session
+    from polycast.operators import network
+
+    rows = session.materialize(spark.range(200_000).selectExpr("'all' AS pool", "id AS rid", "rand(1) AS x"), "pool_rows")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20000")
+    try:
+        plan = network._spread(rows, ["pool"], "rid")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan

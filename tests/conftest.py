@@ -34,3 +34,11 @@ def spark():
 
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="polycast-test-"))
     yield session
+
+
+def write_feed(spark, folder) -> None:
+    """Store a feed made up for tests: 100 stations with a reading on each of 20 days."""
+    feed = spark.range(2000).selectExpr(
+        "id AS reading_id", "id % 100 AS station_id", "concat('1/', 1 + id div 100, '/2001') AS day", "timestamp'2001-02-01 00:00:00' AS received_at",
+        *[f"1.0D + id % 7 AS {v}" for v in ("rain_mm", "evaporation_mm", "humidity_pct", "inflow_m3s")])
+    feed.write.parquet(f"{folder}/gauge_readings.parquet")

@@ -17,8 +17,8 @@ from polycast import session
 from polycast.functions.stats import div
 from polycast.operators.metrics import O, S
 
-#: Rows of a piece.
-PIECE = 100_000
+#: Rows of a piece; a task takes several, so that tasks get about equal shares.
+PIECE = 20_000
 
 
 def with_position(df: DataFrame, order_by: Sequence[str]) -> DataFrame:
@@ -46,7 +46,7 @@ def interpolate_linear(df: DataFrame, columns: Sequence[str], size: int = PIECE)
     later = Window.orderBy(F.desc("__piece")).rowsBetween(Window.unboundedPreceding, -1)
     carried = edges.select("__piece", *[F.last(f"__last_{c}", ignorenulls=True).over(earlier).alias(f"__before_{c}") for c in columns],
                            *[F.last(f"__first_{c}", ignorenulls=True).over(later).alias(f"__after_{c}") for c in columns])
-    joined = df.join(carried, "__piece")
+    joined = session.deal_out(df, ["__piece"]).join(carried, "__piece")
     forward = Window.partitionBy("__piece").orderBy("pos").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     backward = Window.partitionBy("__piece").orderBy(F.desc("pos")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     joined = joined.select("*", *[F.coalesce(F.last(known[c], ignorenulls=True).over(forward), f"__before_{c}").alias(f"__p_{c}") for c in columns])
@@ -98,9 +98,9 @@ def autocorrelation(df: DataFrame, value: str, max_lag: int = 20, size: int = PI
 
     r_0 is 1; the others are NULL for constant values.
     """
-    whole = df.agg(F.avg(value).alias("mean"), (F.min(value) < F.max(value)).alias("varies")).first()
+    whole = df.agg(F.count("*").alias("n"), F.avg(value).alias("mean"), (F.min(value) < F.max(value)).alias("varies")).first()
     off = F.col(value) - F.lit(whole["mean"]).cast("double") if whole["varies"] else F.lit(0.0)
-    rows = in_pieces(df.select("pos", off.alias("d")), max_lag, max(size, max_lag))
+    rows = session.deal_out(in_pieces(df.select("pos", off.alias("d")), max_lag, max(size, max_lag)), ["piece"], whole["n"])
     w = Window.partitionBy("piece").orderBy("pos")
     lags = range(1, max_lag + 1)
     products = rows.select("is_own", "d", *[(F.col("d") * F.lag("d", k).over(w)).alias(f"l{k}") for k in lags]).where("is_own")

@@ -24,7 +24,7 @@ def training_samples(daily: DataFrame, order_by: list[str], size: int = long_ser
     placed = long_series.with_position(daily.select(*order_by, *VARIABLES), order_by)
     length = placed.count()
     filled = long_series.interpolate_linear(placed, VARIABLES, size).withColumn(TARGET, F.col(TARGET) / 1000.0)
-    rows = long_series.in_pieces(filled, LOOK_BACK, size)
+    rows = session.deal_out(long_series.in_pieces(filled, LOOK_BACK, size), ["piece"], length)
     for agg, column, span, name in (("sum", "rain_mm", 5, "rain_5"), ("avg", TARGET, 7, "inflow_mean_7"), ("min", TARGET, 7, "low_flow_7")):
         rows = series.rolling(rows, ["piece"], "pos", agg, column, span, name)
     w = Window.partitionBy("piece").orderBy("pos")

@@ -1,9 +1,10 @@
 """A series cut into pieces of any size gives what one pass over it gives."""
 
 import pytest
-from conftest import sf_dir
+from conftest import sf_dir, write_feed
 from oracle import assert_same, duck
 
+from polycast import session
 from polycast.operators.metrics import O, S
 from polycast.plans import long_series
 from polycast.plans.training import VARIABLES
@@ -46,3 +47,10 @@ def test_skill_of_small_series(spark):
     assert skill(spark, [(1, 2), (2, 3), (3, 4)])["acf", 1] is None
     long = [(i * i % 17, i * i % 13) for i in range(70)]
     assert skill(spark, long, 20) == pytest.approx(skill(spark, long, 1000), nan_ok=True)
+
+
+def test_longer_series_are_dealt_to_more_tasks(spark, tmp_path, monkeypatch):
+    write_feed(spark, tmp_path)
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 50)
+    daily = readings.daily_series(spark, str(tmp_path), VARIABLES)
+    assert long_series.training_samples(daily, ["station_id", "ts"], 10).rdd.getNumPartitions() == 40

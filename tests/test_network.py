@@ -155,6 +155,23 @@ def test_series_networks_equal_networks_spread_over_tasks(spark):
     assert np.allclose(b.astype(float), c["prediction"].astype(float), rtol=1e-8, equal_nan=True)
 
 
+def test_networks_of_series_are_scaled_where_they_are_fitted(spark, monkeypatch):
+    rows = [(n % 2, n, ("train", "validate", "test")[n // 2 % 3], 0.1, None if n % 7 == 0 else float(n), float(n * n % 11), float(n % 5))
+            for n in range(60)]
+    rows += [(2, n, "test", 1.0, 2.0, 3.0, 4.0) for n in range(3)] + [(None, n, "train", 1.0, 2.0, 3.0, 4.0) for n in range(3)]
+    frame = spark.createDataFrame(rows, "model int, rid int, role string, a double, b double, c double, y double")
+    stored, store = [], series_networks.session.store
+    monkeypatch.setattr(series_networks.session, "store", lambda df, name: stored.append(name) or store(df, name))
+    net = series_networks.fit(frame, ["model"], ["a", "b", "c"], "y", "rid", nw.NetworkParams(max_layer_count=2))
+    assert len(stored) == 2  # the samples and the trained networks
+    expected = nw.standardize_arrays(frame.where("model IS NOT NULL"), ["model"], ["a", "b", "c"], True).orderBy("model").collect()
+    found = net.models.orderBy("model").collect()
+    assert [r.model for r in found] == [r.model for r in expected] == [0, 1]
+    for r, e in zip(found, expected):
+        assert np.allclose(r.mean, e["mean"], rtol=1e-12) and np.allclose(r.scale, e["scale"], rtol=1e-12) and r.scale[0] == 1
+    assert net.scored.count() == 60
+
+
 def test_pair_moments_are_sums_over_rows_and_multiply_each_two_powers_once():
     class Counted(np.ndarray):
         products = 0

@@ -13,6 +13,7 @@ from array import array
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 from string import punctuation
 from unicodedata import is_normalized
 
@@ -56,19 +57,22 @@ def cuts(length: int, capacity: int = CAPACITY) -> tuple[int, ...]:
 
 
 #: ASCII marks that the tokenizer keeps together in one piece; an apostrophe may begin an English ending.
-_MARKS = punctuation.replace("'", "")
+_MARKS = punctuation.replace("'", "").encode("ascii")
 
 
-def _plain(word: str) -> str | None:
+def _plain(word: bytes) -> bytes | None:
     """A word of letters, perhaps with marks behind it, in the form that the tokenizer's model takes.
 
     Other words are left to the tokenizer's own clean-up, which costs more than the model itself.
     """
-    low = word.lower()
+    low = word.lower() if word.isascii() else word.decode("utf-8").lower().encode("utf-8")
     core = low.rstrip(_MARKS)
-    if core.isalpha() and (core.isascii() or ("\u03c2" not in core and is_normalized("NFC", core))):
-        return core if len(core) == len(low) else f"{core} {low[len(core):]}"
-    return None
+    if not core.isalpha():
+        # bytes count ASCII letters only
+        text = core.decode("utf-8")
+        if core.isascii() or not text.isalpha() or "\u03c2" in text or not is_normalized("NFC", text):
+            return None
+    return core if len(core) == len(low) else core + b" " + low[len(core):]
 
 
 @lru_cache(maxsize=2)
@@ -88,21 +92,24 @@ def _word_ids(tokenizer_file: str) -> WordTable:
 
     def encode(words: list[bytes]) -> np.ndarray:
         ids = np.empty(len(words), object)
-        texts = [w.decode("utf-8") for w in words]
-        plain = [_plain(t) for t in texts]
+        # most words are ASCII letters alone and need no closer look
+        plain = [w.lower() if w.isalpha() else _plain(w) for w in words]
         others = [i for i, p in enumerate(plain) if p is None]
-        found = full.encode_batch_fast([texts[i] for i in others], add_special_tokens=False)
+        found = full.encode_batch_fast([words[i].decode("utf-8") for i in others], add_special_tokens=False)
         for i, e in zip(others, found):
             ids[i] = array("I", e.ids).tobytes()
         at = [i for i, p in enumerate(plain) if p is not None]
         if at:
-            own = [plain[i] for i in at]
-            joined = np.array(bare.encode_batch_fast([" ".join(own)], add_special_tokens=False)[0].ids, "<u4")
-            parts = np.cumsum([2 if " " in p else 1 for p in own])
-            ends = (4 * (np.flatnonzero(ends_word[joined]) + 1))[parts - 1].tolist()
+            # words that differ in case or in the marks behind them share their parts, each of which is encoded once
+            parts = [plain[i].split() for i in at]
+            own = dict.fromkeys(chain.from_iterable(parts))
+            joined = np.array(bare.encode_batch_fast([b" ".join(own).decode("utf-8")], add_special_tokens=False)[0].ids, "<u4")
+            ends = (4 * (np.flatnonzero(ends_word[joined]) + 1)).tolist()
             joined = joined.tobytes()
-            for i, begin, end in zip(at, [0, *ends], ends):
-                ids[i] = joined[begin:end]
+            for part, begin, end in zip(own, [0, *ends], ends):
+                own[part] = joined[begin:end]
+            for i, p in zip(at, parts):
+                ids[i] = own[p[0]] if len(p) == 1 else own[p[0]] + own[p[1]]
         return ids
 
     return WordTable(encode)

@@ -206,6 +206,35 @@ def test_packing_is_a_round_trip_with_little_padding(docs, rows):
     assert total.max() <= packing.CAPACITY and padded.sum() <= 1.02 * total.sum()
 
 
+def test_words_that_share_their_letters_are_encoded_once(monkeypatch):
+    import tokenizers
+
+    path, given = os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE), []
+
+    class Watched:
+        def __init__(self, tokenizer):
+            self.__dict__["own"] = tokenizer
+
+        from_file = classmethod(lambda cls, path: cls(tokenizers_type.from_file(path)))
+
+        def __getattr__(self, name):
+            return getattr(self.own, name)
+
+        def __setattr__(self, name, value):
+            setattr(self.own, name, value)
+
+        def encode_batch_fast(self, texts, **options):
+            given.extend(w for t in texts for w in t.split())
+            return self.own.encode_batch_fast(texts, **options)
+
+    tokenizers_type = tokenizers.Tokenizer
+    monkeypatch.setattr(tokenizers, "Tokenizer", Watched)
+    text = "river River river, River. \u00c9t\u00e9 \u00e9t\u00e9, (river) flows."
+    ids = np.frombuffer(b"".join(packing._word_ids.__wrapped__(path)(text.encode().split())), "<u4").tolist()
+    assert given.count("river") == given.count("\u00e9t\u00e9") == 1
+    assert ids == tokenizers_type.from_file(path).encode(text, add_special_tokens=False).ids
+
+
 def test_plain_words_are_encoded_as_in_their_text():
     from tokenizers import Tokenizer
 

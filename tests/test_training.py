@@ -1,11 +1,14 @@
+import re
+
 import pytest
-from conftest import sf_dir
+from conftest import sf_dir, write_feed
 from oracle import assert_same, duck
 from pyspark.sql import functions as F
 
+from polycast.operators import network as nw
 from polycast.operators import series
 from polycast.operators import supervised as sv
-from polycast.plans import training
+from polycast.plans import networks, training
 
 ST = ["station_id", "target_ts"]
 CASES = [
@@ -100,3 +103,16 @@ def test_more_readings_are_dealt_to_more_tasks(spark, tmp_path, monkeypatch):
     feed.write.parquet(str(tmp_path / "gauge_readings.parquet"))
     daily = readings.daily_series(spark, str(tmp_path), ["rain_mm"])
     assert daily.rdd.getNumPartitions() == 20 and daily.count() == 1000
+
+
+def _plan(frame) -> str:
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def test_roles_and_lags_share_the_order_that_gap_filling_leaves(spark, tmp_path):
+    write_feed(spark, tmp_path)
+    samples = training.with_mode1_roles(training.supervised_frame(spark, str(tmp_path)))
+    # one sort for the latest readings and the last known values, one for all that looks back
+    assert len(re.findall(r"\bSort \[", _plan(samples))) == 2
+    station = [r.role for r in samples.where("station_id = 7").orderBy("target_ts").collect()]
+    assert station == ["validate" if n % 2 == 0 else "train" for n in range(len(station))][::-1] and len(station) == 13

@@ -116,3 +116,9 @@ def test_roles_and_lags_share_the_order_that_gap_filling_leaves(spark, tmp_path)
     assert len(re.findall(r"\bSort \[", _plan(samples))) == 2
     station = [r.role for r in samples.where("station_id = 7").orderBy("target_ts").collect()]
     assert station == ["validate" if n % 2 == 0 else "train" for n in range(len(station))][::-1] and len(station) == 13
+
+
+def test_network_samples_are_stored_before_they_are_fitted(spark, tmp_path):
+    write_feed(spark, tmp_path)
+    _, rows = networks.fit_station_networks(spark, str(tmp_path), nw.NetworkParams(max_layer_count=1))
+    assert "Window" not in _plan(rows)

@@ -118,7 +118,18 @@ def test_roles_and_lags_share_the_order_that_gap_filling_leaves(spark, tmp_path)
     assert station == ["validate" if n % 2 == 0 else "train" for n in range(len(station))][::-1] and len(station) == 13
 
 
+def test_classifier_samples_are_built_once(spark, tmp_path):
+    write_feed(spark, tmp_path)
+    assert len(re.findall(r"\bFileScan\b", _plan(networks.classifier_rows(spark, str(tmp_path))))) == 1
+
+
 def test_network_samples_are_stored_before_they_are_fitted(spark, tmp_path):
     write_feed(spark, tmp_path)
     _, rows = networks.fit_station_networks(spark, str(tmp_path), nw.NetworkParams(max_layer_count=1))
     assert "Window" not in _plan(rows)
+
+
+def test_rows_without_a_key_get_no_class_code(spark):
+    rows = spark.createDataFrame([(1, "a", True), (1, "b", True), (1, "c", False), (None, "a", True), (2, "a", False)], "k int, c string, fit boolean")
+    coded = {(r.k, r.c): r.code for r in sv.encode_two_classes(rows, ["k"], "c", F.col("fit")).collect()}
+    assert coded == {(1, "a"): 0.0, (1, "b"): 1.0, (1, "c"): None, (None, "a"): None, (2, "a"): None}

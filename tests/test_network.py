@@ -190,3 +190,11 @@ def test_pair_moments_are_sums_over_rows_and_multiply_each_two_powers_once():
         for k, (a, b) in enumerate(mo.XY_TERMS):
             assert np.isclose(getattr(r, f"q{k}"), (y * u**a * v**b).sum())
     assert Counted.products == 11
+
+
+def test_networks_fit_rows_whose_columns_are_never_null(spark):
+    rows = spark.range(40).selectExpr("id % 2 AS model", "id AS rid", "sin(id) AS a", "cos(3 * id) AS b", "sin(id) + 2 AS y",
+                                      "CASE WHEN id % 4 < 2 THEN 'train' ELSE 'validate' END AS role")
+    assert not rows.schema["role"].nullable
+    net = series_networks.fit(rows, ["model"], ["a", "b"], "y", "rid", nw.NetworkParams(max_layer_count=1))
+    assert net.scored.where("prediction IS NOT NULL").count() == 40
